@@ -21,8 +21,9 @@ SUMMARY_KEYS = ("year", "month", "element", "station_id", "country_code")
 def summarize(silver: DataFrame) -> DataFrame:
     """Per year, month, element and station: rows, exact sum of value, lowest and highest value.
 
-    ``country_code`` is a function of ``station_id`` and adds no groups; it rides along so that
-    country counts need no second pass over Silver.
+    ``country_code`` normally follows from ``station_id``; it is kept as a key so that country
+    counts need no second pass over Silver. Station counts never rely on that: they group by
+    ``station_id`` alone.
     """
     return silver.groupBy(*SUMMARY_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
@@ -63,9 +64,13 @@ def monthly_precipitation(summary: DataFrame) -> DataFrame:
 
     ``total_mm`` is summed across all stations, so it is not a depth at any one place.
     """
-    return (
+    per_station = (
         summary.where(F.col("element").isin(*PRECIPITATION_ELEMENTS))
-        .groupBy("year", "month", "element")
+        .groupBy("year", "month", "element", "station_id")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    return (
+        per_station.groupBy("year", "month", "element")
         .agg(
             F.sum(tenths_of_mm("element", "total")).alias("t"),
             F.sum("n").alias("record_count"),
@@ -92,13 +97,15 @@ def station_coverage(summary: DataFrame) -> DataFrame:
     The element set is gathered with ``collect_set``, whose partial state per year holds at
     most the few distinct element names.
     """
-    per_station = summary.groupBy("year", "station_id", "country_code").agg(F.sum("n").alias("n"))
+    per_station = summary.groupBy("year", "station_id").agg(F.sum("n").alias("n"))
     counts = per_station.groupBy("year").agg(
         F.count("station_id").alias("active_stations"),
         F.sum("n").alias("total_records"),
+    )
+    elements = summary.groupBy("year").agg(
+        F.sort_array(F.collect_set("element")).alias("elements_covered"),
         F.count_distinct("country_code").alias("countries_covered"),
     )
-    elements = summary.groupBy("year").agg(F.sort_array(F.collect_set("element")).alias("elements_covered"))
     return (
         counts.join(elements, "year")
         .select(
