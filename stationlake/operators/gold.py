@@ -33,6 +33,22 @@ def summarize(silver: DataFrame) -> DataFrame:
     )
 
 
+def as_observations(silver: DataFrame) -> DataFrame:
+    """Silver rows in the summary's shape (one row each), for computing one Gold table directly.
+
+    A single table needs no station-level summary first: its own aggregation combines rows
+    map-side, so feeding rows straight in saves a shuffle.
+    """
+    v = F.col("value")
+    return silver.select(
+        *SUMMARY_KEYS,
+        F.lit(1).cast("long").alias("n"),
+        v.cast("long").alias("total"),
+        v.alias("low"),
+        v.alias("high"),
+    )
+
+
 def annual_temperature_trends(summary: DataFrame) -> DataFrame:
     """Mean, lowest and highest TMAX and TMIN in degrees C and row count, per year and element.
 
@@ -92,22 +108,24 @@ def monthly_precipitation(summary: DataFrame) -> DataFrame:
 def station_coverage(summary: DataFrame) -> DataFrame:
     """Per year: distinct stations, all rows, the sorted distinct elements and distinct countries.
 
-    Distinct stations come from a per-year-and-station pre-aggregate instead of two
-    ``count(DISTINCT)`` aggregates, which would make Spark expand every row once per distinct.
-    The element set is gathered with ``collect_set``, whose partial state per year holds at
-    most the few distinct element names.
+    Rows are first combined per year and station, collecting the station's few elements and
+    country codes; the yearly step then counts stations and unions those small sets. Its
+    buffers hold only the distinct sets seen in a year, never one entry per station, and no
+    ``count(DISTINCT)`` makes Spark expand the rows.
     """
-    per_station = summary.groupBy("year", "station_id").agg(F.sum("n").alias("n"))
-    counts = per_station.groupBy("year").agg(
-        F.count("station_id").alias("active_stations"),
-        F.sum("n").alias("total_records"),
-    )
-    elements = summary.groupBy("year").agg(
-        F.sort_array(F.collect_set("element")).alias("elements_covered"),
-        F.count_distinct("country_code").alias("countries_covered"),
+    per_station = summary.groupBy("year", "station_id").agg(
+        F.sum("n").alias("n"),
+        F.collect_set("element").alias("elements"),
+        F.collect_set("country_code").alias("countries"),
     )
     return (
-        counts.join(elements, "year")
+        per_station.groupBy("year")
+        .agg(
+            F.count("station_id").alias("active_stations"),
+            F.sum("n").alias("total_records"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("elements")))).alias("elements_covered"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("countries")))).alias("countries_covered"),
+        )
         .select(
             F.col("year").cast("int").alias("year"),
             F.col("active_stations").cast("long").alias("active_stations"),

@@ -116,17 +116,18 @@ def misrouted_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def annual_temperature_trends(spark: SparkSession, tables: str) -> DataFrame:
-    rows = _silver(spark, tables).where("element IN ('TMAX', 'TMIN')")
-    return _publish(spark, "annual_temperature_trends", gold.annual_temperature_trends(gold.summarize(rows)))
+    rows = gold.as_observations(_silver(spark, tables))
+    return _publish(spark, "annual_temperature_trends", gold.annual_temperature_trends(rows))
 
 
 def monthly_precipitation(spark: SparkSession, tables: str) -> DataFrame:
-    rows = _silver(spark, tables).where("element IN ('PRCP', 'SNOW')")
-    return _publish(spark, "monthly_precipitation", gold.monthly_precipitation(gold.summarize(rows)))
+    rows = gold.as_observations(_silver(spark, tables))
+    return _publish(spark, "monthly_precipitation", gold.monthly_precipitation(rows))
 
 
 def station_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    return _publish(spark, "station_coverage", gold.station_coverage(gold.summarize(_silver(spark, tables))))
+    rows = gold.as_observations(_silver(spark, tables))
+    return _publish(spark, "station_coverage", gold.station_coverage(rows))
 
 
 def gold_consistency_check(spark: SparkSession, tables: str) -> DataFrame:
