@@ -69,7 +69,9 @@ def is_element(*names: str, element="element") -> Column:
 def keep_row(scope: Scope, raw_date="obs_date") -> Column:
     """True for a raw row that cleaning keeps. Null-safe: never null, so it can be counted directly."""
     date = parse_date(raw_date)
-    rule = passed_qc() & has_value() & date.isNotNull() & in_scope(scope, date) & is_element(*ANALYSED_ELEMENTS)
+    # Cheapest tests first: AND stops at the first false one, so most dropped rows never reach
+    # the date parse.
+    rule = passed_qc() & is_element(*ANALYSED_ELEMENTS) & has_value() & in_scope(scope, date)
     return F.coalesce(rule, F.lit(False))
 
 

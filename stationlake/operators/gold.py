@@ -1,5 +1,9 @@
 """Silver to Gold: the three published aggregates.
 
+Each table is keyed and published in the order of ``GOLD_KEYS``; the functions here leave
+ordering to the writer, which sorts the small result inside one file instead of planning a
+global range sort.
+
 All three tables are computed from one station-level summary of Silver: one row per year,
 month, element and station with the row count, the exact integer sum and the extremes. The
 summary is a map-side-combined aggregate, so a station that delivers a third of all rows still
@@ -17,6 +21,12 @@ from stationlake.model import PRECIPITATION_ELEMENTS, TEMPERATURE_ELEMENTS
 
 SUMMARY_KEYS = ("year", "month", "element", "station_id", "country_code")
 
+GOLD_KEYS = {
+    "annual_temperature_trends": ("year", "element"),
+    "monthly_precipitation": ("year", "month", "element"),
+    "station_coverage": ("year",),
+}
+
 
 def summarize(silver: DataFrame) -> DataFrame:
     """Per year, month, element and station: rows, exact sum of value, lowest and highest value.
@@ -71,7 +81,6 @@ def annual_temperature_trends(summary: DataFrame) -> DataFrame:
             (F.col("high").cast("double") / 10.0).alias("max_temp_c"),
             F.col("record_count").cast("long").alias("record_count"),
         )
-        .orderBy("year", "element")
     )
 
 
@@ -101,7 +110,6 @@ def monthly_precipitation(summary: DataFrame) -> DataFrame:
             F.col("station_count").cast("long").alias("station_count"),
             F.col("record_count").cast("long").alias("record_count"),
         )
-        .orderBy("year", "month", "element")
     )
 
 
@@ -133,7 +141,6 @@ def station_coverage(summary: DataFrame) -> DataFrame:
             "elements_covered",
             F.col("countries_covered").cast("long").alias("countries_covered"),
         )
-        .orderBy("year")
     )
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlake.functions.rules import FolderMonth
+from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import GOLD_TABLES, Lake, Period, YearRange
 from stationlake.operators.clean import reconcile, to_silver
-from stationlake.operators.gold import gold_tables, summarize
+from stationlake.operators.gold import GOLD_KEYS, gold_tables, summarize
 from stationlake.sources.bronze import path_exists, read_bronze, read_landing, with_folder_month
 from stationlake.sources.silver import has_period, read_gold, read_silver, write_gold, write_silver
 
@@ -73,7 +73,7 @@ def refresh_gold(spark: SparkSession, silver: str, gold_root: str) -> DataFrame:
     summary = summarize(rows).persist()
     try:
         for name, table in gold_tables(summary).items():
-            write_gold(table, f"{gold_root.rstrip('/')}/{name}")
+            write_gold(table, f"{gold_root.rstrip('/')}/{name}", GOLD_KEYS[name])
     finally:
         summary.unpersist()
     return gold_row_counts(spark, gold_root)
@@ -154,14 +154,15 @@ def catch_up_months(spark: SparkSession, landing: str, silver: str) -> DataFrame
     paths = [f"{landing.rstrip('/')}/{p.folder}" for p in missing]
     raw = with_folder_month(read_bronze(spark, paths))
     scope = FolderMonth()
-    write_silver(to_silver(raw, scope), silver, replace="partitions")
-    from stationlake.functions.rules import keep_row
-
-    return (
+    counts = (
         raw.groupBy(F.col("folder_year").alias("year"), F.col("folder_month").alias("month"))
         .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keep_row(scope)).alias("kept_rows"))
         .orderBy("year", "month")
+        .collect()
     )
+    if any(r["kept_rows"] for r in counts):
+        write_silver(to_silver(raw, scope), silver, replace="partitions")
+    return spark.createDataFrame(counts, schema)
 
 
 RUN_SUMMARY_SCHEMA = T.StructType(

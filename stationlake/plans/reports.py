@@ -31,15 +31,8 @@ def _silver(spark: SparkSession, tables: str) -> DataFrame:
 
 def _publish(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'gold')}/{name}"
-    write_gold(table, path)
-    return read_gold(spark, path, name).orderBy(*_GOLD_ORDER[name])
-
-
-_GOLD_ORDER = {
-    "annual_temperature_trends": ("year", "element"),
-    "monthly_precipitation": ("year", "month", "element"),
-    "station_coverage": ("year",),
-}
+    write_gold(table, path, gold.GOLD_KEYS[name])
+    return read_gold(spark, path, name).orderBy(*gold.GOLD_KEYS[name])
 
 
 # Raw-row filters and cleaning

@@ -67,9 +67,16 @@ def has_period(spark: SparkSession, path: str, period: Period) -> bool:
     return not read_period(spark, path, period).isEmpty()
 
 
-def write_gold(df: DataFrame, path: str) -> None:
-    """Replace one Gold table whole."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def write_gold(df: DataFrame, path: str, keys: tuple[str, ...] = ()) -> None:
+    """Replace one Gold table whole, as one file sorted by ``keys``.
+
+    Gold tables are bounded by the calendar (years, months and elements), never by the data
+    volume, so a single sorted file is both cheap to write and convenient to read.
+    """
+    out = df.repartition(1)
+    if keys:
+        out = out.sortWithinPartitions(*keys)
+    out.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
 def read_gold(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -113,11 +113,11 @@ def test_empty_text_counts_as_null(spark):
 def test_gold_tables_of_the_edge_delivery(raw):
     silver = clean.to_silver(raw, YearRange(2010, 2019))
     tables = gold.gold_tables(gold.summarize(silver))
-    temp = [tuple(r) for r in tables["annual_temperature_trends"].collect()]
+    temp = sorted(tuple(r) for r in tables["annual_temperature_trends"].collect())
     assert temp == [(2010, "TMIN", -0.1, -0.1, -0.1, 1), (2019, "TMAX", 17.0, 10.0, 20.5, 3), (2019, "TMIN", -5.5, -5.5, -5.5, 1)]
-    prcp = [tuple(r) for r in tables["monthly_precipitation"].collect()]
+    prcp = sorted(tuple(r) for r in tables["monthly_precipitation"].collect())
     assert prcp == [(2019, 1, "PRCP", 3.5, 1.17, 2, 3), (2019, 1, "SNOW", 30.0, 30.0, 1, 1), (2019, 12, "PRCP", 0.7, 0.7, 1, 1)]
-    cov = [tuple(r) for r in tables["station_coverage"].collect()]
+    cov = sorted(tuple(r) for r in tables["station_coverage"].collect())
     assert cov == [(2010, 1, 1, ["TMIN"], 1), (2019, 3, 9, ["PRCP", "SNOW", "TMAX", "TMIN"], 3)]
 
 
