@@ -31,21 +31,29 @@ def implausible_values(silver: DataFrame) -> DataFrame:
 def duplicate_observations(silver: DataFrame) -> DataFrame:
     """Station, day and element combinations held more than once, and whether the copies are identical.
 
-    ``exact_repeat`` compares the smallest and largest whole row of the group null-safely: they
-    are equal exactly when every row is.
+    Whole rows are first grouped with their copy counts (a hash aggregate over all columns,
+    nulls grouping together); a combination is an exact repeat when it has a single distinct
+    whole row. Both steps combine map-side, and the per-combination value set holds only the
+    few readings of one station-day.
     """
-    whole = F.struct(*[F.col(c) for c in SILVER_COLUMNS])
+    variants = silver.groupBy(*SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
-        silver.where(F.col("station_id").isNotNull())
+        variants.where(F.col("station_id").isNotNull())
         .groupBy("station_id", "obs_date", "element")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("value").alias("distinct_values"),
-            F.min(whole).alias("lo"),
-            F.max(whole).alias("hi"),
+            F.sum("n").alias("rows"),
+            F.size(F.collect_set("value")).cast("long").alias("distinct_values"),
+            F.count(F.lit(1)).alias("variants"),
         )
         .where(F.col("rows") > 1)
-        .select("station_id", "obs_date", "element", "rows", "distinct_values", F.col("lo").eqNullSafe(F.col("hi")).alias("exact_repeat"))
+        .select(
+            "station_id",
+            "obs_date",
+            "element",
+            F.col("rows").cast("long").alias("rows"),
+            "distinct_values",
+            (F.col("variants") == 1).alias("exact_repeat"),
+        )
     )
 
 

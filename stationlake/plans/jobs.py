@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from stationlake.model import GOLD_TABLES, Lake, Period, YearRange
 from stationlake.operators.clean import reconcile, to_silver
 from stationlake.operators.gold import GOLD_KEYS, gold_tables, summarize
 from stationlake.sources.bronze import path_exists, read_bronze, read_landing, with_folder_month
-from stationlake.sources.silver import has_period, read_gold, read_silver, write_gold, write_silver
+from stationlake.sources.silver import has_period, read_gold, read_period, read_silver, write_gold, write_silver
 
 
 class NoRowsKept(RuntimeError):
@@ -49,17 +49,43 @@ def _counts(raw: DataFrame, scope) -> tuple[int, int]:
     return int(row["raw_rows"]), int(row["kept_rows"])
 
 
+def _clean_and_write(
+    spark: SparkSession, raw: DataFrame, scope, silver: str, replace: str, written_rows
+) -> tuple[int, int]:
+    """Clean ``raw`` into Silver in one pass over the input and return (raw rows, kept rows).
+
+    The rows are counted while they are written, with ``observe``. Observed metrics come from
+    accumulators, which can count a stage twice if it is re-run after a lost executor, so the
+    kept count is checked against the rows actually written (a Parquet footer count); only if
+    the two disagree is the input counted again in a separate exact pass.
+    """
+    observation = Observation("load")
+    observed = raw.observe(
+        observation,
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(keep_row(scope)).alias("kept_rows"),
+    )
+    write_silver(to_silver(observed, scope), silver, replace=replace)
+    metrics = observation.get
+    written = written_rows()
+    if metrics.get("kept_rows") == written:
+        return int(metrics["raw_rows"]), written
+    return _counts(raw, scope)
+
+
 def load_history(spark: SparkSession, source: str, silver: str, years: YearRange = YearRange()) -> LoadReport:
     """Clean every delivery file under ``source`` and rebuild Silver from the rows dated in ``years``.
 
-    Silver is replaced whole: months not in this load disappear. The raw rows are counted in one
-    aggregate pass first; when no row is kept the job fails before touching Silver.
+    Silver is replaced whole: months not in this load disappear. A short-circuiting check that
+    at least one row survives cleaning runs first, so a load that keeps nothing fails before
+    Spark's overwrite touches Silver; the write itself is the only full pass over the input.
     """
     raw = read_bronze(spark, source)
-    raw_rows, kept_rows = _counts(raw, years)
-    if kept_rows == 0:
+    if to_silver(raw, years).isEmpty():
         raise NoRowsKept(f"no row of {source} passed cleaning for {years.first}..{years.last}; Silver left as it was")
-    write_silver(to_silver(raw, years), silver, replace="table")
+    raw_rows, kept_rows = _clean_and_write(
+        spark, raw, years, silver, "table", lambda: read_silver(spark, silver).count()
+    )
     return LoadReport("loaded", raw_rows, kept_rows)
 
 
@@ -99,10 +125,11 @@ def load_month(spark: SparkSession, landing: str, silver: str, period: Period) -
     raw = read_landing(spark, landing, period)
     if raw is None:
         return LoadReport("empty", period=period)
-    raw_rows, kept_rows = _counts(raw, period)
-    if kept_rows == 0:
-        return LoadReport("empty", raw_rows, 0, period)
-    write_silver(to_silver(raw, period), silver, replace="partitions")
+    if to_silver(raw, period).isEmpty():
+        return LoadReport("empty", raw.count(), 0, period)
+    raw_rows, kept_rows = _clean_and_write(
+        spark, raw, period, silver, "partitions", lambda: read_period(spark, silver, period).count()
+    )
     return LoadReport("loaded", raw_rows, kept_rows, period)
 
 
@@ -114,10 +141,11 @@ def correct_month(spark: SparkSession, landing: str, silver: str, period: Period
     raw = read_landing(spark, landing, period)
     if raw is None:
         raise NoRowsKept(f"no delivery folder for {period}; Silver left as it was")
-    raw_rows, kept_rows = _counts(raw, period)
-    if kept_rows == 0:
+    if to_silver(raw, period).isEmpty():
         raise NoRowsKept(f"the delivery for {period} keeps no row; Silver left as it was")
-    write_silver(to_silver(raw, period), silver, replace="partitions")
+    raw_rows, kept_rows = _clean_and_write(
+        spark, raw, period, silver, "partitions", lambda: read_period(spark, silver, period).count()
+    )
     return LoadReport("loaded", raw_rows, kept_rows, period)
 
 

@@ -8,6 +8,7 @@ small and always rewritten whole.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,26 +29,53 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).option("ignoreCorruptFiles", "true").parquet(path).select(*SILVER_COLUMNS)
 
 
-def write_silver(df: DataFrame, path: str, replace: Literal["table", "partitions"]) -> None:
+# Shuffle bytes per Silver write task. Rows travel through the shuffle in Spark's binary row
+# format, which Snappy Parquet with dictionary encoding stores about two to three times smaller,
+# so this aims at Parquet files of roughly 100 MB.
+SILVER_WRITE_PARTITION_BYTES = 256 * 1024 * 1024
+_ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+@contextmanager
+def _advisory_partition_size(spark: SparkSession, size: int):
+    previous = spark.conf.get(_ADVISORY, None)
+    spark.conf.set(_ADVISORY, str(size))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_ADVISORY)
+        else:
+            spark.conf.set(_ADVISORY, previous)
+
+
+def write_silver(
+    df: DataFrame,
+    path: str,
+    replace: Literal["table", "partitions"],
+    partition_bytes: int = SILVER_WRITE_PARTITION_BYTES,
+) -> None:
     """Write Silver rows partitioned by year and month, Snappy-compressed.
 
     ``replace="table"`` rebuilds the whole table: every month not in ``df`` is removed.
     ``replace="partitions"`` replaces only the months present in ``df`` and leaves the rest.
 
-    Rows are rebalanced on the partition keys before the write, so each month lands in few
-    tasks while adaptive execution still splits a month too large for one task; a constant
-    month key therefore no longer funnels a whole month through a single writer.
+    Rows are rebalanced on the partition keys before the write: adaptive execution merges small
+    months into shared tasks and splits a month larger than ``partition_bytes`` of shuffle data
+    into several, so each month lands in few large files and a hot month never funnels through
+    a single writer.
     """
     mode = "static" if replace == "table" else "dynamic"
-    (
-        df.select(*SILVER_COLUMNS)
-        .hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .option("compression", "snappy")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    with _advisory_partition_size(df.sparkSession, partition_bytes):
+        (
+            df.select(*SILVER_COLUMNS)
+            .hint("rebalance", *PARTITION_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", mode)
+            .option("compression", "snappy")
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(path)
+        )
 
 
 def read_period(spark: SparkSession, path: str, period: Period) -> DataFrame:
