@@ -43,18 +43,24 @@ def station_activity_span(silver: DataFrame) -> DataFrame:
 
 
 def silver_partition_stats(silver: DataFrame) -> DataFrame:
-    """Per year and month partition: rows, distinct stations and elements, first and last date."""
-    per_station = silver.groupBy("year", "month", "station_id", "element").agg(
+    """Per year and month partition: rows, distinct stations and elements, first and last date.
+
+    Rows are combined per month and station first, collecting the station's few elements; the
+    monthly step counts stations and unions those small sets, so no ``count(DISTINCT)`` expands
+    the rows.
+    """
+    per_station = silver.groupBy("year", "month", "station_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
+        F.collect_set("element").alias("elements"),
     )
     return (
         per_station.groupBy("year", "month")
         .agg(
             F.sum("n").cast("long").alias("rows"),
-            F.count_distinct("station_id").alias("stations"),
-            F.count_distinct("element").alias("elements"),
+            F.count("station_id").alias("stations"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("elements")))).cast("long").alias("elements"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )

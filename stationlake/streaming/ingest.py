@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.rules import FolderMonth
@@ -26,6 +27,9 @@ from stationlake.sources.bronze import CSV_OPTIONS, path_exists, with_folder_mon
 from stationlake.sources.silver import read_silver, write_silver
 
 
+BATCH_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
+
+
 class _IngestBatch:
     """The per-micro-batch writer; holds only paths, so it pickles cheaply."""
 
@@ -39,17 +43,23 @@ class _IngestBatch:
         spark = batch.sparkSession
         rows = with_folder_month(batch)
         kept = to_silver(rows, FolderMonth())
-        kept.write.mode("overwrite").parquet(f"{self.batches}/batch_id={batch_id}")
+        kept.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{self.batches}/batch_id={batch_id}")
         written = spark.read.schema(SILVER_SCHEMA).parquet(f"{self.batches}/batch_id={batch_id}")
         months = [(r["year"], r["month"]) for r in written.select(*PARTITION_COLUMNS).distinct().collect()]
         if not months:
             return
         self._snapshot_base(spark, months)
-        touched = F.struct("year", "month").isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in months])
-        all_batches = spark.read.parquet(self.batches).where(F.col("batch_id") <= batch_id).select(*SILVER_COLUMNS)
-        base = read_silver(spark, self.base)
-        rebuilt = base.where(touched).unionByName(all_batches.where(touched))
-        write_silver(rebuilt, self.lake.silver, replace="partitions")
+        touched = F.lit(False)
+        for y, m in months:
+            touched = touched | ((F.col("year") == y) & (F.col("month") == m))
+        # Batch outputs are partitioned by batch, year and month, so this reads only the touched months.
+        all_batches = (
+            spark.read.schema(BATCH_SCHEMA).parquet(self.batches)
+            .where((F.col("batch_id") <= batch_id) & touched)
+            .select(*SILVER_COLUMNS)
+        )
+        base = read_silver(spark, self.base).where(touched)
+        write_silver(base.unionByName(all_batches), self.lake.silver, replace="partitions")
 
     def _snapshot_base(self, spark: SparkSession, months: list[tuple[int, int]]) -> None:
         """Keep each month's pre-stream Silver rows, once, before the stream first rewrites that month."""
@@ -59,7 +69,9 @@ class _IngestBatch:
         new = [m for m in months if m not in known]
         if not new:
             return
-        in_new = F.struct("year", "month").isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in new])
+        in_new = F.lit(False)
+        for y, m in new:
+            in_new = in_new | ((F.col("year") == y) & (F.col("month") == m))
         write_silver(read_silver(spark, self.lake.silver).where(in_new), self.base, replace="partitions")
         spark.createDataFrame(new, "year int, month int").write.mode("append").parquet(self.base_months)
 
