@@ -192,3 +192,12 @@ def test_small_files_are_packed_into_few_files_per_month(spark, workdir):
     data_files = [n for n in os.listdir(os.path.join(lake.silver, "year=2019", "month=1")) if n.endswith(".parquet")]
     assert len(data_files) == 1
     assert read_silver(spark, lake.silver).where(F.col("month") == 1).count() == 40 * 28
+
+
+def test_command_line_runs_a_monthly_job(spark, lake, capsys):
+    from stationlake.__main__ import main
+
+    assert main(["month", "--lake", lake.root, "--year", "2020", "--month", "2"]) == 0
+    assert "loaded" in capsys.readouterr().out
+    with pytest.raises(ValueError):
+        main(["month", "--lake", lake.root, "--year", "2020", "--month", "13"])
