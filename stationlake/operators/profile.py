@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import blank_to_null, parse_date
+from stationlake.functions.rules import has_value, is_element, passed_qc
 from stationlake.functions.units import country_code
 
 # A monthly delivery key: landing/YYYY/MM/...
@@ -78,3 +79,30 @@ def misrouted_rows(raw: DataFrame) -> DataFrame:
         )
         .orderBy("folder_year", "folder_month")
     )
+
+
+def late_deliveries(raw: DataFrame) -> DataFrame:
+    """Rows a monthly load drops because they are dated outside their landing folder's month.
+
+    One row per landing folder and the month the rows are dated in: how many rows, and how many
+    would pass every other cleaning rule, so they can be re-delivered to their own month.
+    """
+    year = F.regexp_extract("source_file", LANDING_KEY, 1).cast("int")
+    month = F.regexp_extract("source_file", LANDING_KEY, 2).cast("int")
+    date = parse_date("obs_date")
+    rows = raw.where(F.col("source_file").rlike(LANDING_KEY)).select(
+        year.alias("folder_year"),
+        month.alias("folder_month"),
+        F.year(date).alias("dated_year"),
+        F.month(date).alias("dated_month"),
+        F.coalesce(passed_qc() & has_value() & is_element(), F.lit(False)).alias("loadable"),
+    )
+    return (
+        rows.where(
+            F.col("dated_year").isNotNull()
+            & ((F.col("dated_year") != F.col("folder_year")) | (F.col("dated_month") != F.col("folder_month")))
+        )
+        .groupBy("folder_year", "folder_month", "dated_year", "dated_month")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("loadable").alias("loadable_rows"))
+        .orderBy("folder_year", "folder_month", "dated_year", "dated_month")
+    )

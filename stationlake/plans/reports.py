@@ -105,6 +105,10 @@ def misrouted_rows(spark: SparkSession, tables: str) -> DataFrame:
     return profile.misrouted_rows(_bronze(spark, tables))
 
 
+def late_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
+    return profile.late_deliveries(_bronze(spark, tables))
+
+
 # Gold
 
 
