@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from stationlake.functions.units import metric_unit, metric_value
 
 
+# Larger than any day number's distance from 1970-01-01 (years 1 to 9999 lie within 3,000,000
+# days of it), so run length dominates and the start date breaks ties.
+RUN_KEY_SCALE = 10_000_000
+
+
 def _divisor(element="element") -> F.Column:
     return F.when(F.col(element) == "SNOW", F.lit(1.0)).otherwise(F.lit(10.0))
 
@@ -170,7 +175,10 @@ def dry_spell_lengths(silver: DataFrame) -> DataFrame:
         .groupBy("station_id", "year", "run")
         .agg(F.count(F.lit(1)).alias("length"), F.min("obs_date").alias("start"))
     )
+    # Longest run first, then the earliest start: one long ordering key keeps the aggregate a
+    # hash aggregate (a struct ordering would force a sort-based one).
+    order = F.col("length").cast("long") * F.lit(RUN_KEY_SCALE) - F.unix_date("start").cast("long")
     return runs.groupBy("station_id", "year").agg(
         F.max("length").cast("int").alias("longest_dry_days"),
-        F.min_by("start", F.struct(-F.col("length"), F.col("start"))).alias("run_start"),
+        F.max_by("start", order).alias("run_start"),
     )

@@ -153,9 +153,11 @@ def gold_tables(summary: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def consistency_check(summary: DataFrame) -> DataFrame:
-    """Per coverage year: total rows against the temperature and precipitation record counts in Gold."""
-    tables = gold_tables(summary)
+def consistency_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per coverage year: total rows against the temperature and precipitation record counts.
+
+    ``tables`` holds the three Gold tables by name, as published or as just computed.
+    """
     temp = tables["annual_temperature_trends"].groupBy("year").agg(F.sum("record_count").alias("temperature_records"))
     prcp = tables["monthly_precipitation"].groupBy("year").agg(F.sum("record_count").alias("precipitation_records"))
     return (

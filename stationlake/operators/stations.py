@@ -94,33 +94,33 @@ def station_completeness(silver: DataFrame) -> DataFrame:
 
 
 def station_turnover(silver: DataFrame) -> DataFrame:
-    """Per year: stations reporting, stations never seen before, and stations of the year before now silent."""
+    """Per year: stations reporting, stations never seen before, and stations of the year before now silent.
+
+    Each station-year contributes to its own year (active, and new when it is the station's
+    first) and, when the station is silent the next year, a "lost" count to the next year. Both
+    contributions go through one aggregation; years without rows of their own are dropped.
+    """
     active = _stations(silver).select("station_id", "year").distinct()
     by_station = Window.partitionBy("station_id").orderBy("year")
     marked = active.select(
-        "station_id",
         "year",
-        (F.row_number().over(by_station) == 1).alias("is_new"),
-        F.lead("year").over(by_station).alias("next_year"),
-    )
-    years = active.select("year").distinct()
-    per_year = marked.groupBy("year").agg(
-        F.count(F.lit(1)).alias("active"), F.count_if("is_new").alias("new_stations")
+        (F.row_number().over(by_station) == 1).cast("long").alias("is_new"),
+        F.coalesce(F.lead("year").over(by_station) != F.col("year") + 1, F.lit(True)).cast("long").alias("silent_next"),
     )
-    # A station active in y but not in y + 1 is lost in y + 1, counted only when y + 1 has rows.
-    lost = (
-        marked.where(F.col("next_year").isNull() | (F.col("next_year") != F.col("year") + 1))
-        .groupBy((F.col("year") + 1).alias("year"))
-        .agg(F.count(F.lit(1)).alias("lost_stations"))
+    contributions = F.array(
+        F.struct(F.col("year").alias("y"), F.lit(1).cast("long").alias("a"), F.col("is_new").alias("n"), F.lit(0).cast("long").alias("l")),
+        F.struct((F.col("year") + 1).alias("y"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("n"), F.col("silent_next").alias("l")),
     )
     return (
-        per_year.join(years, "year")
-        .join(lost, "year", "left")
+        marked.select(F.inline(contributions))
+        .groupBy("y")
+        .agg(F.sum("a").alias("active"), F.sum("n").alias("new_stations"), F.sum("l").alias("lost_stations"))
+        .where(F.col("active") > 0)
         .select(
-            F.col("year").cast("int").alias("year"),
+            F.col("y").cast("int").alias("year"),
             F.col("active").cast("long").alias("active"),
             F.col("new_stations").cast("long").alias("new_stations"),
-            F.coalesce("lost_stations", F.lit(0)).cast("long").alias("lost_stations"),
+            F.col("lost_stations").cast("long").alias("lost_stations"),
         )
         .orderBy("year")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.model import Period, YearRange
 from stationlake.operators import approx, clean, climate, gold, models, profile, quality, stations
 from stationlake.plans.requests import validate_requests
-from stationlake.session import scratch_folder
+from stationlake.session import checkpoint_root, scratch_folder
 from stationlake.sources import listing
 from stationlake.sources.silver import read_gold, write_gold
 from stationlake.sources.tables import read_table
@@ -128,7 +128,11 @@ def station_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def gold_consistency_check(spark: SparkSession, tables: str) -> DataFrame:
-    return gold.consistency_check(gold.summarize(_silver(spark, tables)))
+    """Gold computed from one station-level summary of Silver, checkpointed so the three tables
+    and the check read it instead of scanning Silver three times."""
+    checkpoint_root(spark)
+    summary = gold.summarize(_silver(spark, tables)).checkpoint()
+    return gold.consistency_check(gold.gold_tables(summary))
 
 
 # Silver analyses

@@ -135,6 +135,6 @@ def test_rounding_is_half_away_from_zero_at_exact_ties(spark):
 
 def test_gold_totals_add_up(raw):
     silver = clean.to_silver(raw, YearRange(2010, 2019))
-    check = gold.consistency_check(gold.summarize(silver))
+    check = gold.consistency_check(gold.gold_tables(gold.summarize(silver)))
     assert all(r["consistent"] for r in check.collect())
     assert check.agg(F.sum("total_records")).first()[0] == 10
