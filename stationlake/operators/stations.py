@@ -93,6 +93,27 @@ def station_completeness(silver: DataFrame) -> DataFrame:
     )
 
 
+def station_month_completeness(silver: DataFrame) -> DataFrame:
+    """Share of a month's days on which each station reported each element; repeats add nothing."""
+    days = (
+        _stations(silver)
+        .select("station_id", "element", "year", "month", "obs_date")
+        .distinct()
+        .groupBy("station_id", "element", "year", "month")
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    month_days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    return days.select(
+        "station_id",
+        "element",
+        "year",
+        "month",
+        "days",
+        month_days.alias("days_in_month"),
+        (F.col("days") / month_days).alias("completeness"),
+    )
+
+
 def station_turnover(silver: DataFrame) -> DataFrame:
     """Per year: stations reporting, stations never seen before, and stations of the year before now silent.
 

@@ -16,11 +16,19 @@ from pyspark.sql import types as T
 
 from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import GOLD_TABLES, SILVER_SCHEMA, Lake, Period, YearRange
-from stationlake.operators.clean import reconcile, to_silver
+from stationlake.operators.clean import reconcile, rejected_rows, to_silver
 from stationlake.operators.gold import GOLD_KEYS, gold_tables, summarize
 from stationlake.sources.listing import SMALL_FILE_BYTES
 from stationlake.sources.bronze import path_exists, read_bronze, read_landing, with_folder_month
-from stationlake.sources.silver import has_period, read_gold, read_period, read_silver, write_gold, write_silver
+from stationlake.sources.silver import (
+    has_period,
+    read_gold,
+    read_period,
+    read_silver,
+    write_gold,
+    write_quarantine,
+    write_silver,
+)
 
 
 class NoRowsKept(RuntimeError):
@@ -150,6 +158,11 @@ def correct_month(spark: SparkSession, landing: str, silver: str, period: Period
     return LoadReport("loaded", raw_rows, kept_rows, period)
 
 
+def quarantine_rejected(spark: SparkSession, source: str, quarantine: str, scope=YearRange()) -> None:
+    """Write every raw row under ``source`` that cleaning drops, with its first failing rule, to ``quarantine``."""
+    write_quarantine(rejected_rows(read_bronze(spark, source), scope), quarantine)
+
+
 def landing_months(spark: SparkSession, landing: str) -> list[Period]:
     """The months that have a ``<landing>/YYYY/MM/`` folder, from a listing of two directory levels."""
     if not path_exists(spark, landing):

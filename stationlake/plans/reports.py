@@ -15,7 +15,7 @@ from stationlake.operators import approx, clean, climate, gold, models, profile,
 from stationlake.plans.requests import validate_requests
 from stationlake.session import checkpoint_root, scratch_folder
 from stationlake.sources import listing
-from stationlake.sources.silver import read_gold, write_gold
+from stationlake.sources.silver import read_gold, read_quarantine, write_gold, write_quarantine
 from stationlake.sources.tables import read_table
 
 HISTORY_YEARS = YearRange(2010, 2019)
@@ -67,10 +67,10 @@ def drop_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Rejected raw rows, written as a quarantine table and read back."""
+    """Rejected raw rows, written as a quarantine table partitioned by reason and read back."""
     path = f"{scratch_folder(spark, 'quarantine')}/rejected_rows"
-    clean.rejected_rows(_bronze(spark, tables), HISTORY_YEARS).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    write_quarantine(clean.rejected_rows(_bronze(spark, tables), HISTORY_YEARS), path)
+    return read_quarantine(spark, path)
 
 
 def layer_row_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,6 +218,10 @@ def rolling_precipitation_30d(spark: SparkSession, tables: str) -> DataFrame:
     return climate.rolling_precipitation(_silver(spark, tables), days=30)
 
 
+def station_month_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    return stations.station_month_completeness(_silver(spark, tables))
+
+
 def station_turnover(spark: SparkSession, tables: str) -> DataFrame:
     return stations.station_turnover(_silver(spark, tables))
 

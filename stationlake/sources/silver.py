@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.model import GOLD_SCHEMAS, PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, Period
+from stationlake.model import GOLD_SCHEMAS, PARTITION_COLUMNS, RAW_ROWS_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, Period
 from stationlake.sources.bronze import path_exists
 
 
@@ -109,3 +109,15 @@ def write_gold(df: DataFrame, path: str, keys: tuple[str, ...] = ()) -> None:
 
 def read_gold(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(GOLD_SCHEMAS[name]).parquet(path)
+
+
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Replace the quarantine table of rejected raw rows, partitioned by the reason they failed.
+
+    Partitioning by reason lets an inspection of one rule read only that rule's rows.
+    """
+    rejected.write.mode("overwrite").option("compression", "snappy").partitionBy("reason").parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*RAW_ROWS_SCHEMA.fieldNames(), "reason")
