@@ -59,13 +59,14 @@ def test_cleaning_is_one_scan_without_shuffle(spark):
     assert scans(text) == 1
 
 
-@pytest.mark.parametrize(
-    "name",
-    [n for n in dir(reports) if not n.startswith("_") and callable(getattr(reports, n))
-     and n not in {"read_table", "read_gold", "write_gold", "scratch_folder", "validate_requests", "layer_row_counts",
-                   "run_summary", "station_climate_clusters", "rejected_rows", "Period", "YearRange", "DataFrame",
-                   "SparkSession"}],
+REPORTS = sorted(
+    name
+    for name, fn in vars(reports).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == reports.__name__
 )
+
+
+@pytest.mark.parametrize("name", [n for n in REPORTS if n not in {"station_climate_clusters", "layer_row_counts", "run_summary"}])
 def test_reports_run_no_python_per_row(spark, name):
     text = plan(getattr(reports, name)(spark, tables("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES), name
