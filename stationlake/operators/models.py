@@ -18,7 +18,7 @@ PROFILE_ELEMENTS = ("TMAX", "TMIN", "PRCP")
 MONTHS = tuple(range(1, 13))
 
 
-def climate_profiles(silver: DataFrame, min_months: int = 12) -> DataFrame:
+def climate_profiles(silver: DataFrame) -> DataFrame:
     """Per station, the mean TMAX, TMIN (degrees C) and PRCP (mm per report) of each calendar month.
 
     Only stations reporting all three elements in all twelve months get a complete profile;

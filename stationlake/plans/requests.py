@@ -6,12 +6,15 @@ is told apart from the string "2021", the decimal 2.0 and null without leaving t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import Lake, Period
-from stationlake.plans.jobs import NoRowsKept, correct_month, gold_row_counts, load_month, refresh_gold
-from stationlake.sources.silver import read_silver
+from stationlake.operators.clean import to_silver
+from stationlake.plans.jobs import gold_row_counts, refresh_gold
+from stationlake.sources.bronze import path_exists, read_bronze, with_folder_month
+from stationlake.sources.silver import read_silver, write_silver
 
 MODES = ("append", "correct")
 
@@ -64,39 +67,89 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-REPLAY_SCHEMA = (
-    "request_id bigint, requested_at timestamp, trigger string, valid boolean, mode string, "
-    "target_year int, target_month int, status string, raw_rows bigint, kept_rows bigint"
-)
-
-
 def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> DataFrame:
-    """Apply every request of the log to the lake in time order, then refresh Gold once.
-
-    Appends skip months Silver already holds, so retries and duplicate deliveries change
-    nothing; corrections replace their month; invalid requests and corrections without a usable
-    delivery are recorded and change nothing. Gold depends only on Silver, so one refresh after
-    the last request publishes the same tables as a refresh after each. The log is a few rows per
-    month, so it is ordered on the driver; every step it triggers is a distributed job.
+    """Apply the whole request log to the lake as if each request ran in time order, then refresh Gold.
+
+    An append loads its month only if Silver does not hold it yet; a correction replaces its
+    month; invalid requests, appends without usable rows and corrections without usable rows
+    change nothing. Every request for a month reads the same delivery folder, so the final lake
+    follows directly: a month is rewritten with its delivery's kept rows when a valid correction
+    names it, or when a valid append names it and Silver did not hold it before. All those months
+    are cleaned in one scan and written in one dynamic partition overwrite, and Gold is refreshed
+    once, since it depends only on Silver.
+
+    Returns one row per request with the status it gets in time order: 'invalid', 'loaded',
+    'skipped' (Silver already held the month), 'empty' (nothing usable delivered), 'corrected' or
+    'failed' (a correction without usable rows), with the month's raw and kept rows where read.
     """
-    plan = validate_requests(requests).orderBy("requested_at", "request_id").collect()
-    outcomes = []
-    for r in plan:
-        status, raw_rows, kept_rows = "invalid", None, None
-        if r["valid"]:
-            period = Period(r["target_year"], r["target_month"])
-            if r["mode"] == "correct":
-                try:
-                    report = correct_month(spark, lake.landing, lake.silver, period)
-                    status, raw_rows, kept_rows = "corrected", report.raw_rows, report.kept_rows
-                except NoRowsKept:
-                    status = "failed"
-            else:
-                report = load_month(spark, lake.landing, lake.silver, period)
-                status, raw_rows, kept_rows = report.status, report.raw_rows, report.kept_rows
-        outcomes.append((*(r[c] for c in ("request_id", "requested_at", "trigger", "valid", "mode", "target_year", "target_month")), status, raw_rows, kept_rows))
+    plan = validate_requests(requests)
+    valid = plan.where("valid")
+    wanted = [Period(r["y"], r["m"]) for r in valid.select(F.col("target_year").alias("y"), F.col("target_month").alias("m")).distinct().collect()]
+
+    delivered = [p for p in wanted if path_exists(spark, f"{lake.landing.rstrip('/')}/{p.folder}")]
+    counts: dict[tuple[int, int], tuple[int, int]] = {}
+    raw = None
+    if delivered:
+        raw = with_folder_month(read_bronze(spark, [f"{lake.landing.rstrip('/')}/{p.folder}" for p in delivered]))
+        for r in (
+            raw.groupBy("folder_year", "folder_month")
+            .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keep_row(FolderMonth())).alias("kept_rows"))
+            .collect()
+        ):
+            counts[(r["folder_year"], r["folder_month"])] = (int(r["raw_rows"]), int(r["kept_rows"]))
+
+    months = spark.createDataFrame([(p.year, p.month) for p in wanted], "year int, month int")
+    held = {
+        (r["year"], r["month"])
+        for r in read_silver(spark, lake.silver).join(F.broadcast(months), ["year", "month"], "left_semi")
+        .select("year", "month").distinct().collect()
+    }
+    modes = {(r["y"], r["m"], r["mode"]) for r in valid.select(F.col("target_year").alias("y"), F.col("target_month").alias("m"), "mode").distinct().collect()}
+    rewrite = sorted(
+        (y, m)
+        for (y, m) in {(y, m) for y, m, _ in modes}
+        if counts.get((y, m), (0, 0))[1] > 0 and ((y, m, "correct") in modes or ((y, m, "append") in modes and (y, m) not in held))
+    )
+    if rewrite and raw is not None:
+        targets = spark.createDataFrame(rewrite, "folder_year int, folder_month int")
+        rows = raw.join(F.broadcast(targets), ["folder_year", "folder_month"], "left_semi")
+        write_silver(to_silver(rows, FolderMonth()), lake.silver, replace="partitions")
     refresh_gold(spark, lake.silver, lake.gold)
-    return spark.createDataFrame(outcomes, REPLAY_SCHEMA)
+
+    facts = spark.createDataFrame(
+        [(y, m, counts.get((y, m), (0, 0))[0], counts.get((y, m), (0, 0))[1], (y, m) in held, (y, m) in counts) for y, m in ((p.year, p.month) for p in wanted)],
+        "target_year int, target_month int, month_raw bigint, month_kept bigint, held boolean, delivered boolean",
+    )
+    earlier = Window.partitionBy("target_year", "target_month").orderBy("requested_at", "request_id")
+    with_facts = plan.join(F.broadcast(facts), ["target_year", "target_month"], "left").withColumn(
+        "earlier_valid",
+        F.sum(F.col("valid").cast("int")).over(earlier.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    usable = F.col("month_kept") > 0
+    loaded_before = F.col("held") | (usable & (F.coalesce(F.col("earlier_valid"), F.lit(0)) > 0))
+    status = (
+        F.when(~F.col("valid"), F.lit("invalid"))
+        .when(F.col("mode") == "correct", F.when(usable, F.lit("corrected")).otherwise(F.lit("failed")))
+        .when(loaded_before, F.lit("skipped"))
+        .when(usable, F.lit("loaded"))
+        .otherwise(F.lit("empty"))
+    )
+    read_month = F.col("status").isin("loaded", "corrected") | ((F.col("status") == "empty") & F.col("delivered"))
+    return (
+        with_facts.withColumn("status", status)
+        .select(
+            "request_id",
+            "requested_at",
+            "trigger",
+            "valid",
+            "mode",
+            "target_year",
+            "target_month",
+            "status",
+            F.when(read_month, F.col("month_raw")).when(F.col("status").isin("skipped", "empty"), F.lit(0)).cast("long").alias("raw_rows"),
+            F.when(read_month, F.col("month_kept")).when(F.col("status").isin("skipped", "empty"), F.lit(0)).cast("long").alias("kept_rows"),
+        )
+    )
 
 
 def replay_summary(spark: SparkSession, lake: Lake) -> DataFrame:
