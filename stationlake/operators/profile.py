@@ -13,8 +13,8 @@ from stationlake.functions.parsing import blank_to_null, parse_date
 from stationlake.functions.rules import has_value, is_element, passed_qc
 from stationlake.functions.units import country_code
 
-# A monthly delivery key: landing/YYYY/MM/...
-LANDING_KEY = r"^landing/([0-9]{4})/([0-9]{2})/"
+# A monthly delivery key: landing/YYYY/MM/... with MM a calendar month.
+LANDING_KEY = r"^landing/([0-9]{4})/(0[1-9]|1[0-2])/"
 
 
 def date_parse(raw: DataFrame) -> DataFrame:
