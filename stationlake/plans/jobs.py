@@ -8,6 +8,7 @@ them into one-row summary DataFrames.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,8 +108,17 @@ def refresh_gold(spark: SparkSession, silver: str, gold_root: str) -> DataFrame:
     rows = read_silver(spark, silver).select("year", "month", "element", "station_id", "country_code", "value")
     summary = summarize(rows).persist()
     try:
-        for name, table in gold_tables(summary).items():
-            write_gold(table, f"{gold_root.rstrip('/')}/{name}", GOLD_KEYS[name])
+        summary.count()
+        tables = gold_tables(summary)
+        # The summary is materialised, so the three small writes are independent jobs and run
+        # side by side instead of one after another.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = [
+                pool.submit(write_gold, table, f"{gold_root.rstrip('/')}/{name}", GOLD_KEYS[name])
+                for name, table in tables.items()
+            ]
+            for future in futures:
+                future.result()
     finally:
         summary.unpersist()
     return gold_row_counts(spark, gold_root)
