@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlake.functions.rules import FolderMonth, keep_row
-from stationlake.model import GOLD_TABLES, SILVER_SCHEMA, Lake, Period, YearRange
+from stationlake.model import GOLD_TABLES, Lake, Period, YearRange
 from stationlake.operators.clean import reconcile, rejected_rows, to_silver
 from stationlake.operators.gold import GOLD_KEYS, gold_tables, summarize
-from stationlake.sources.listing import SMALL_FILE_BYTES
 from stationlake.sources.bronze import path_exists, read_bronze, read_landing, with_folder_month
+from stationlake.sources.listing import SMALL_FILE_BYTES
 from stationlake.sources.silver import (
     has_period,
     read_gold,
@@ -217,53 +217,72 @@ def catch_up_months(spark: SparkSession, landing: str, silver: str) -> DataFrame
     return spark.createDataFrame(counts, schema)
 
 
-def silver_file_stats(spark: SparkSession, silver: str) -> DataFrame:
-    """Per Silver month: data files, their bytes and rows, from the files' own metadata.
+def silver_files(spark: SparkSession, silver: str) -> DataFrame:
+    """One row per Parquet data file in Silver: its year and month partition, path and size.
 
-    Only the hidden file-metadata columns and partition values are selected, so the scan decodes
-    no data column; the work is spread over the cluster like any scan.
+    Spark's ``binaryFile`` source lists the files (in parallel for large tables) and, since the
+    ``content`` column is never selected, reads none of their bytes. Hidden files and folders
+    (names starting with ``_`` or ``.``) are left out, as every Silver reader leaves them out.
     """
-    files = (
-        spark.read.schema(SILVER_SCHEMA)
-        .parquet(silver)
+    if not path_exists(spark, silver):
+        return spark.createDataFrame([], "year int, month int, path string, bytes bigint")
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .load(silver)
         .select(
-            "year",
-            "month",
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("bytes"),
+            F.col("year").cast("int").alias("year"),
+            F.col("month").cast("int").alias("month"),
+            "path",
+            F.col("length").alias("bytes"),
         )
-        .groupBy("year", "month", "file")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
     )
-    return files.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("bytes").alias("total_bytes"),
-        F.count_if(F.col("bytes") < SMALL_FILE_BYTES).alias("small_files"),
-        F.sum("rows").alias("rows"),
+
+
+def silver_file_stats(spark: SparkSession, silver: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Per Silver month: data files, their total bytes and how many are smaller than ``small_file_bytes``."""
+    return (
+        silver_files(spark, silver)
+        .groupBy("year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("bytes").alias("total_bytes"),
+            F.count_if(F.col("bytes") < small_file_bytes).alias("small_files"),
+        )
     )
 
 
 def compact_silver(spark: SparkSession, silver: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Rewrite every Silver month that holds more than one file and at least one small file.
 
-    The candidate months are read through a semi-join on the partition columns, which Spark
-    turns into runtime partition pruning, and written back with a dynamic partition overwrite:
-    rows are unchanged, months not compacted are untouched, and the rebalanced write packs each
-    month into few large files. Returns, per compacted month, the files before and after and the rows.
+    Candidates come from a file listing, not from reading data. Their rows are read through a
+    semi-join on the partition columns, which Spark turns into runtime partition pruning, and
+    written back with a dynamic partition overwrite: rows are unchanged, months not compacted are
+    untouched, and the rebalanced write packs each month into few large files. Returns, per
+    compacted month, the files before and after and the rows it holds.
     """
-    before = silver_file_stats(spark, silver)
-    candidates = before.where((F.col("files") > 1) & (F.col("small_files") > 0)).select(
-        "year", "month", F.col("files").alias("files_before"), "rows"
-    ).collect()
+    candidates = (
+        silver_file_stats(spark, silver, small_file_bytes)
+        .where((F.col("files") > 1) & (F.col("small_files") > 0))
+        .select("year", "month", F.col("files").alias("files_before"))
+        .collect()
+    )
     schema = "year int, month int, files_before bigint, files_after bigint, rows bigint"
     if not candidates:
         return spark.createDataFrame([], schema)
     months = spark.createDataFrame([(r["year"], r["month"]) for r in candidates], "year int, month int")
-    rows = read_silver(spark, silver).join(F.broadcast(months), ["year", "month"], "left_semi")
-    write_silver(rows, silver, replace="partitions")
-    after = {(r["year"], r["month"]): r["files"] for r in silver_file_stats(spark, silver).join(F.broadcast(months), ["year", "month"], "left_semi").collect()}
+    write_silver(read_silver(spark, silver).join(F.broadcast(months), ["year", "month"], "left_semi"), silver, replace="partitions")
+    after = {
+        (r["year"], r["month"]): r["files"]
+        for r in silver_file_stats(spark, silver, small_file_bytes).join(F.broadcast(months), ["year", "month"], "left_semi").collect()
+    }
+    rows = {
+        (r["year"], r["month"]): r["n"]
+        for r in read_silver(spark, silver).join(F.broadcast(months), ["year", "month"], "left_semi")
+        .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
     return spark.createDataFrame(
-        [(r["year"], r["month"], r["files_before"], after.get((r["year"], r["month"]), 0), r["rows"]) for r in candidates],
+        [(r["year"], r["month"], r["files_before"], after.get((r["year"], r["month"]), 0), rows.get((r["year"], r["month"]), 0)) for r in candidates],
         schema,
     )
 
