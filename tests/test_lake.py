@@ -201,3 +201,25 @@ def test_command_line_runs_a_monthly_job(spark, lake, capsys):
     assert "loaded" in capsys.readouterr().out
     with pytest.raises(ValueError):
         main(["month", "--lake", lake.root, "--year", "2020", "--month", "13"])
+
+
+def test_compaction_rewrites_only_months_with_small_files(spark, workdir):
+    from stationlake.sources.tables import read_table
+
+    from conftest import tables
+
+    lake = Lake(workdir)
+    silver = read_table(spark, tables("sf0.001"), "obs_silver")
+    silver.where("year = 2019").repartition(6).write.partitionBy("year", "month").parquet(lake.silver)
+    silver.where("year = 2018").coalesce(1).write.mode("append").partitionBy("year", "month").parquet(lake.silver)
+    month = os.path.join(lake.silver, "year=2019", "month=1")
+    open(os.path.join(month, "_SUCCESS"), "w").close()
+    open(os.path.join(month, ".part-x.parquet.crc"), "w").close()
+    listed = jobs.silver_files(spark, lake.silver).where("year = 2019 AND month = 1").count()
+    assert listed == len([n for n in os.listdir(month) if n.endswith(".parquet") and not n.startswith((".", "_"))])
+    before = sorted((tuple(r) for r in read_silver(spark, lake.silver).collect()), key=repr)
+    report = {(r["year"], r["month"]): r for r in jobs.compact_silver(spark, lake.silver).collect()}
+    assert {y for y, _ in report} == {2019}
+    assert all(r["files_after"] == 1 for r in report.values())
+    assert sorted((tuple(r) for r in read_silver(spark, lake.silver).collect()), key=repr) == before
+    assert jobs.compact_silver(spark, lake.silver).count() == 0
