@@ -92,7 +92,7 @@ def has_period(spark: SparkSession, path: str, period: Period) -> bool:
     partition = f"{path.rstrip('/')}/{period.partition}"
     if not path_exists(spark, partition):
         return False
-    return not read_period(spark, path, period).isEmpty()
+    return not read_period(spark, path, period).select(*PARTITION_COLUMNS).isEmpty()
 
 
 def write_gold(df: DataFrame, path: str, keys: tuple[str, ...] = ()) -> None:
