@@ -19,7 +19,7 @@ from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import GOLD_TABLES, Lake, Period, YearRange
 from stationlake.operators.clean import reconcile, rejected_rows, to_silver
 from stationlake.operators.gold import GOLD_KEYS, gold_tables, summarize
-from stationlake.sources.bronze import path_exists, read_bronze, read_landing, with_folder_month
+from stationlake.sources.bronze import packed_small_files, path_exists, read_bronze, read_landing, with_folder_month
 from stationlake.sources.listing import SMALL_FILE_BYTES
 from stationlake.sources.silver import (
     has_period,
@@ -91,11 +91,12 @@ def load_history(spark: SparkSession, source: str, silver: str, years: YearRange
     Spark's overwrite touches Silver; the write itself is the only full pass over the input.
     """
     raw = read_bronze(spark, source)
-    if to_silver(raw, years).isEmpty():
-        raise NoRowsKept(f"no row of {source} passed cleaning for {years.first}..{years.last}; Silver left as it was")
-    raw_rows, kept_rows = _clean_and_write(
-        spark, raw, years, silver, "table", lambda: read_silver(spark, silver).count()
-    )
+    with packed_small_files(spark):
+        if to_silver(raw, years).isEmpty():
+            raise NoRowsKept(f"no row of {source} passed cleaning for {years.first}..{years.last}; Silver left as it was")
+        raw_rows, kept_rows = _clean_and_write(
+            spark, raw, years, silver, "table", lambda: read_silver(spark, silver).count()
+        )
     return LoadReport("loaded", raw_rows, kept_rows)
 
 
@@ -144,11 +145,12 @@ def load_month(spark: SparkSession, landing: str, silver: str, period: Period) -
     raw = read_landing(spark, landing, period)
     if raw is None:
         return LoadReport("empty", period=period)
-    if to_silver(raw, period).isEmpty():
-        return LoadReport("empty", raw.count(), 0, period)
-    raw_rows, kept_rows = _clean_and_write(
-        spark, raw, period, silver, "partitions", lambda: read_period(spark, silver, period).count()
-    )
+    with packed_small_files(spark):
+        if to_silver(raw, period).isEmpty():
+            return LoadReport("empty", raw.count(), 0, period)
+        raw_rows, kept_rows = _clean_and_write(
+            spark, raw, period, silver, "partitions", lambda: read_period(spark, silver, period).count()
+        )
     return LoadReport("loaded", raw_rows, kept_rows, period)
 
 
@@ -160,17 +162,19 @@ def correct_month(spark: SparkSession, landing: str, silver: str, period: Period
     raw = read_landing(spark, landing, period)
     if raw is None:
         raise NoRowsKept(f"no delivery folder for {period}; Silver left as it was")
-    if to_silver(raw, period).isEmpty():
-        raise NoRowsKept(f"the delivery for {period} keeps no row; Silver left as it was")
-    raw_rows, kept_rows = _clean_and_write(
-        spark, raw, period, silver, "partitions", lambda: read_period(spark, silver, period).count()
-    )
+    with packed_small_files(spark):
+        if to_silver(raw, period).isEmpty():
+            raise NoRowsKept(f"the delivery for {period} keeps no row; Silver left as it was")
+        raw_rows, kept_rows = _clean_and_write(
+            spark, raw, period, silver, "partitions", lambda: read_period(spark, silver, period).count()
+        )
     return LoadReport("loaded", raw_rows, kept_rows, period)
 
 
 def quarantine_rejected(spark: SparkSession, source: str, quarantine: str, scope=YearRange()) -> None:
     """Write every raw row under ``source`` that cleaning drops, with its first failing rule, to ``quarantine``."""
-    write_quarantine(rejected_rows(read_bronze(spark, source), scope), quarantine)
+    with packed_small_files(spark):
+        write_quarantine(rejected_rows(read_bronze(spark, source), scope), quarantine)
 
 
 def landing_months(spark: SparkSession, landing: str) -> list[Period]:
@@ -206,14 +210,15 @@ def catch_up_months(spark: SparkSession, landing: str, silver: str) -> DataFrame
     paths = [f"{landing.rstrip('/')}/{p.folder}" for p in missing]
     raw = with_folder_month(read_bronze(spark, paths))
     scope = FolderMonth()
-    counts = (
-        raw.groupBy(F.col("folder_year").alias("year"), F.col("folder_month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keep_row(scope)).alias("kept_rows"))
-        .orderBy("year", "month")
-        .collect()
-    )
-    if any(r["kept_rows"] for r in counts):
-        write_silver(to_silver(raw, scope), silver, replace="partitions")
+    with packed_small_files(spark):
+        counts = (
+            raw.groupBy(F.col("folder_year").alias("year"), F.col("folder_month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keep_row(scope)).alias("kept_rows"))
+            .orderBy("year", "month")
+            .collect()
+        )
+        if any(r["kept_rows"] for r in counts):
+            write_silver(to_silver(raw, scope), silver, replace="partitions")
     return spark.createDataFrame(counts, schema)
 
 

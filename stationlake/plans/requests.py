@@ -13,7 +13,7 @@ from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import Lake, Period
 from stationlake.operators.clean import to_silver
 from stationlake.plans.jobs import gold_row_counts, refresh_gold
-from stationlake.sources.bronze import path_exists, read_bronze, with_folder_month
+from stationlake.sources.bronze import packed_small_files, path_exists, read_bronze, with_folder_month
 from stationlake.sources.silver import read_silver, write_silver
 
 MODES = ("append", "correct")
@@ -91,12 +91,13 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
     raw = None
     if delivered:
         raw = with_folder_month(read_bronze(spark, [f"{lake.landing.rstrip('/')}/{p.folder}" for p in delivered]))
-        for r in (
-            raw.groupBy("folder_year", "folder_month")
-            .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keep_row(FolderMonth())).alias("kept_rows"))
-            .collect()
-        ):
-            counts[(r["folder_year"], r["folder_month"])] = (int(r["raw_rows"]), int(r["kept_rows"]))
+        with packed_small_files(spark):
+            for r in (
+                raw.groupBy("folder_year", "folder_month")
+                .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keep_row(FolderMonth())).alias("kept_rows"))
+                .collect()
+            ):
+                counts[(r["folder_year"], r["folder_month"])] = (int(r["raw_rows"]), int(r["kept_rows"]))
 
     months = spark.createDataFrame([(p.year, p.month) for p in wanted], "year int, month int")
     held = {
@@ -113,7 +114,8 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
     if rewrite and raw is not None:
         targets = spark.createDataFrame(rewrite, "folder_year int, folder_month int")
         rows = raw.join(F.broadcast(targets), ["folder_year", "folder_month"], "left_semi")
-        write_silver(to_silver(rows, FolderMonth()), lake.silver, replace="partitions")
+        with packed_small_files(spark):
+            write_silver(to_silver(rows, FolderMonth()), lake.silver, replace="partitions")
     refresh_gold(spark, lake.silver, lake.gold)
 
     facts = spark.createDataFrame(

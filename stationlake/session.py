@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's own tables."""
     return f"{checkpoint_root(spark)}/stationlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, **settings: str):
+    """Set SQL settings for the actions run inside the block, then restore the caller's values.
+
+    Some planning choices, such as how many small files one read task packs, are taken from the
+    session when a job runs rather than from reader options; jobs that run their own actions use
+    this to apply them only to their own work.
+    """
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

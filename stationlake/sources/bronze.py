@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import parse_int
 from stationlake.model import BRONZE_SCHEMA, RAW_FIELDS, Period
+from stationlake.session import session_settings
 
 # Reader options: RFC 4180 quoting (a doubled quote inside quotes is a quote), no header,
 # no inference, and never abort on a bad line.
@@ -28,16 +29,21 @@ CSV_OPTIONS = {
 }
 
 # Small delivery files (a few hundred KB each) are packed into one read task up to
-# maxPartitionBytes; a low open cost lets Spark put more of them in one task.
+# maxPartitionBytes; a low open cost lets Spark put more of them in one task. Spark reads this
+# from the session when it plans a scan, so jobs apply it with ``packed_small_files``.
 SMALL_FILE_OPEN_COST = str(1024 * 1024)
 
 
+def packed_small_files(spark: SparkSession):
+    """Settings block under which delivery scans pack many small files into each read task."""
+    return session_settings(spark, **{"spark.sql.files.openCostInBytes": SMALL_FILE_OPEN_COST})
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Read every delivery file under ``path`` as text fields, plus the file each line came from."""
     return (
         spark.read.schema(BRONZE_SCHEMA)
         .options(**CSV_OPTIONS)
-        .option("openCostInBytes", SMALL_FILE_OPEN_COST)
         .csv(path)
         .select(F.col("_metadata.file_path").alias("file_path"), *RAW_FIELDS)
     )

@@ -8,13 +8,13 @@ small and always rewritten whole.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.model import GOLD_SCHEMAS, PARTITION_COLUMNS, RAW_ROWS_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, Period
+from stationlake.session import session_settings
 from stationlake.sources.bronze import path_exists
 
 
@@ -36,19 +36,6 @@ SILVER_WRITE_PARTITION_BYTES = 256 * 1024 * 1024
 _ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
-@contextmanager
-def _advisory_partition_size(spark: SparkSession, size: int):
-    previous = spark.conf.get(_ADVISORY, None)
-    spark.conf.set(_ADVISORY, str(size))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_ADVISORY)
-        else:
-            spark.conf.set(_ADVISORY, previous)
-
-
 def write_silver(
     df: DataFrame,
     path: str,
@@ -66,7 +53,7 @@ def write_silver(
     a single writer.
     """
     mode = "static" if replace == "table" else "dynamic"
-    with _advisory_partition_size(df.sparkSession, partition_bytes):
+    with session_settings(df.sparkSession, **{_ADVISORY: str(partition_bytes)}):
         (
             df.select(*SILVER_COLUMNS)
             .hint("rebalance", *PARTITION_COLUMNS)

@@ -128,3 +128,18 @@ def test_request_validation_resolves_target_months(spark):
         11: (False, None, None, None),
         12: (True, "append", 2020, 4),
     }
+
+
+def test_small_delivery_files_pack_into_fewer_read_tasks(spark, workdir):
+    from stationlake.sources.bronze import packed_small_files, read_bronze
+
+    # Made-up history files of about 270 KB each.
+    line = b"USW00000001,20190101,TMAX,100,,,W,0700\n" * 7000
+    for i in range(480):
+        _write_bytes(workdir, f"history/2019/2019.csv{i:03d}", line)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    plain = read_bronze(spark, f"{workdir}/history").rdd.getNumPartitions()
+    with packed_small_files(spark):
+        packed = read_bronze(spark, f"{workdir}/history").rdd.getNumPartitions()
+    assert packed < plain
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
