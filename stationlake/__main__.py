@@ -6,6 +6,7 @@ Jobs:
   correct    --year Y --month M             replace one month with its corrected delivery, refresh Gold
   catch-up                                  load every delivered month Silver lacks, refresh Gold
   refresh                                   recompute the three Gold tables
+  compact                                   rewrite Silver months holding many small files
   register   --database NAME                register Silver and Gold for SQL and print row counts
 
 Each job prints its run summary. The session is created here, with delivery scans packing many
@@ -26,7 +27,7 @@ from stationlake.sources import catalog
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="stationlake", description="Weather-station lake jobs")
-    p.add_argument("job", choices=["backfill", "month", "correct", "catch-up", "refresh", "register"])
+    p.add_argument("job", choices=["backfill", "month", "correct", "catch-up", "refresh", "compact", "register"])
     p.add_argument("--lake", required=True, help="lake root, such as s3a://bucket/lake")
     p.add_argument("--first-year", type=int, default=2010)
     p.add_argument("--last-year", type=int, default=2019)
@@ -60,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
         out = jobs.run_summary(spark, lake, None, jobs.refresh_gold(spark, lake.silver, lake.gold))
     elif args.job == "refresh":
         out = jobs.refresh_gold(spark, lake.silver, lake.gold)
+    elif args.job == "compact":
+        out = jobs.compact_silver(spark, lake.silver)
     else:
         out = catalog.register_tables(spark, lake, args.database)
     out.show(truncate=False)
