@@ -122,7 +122,7 @@ def test_gold_tables_of_the_edge_delivery(raw):
 
 
 def test_rounding_is_half_away_from_zero_at_exact_ties(spark):
-    # Readings whose mean is exactly x.xx5 degrees, positive and negative.
+    # Made-up readings whose mean is exactly x.xx5 degrees, positive and negative.
     rows = [("S1", dt.date(2019, 1, 1), "TMAX", v, None, None, None, None, "S1", 2019, 1) for v in (10, 11)]
     rows += [("S1", dt.date(2018, 1, 1), "TMAX", v, None, None, None, None, "S1", 2018, 1) for v in (-10, -11)]
     rows += [("S1", dt.date(2017, 1, 1), "TMAX", v, None, None, None, None, "S1", 2017, 1) for v in (0, 0, 0, 0, 0, 0, 0, 1)]
