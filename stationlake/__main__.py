@@ -9,8 +9,8 @@ Jobs:
   compact                                   rewrite Silver months holding many small files
   register   --database NAME                register Silver and Gold for SQL and print row counts
 
-Each job prints its run summary. The session is created here, with delivery scans packing many
-small files into each read task.
+Each job prints its run summary. Spark settings come from spark-submit or the cluster's
+defaults; the jobs apply their own scan and write sizing while they run.
 """
 
 from __future__ import annotations
@@ -45,11 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.year is None or args.month is None:
             raise SystemExit("--year and --month are required")
         period = Period(args.year, args.month)
-    spark = (
-        SparkSession.builder.appName(f"stationlake-{args.job}")
-        .config("spark.sql.files.openCostInBytes", str(1024 * 1024))
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(f"stationlake-{args.job}").getOrCreate()
     if args.job == "backfill":
         out = jobs.run_backfill(spark, lake, YearRange(args.first_year, args.last_year))
     elif args.job == "month":

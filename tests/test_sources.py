@@ -137,9 +137,11 @@ def test_small_delivery_files_pack_into_fewer_read_tasks(spark, workdir):
     line = b"USW00000001,20190101,TMAX,100,,,W,0700\n" * 7000
     for i in range(480):
         _write_bytes(workdir, f"history/2019/2019.csv{i:03d}", line)
-    before = spark.conf.get("spark.sql.files.openCostInBytes")
-    plain = read_bronze(spark, f"{workdir}/history").rdd.getNumPartitions()
-    with packed_small_files(spark):
-        packed = read_bronze(spark, f"{workdir}/history").rdd.getNumPartitions()
+    from stationlake.session import session_settings
+
+    with session_settings(spark, **{"spark.sql.files.openCostInBytes": str(4 * 1024 * 1024)}):
+        plain = read_bronze(spark, f"{workdir}/history").rdd.getNumPartitions()
+        with packed_small_files(spark):
+            packed = read_bronze(spark, f"{workdir}/history").rdd.getNumPartitions()
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == str(4 * 1024 * 1024)
     assert packed < plain
-    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
