@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.model import GOLD_SCHEMAS, PARTITION_COLUMNS, RAW_ROWS_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, Period
+from stationlake.model import GOLD_SCHEMAS, PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, Period
 from stationlake.session import session_settings
 from stationlake.sources.bronze import path_exists
 
@@ -107,4 +107,5 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RAW_ROWS_SCHEMA.fieldNames(), "reason")
+    """The quarantined rows with their reason, which the partition layout puts last."""
+    return spark.read.parquet(path)

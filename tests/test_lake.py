@@ -223,3 +223,12 @@ def test_compaction_rewrites_only_months_with_small_files(spark, workdir):
     assert all(r["files_after"] == 1 for r in report.values())
     assert sorted((tuple(r) for r in read_silver(spark, lake.silver).collect()), key=repr) == before
     assert jobs.compact_silver(spark, lake.silver).count() == 0
+
+
+def test_quarantine_holds_every_dropped_line_by_reason(spark, lake):
+    from stationlake.sources.silver import read_quarantine
+
+    jobs.quarantine_rejected(spark, lake.history, lake.quarantine, YearRange(2010, 2019))
+    reasons = {r["reason"]: r["count"] for r in read_quarantine(spark, lake.quarantine).groupBy("reason").count().collect()}
+    assert reasons == {"quality": 3, "missing_value": 2, "bad_date": 1, "out_of_range": 1, "other_element": 2}
+    assert sorted(n for n in os.listdir(lake.quarantine) if n.startswith("reason=")) == sorted(f"reason={r}" for r in reasons)
