@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HLL sketch size: 2^14 buckets, about 0.8% relative standard error. Small sets are kept as
-# exact lists inside the sketch, so counts in the low hundreds come out exact.
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error. Below a few thousand
+# distinct values the sketch keeps a list of 26-bit hashes instead of buckets, so small counts
+# are exact unless two station ids share a hash.
 HLL_LG_CONFIG_K = 14
 # Rank accuracy of the percentile sketch: relative rank error 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000

@@ -44,8 +44,10 @@ def write_silver(
 ) -> None:
     """Write Silver rows partitioned by year and month, Snappy-compressed.
 
-    ``replace="table"`` rebuilds the whole table: every month not in ``df`` is removed.
-    ``replace="partitions"`` replaces only the months present in ``df`` and leaves the rest.
+    ``replace="table"`` rebuilds the whole table: every month not in ``df`` is removed, so an
+    empty ``df`` empties Silver (the loading jobs check for kept rows before calling this).
+    ``replace="partitions"`` replaces only the months present in ``df`` and leaves the rest; an
+    empty ``df`` changes nothing.
 
     Rows are rebalanced on the partition keys before the write: adaptive execution merges small
     months into shared tasks and splits a month larger than ``partition_bytes`` of shuffle data
