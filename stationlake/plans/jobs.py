@@ -23,6 +23,7 @@ from stationlake.sources.bronze import packed_small_files, path_exists, read_bro
 from stationlake.sources.listing import SMALL_FILE_BYTES
 from stationlake.sources.silver import (
     has_period,
+    in_months,
     read_gold,
     read_period,
     read_silver,
@@ -196,6 +197,20 @@ def landing_months(spark: SparkSession, landing: str) -> list[Period]:
     return sorted(months, key=lambda p: (p.year, p.month))
 
 
+def held_months(spark: SparkSession, silver: str, periods: list[Period]) -> set[tuple[int, int]]:
+    """Which of ``periods`` Silver holds at least one readable row of, in one query.
+
+    The month predicate is on the partition columns, so Spark lists and reads only those months,
+    and only partition columns are selected, so no data column is decoded.
+    """
+    if not periods:
+        return set()
+    return {
+        (r["year"], r["month"])
+        for r in read_silver(spark, silver).select("year", "month").where(in_months(periods)).distinct().collect()
+    }
+
+
 def catch_up_months(spark: SparkSession, landing: str, silver: str) -> DataFrame:
     """Load every delivered month that Silver does not yet hold, in one job.
 
@@ -203,7 +218,9 @@ def catch_up_months(spark: SparkSession, landing: str, silver: str) -> DataFrame
     of its own folder. The months are written together with a dynamic partition overwrite, so
     months already loaded are never touched. Returns the kept rows per added month.
     """
-    missing = [p for p in landing_months(spark, landing) if not has_period(spark, silver, p)]
+    delivered = landing_months(spark, landing)
+    held = held_months(spark, silver, delivered)
+    missing = [p for p in delivered if (p.year, p.month) not in held]
     schema = "year int, month int, raw_rows bigint, kept_rows bigint"
     if not missing:
         return spark.createDataFrame([], schema)
@@ -260,9 +277,9 @@ def silver_file_stats(spark: SparkSession, silver: str, small_file_bytes: int =
 def compact_silver(spark: SparkSession, silver: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Rewrite every Silver month that holds more than one file and at least one small file.
 
-    Candidates come from a file listing, not from reading data. Their rows are read through a
-    semi-join on the partition columns, which Spark turns into runtime partition pruning, and
-    written back with a dynamic partition overwrite: rows are unchanged, months not compacted are
+    Candidates come from a file listing, not from reading data. Their rows are read with a
+    predicate on the partition columns, so Spark reads only those months, and written back with
+    a dynamic partition overwrite: rows are unchanged, months not compacted are
     untouched, and the rebalanced write packs each month into few large files. Returns, per
     compacted month, the files before and after and the rows it holds.
     """
@@ -275,16 +292,12 @@ def compact_silver(spark: SparkSession, silver: str, small_file_bytes: int = SMA
     schema = "year int, month int, files_before bigint, files_after bigint, rows bigint"
     if not candidates:
         return spark.createDataFrame([], schema)
-    months = spark.createDataFrame([(r["year"], r["month"]) for r in candidates], "year int, month int")
-    write_silver(read_silver(spark, silver).join(F.broadcast(months), ["year", "month"], "left_semi"), silver, replace="partitions")
-    after = {
-        (r["year"], r["month"]): r["files"]
-        for r in silver_file_stats(spark, silver, small_file_bytes).join(F.broadcast(months), ["year", "month"], "left_semi").collect()
-    }
+    chosen = in_months([(r["year"], r["month"]) for r in candidates])
+    write_silver(read_silver(spark, silver).where(chosen), silver, replace="partitions")
+    after = {(r["year"], r["month"]): r["files"] for r in silver_file_stats(spark, silver, small_file_bytes).where(chosen).collect()}
     rows = {
         (r["year"], r["month"]): r["n"]
-        for r in read_silver(spark, silver).join(F.broadcast(months), ["year", "month"], "left_semi")
-        .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in read_silver(spark, silver).where(chosen).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     return spark.createDataFrame(
         [(r["year"], r["month"], r["files_before"], after.get((r["year"], r["month"]), 0), rows.get((r["year"], r["month"]), 0)) for r in candidates],

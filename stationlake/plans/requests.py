@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import Lake, Period
 from stationlake.operators.clean import to_silver
-from stationlake.plans.jobs import gold_row_counts, refresh_gold
+from stationlake.plans.jobs import gold_row_counts, held_months, refresh_gold
 from stationlake.sources.bronze import packed_small_files, path_exists, read_bronze, with_folder_month
 from stationlake.sources.silver import read_silver, write_silver
 
@@ -88,7 +88,6 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
 
     delivered = [p for p in wanted if path_exists(spark, f"{lake.landing.rstrip('/')}/{p.folder}")]
     counts: dict[tuple[int, int], tuple[int, int]] = {}
-    raw = None
     if delivered:
         raw = with_folder_month(read_bronze(spark, [f"{lake.landing.rstrip('/')}/{p.folder}" for p in delivered]))
         with packed_small_files(spark):
@@ -99,21 +98,15 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
             ):
                 counts[(r["folder_year"], r["folder_month"])] = (int(r["raw_rows"]), int(r["kept_rows"]))
 
-    months = spark.createDataFrame([(p.year, p.month) for p in wanted], "year int, month int")
-    held = {
-        (r["year"], r["month"])
-        for r in read_silver(spark, lake.silver).join(F.broadcast(months), ["year", "month"], "left_semi")
-        .select("year", "month").distinct().collect()
-    }
+    held = held_months(spark, lake.silver, wanted)
     modes = {(r["y"], r["m"], r["mode"]) for r in valid.select(F.col("target_year").alias("y"), F.col("target_month").alias("m"), "mode").distinct().collect()}
     rewrite = sorted(
         (y, m)
         for (y, m) in {(y, m) for y, m, _ in modes}
         if counts.get((y, m), (0, 0))[1] > 0 and ((y, m, "correct") in modes or ((y, m, "append") in modes and (y, m) not in held))
     )
-    if rewrite and raw is not None:
-        targets = spark.createDataFrame(rewrite, "folder_year int, folder_month int")
-        rows = raw.join(F.broadcast(targets), ["folder_year", "folder_month"], "left_semi")
+    if rewrite:
+        rows = with_folder_month(read_bronze(spark, [f"{lake.landing.rstrip('/')}/{Period(y, m).folder}" for y, m in rewrite]))
         with packed_small_files(spark):
             write_silver(to_silver(rows, FolderMonth()), lake.silver, replace="partitions")
     refresh_gold(spark, lake.silver, lake.gold)

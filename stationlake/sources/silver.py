@@ -72,6 +72,16 @@ def read_period(spark: SparkSession, path: str, period: Period) -> DataFrame:
     return read_silver(spark, path).where((F.col("year") == period.year) & (F.col("month") == period.month))
 
 
+def in_months(periods) -> "F.Column":
+    """Rows of the given months, as a predicate on the partition columns alone.
+
+    Spark evaluates it against the directory names when it plans the scan, so only those months'
+    files are listed and read. ``periods`` holds ``Period`` values or (year, month) pairs.
+    """
+    keys = sorted({(p.year * 100 + p.month) if isinstance(p, Period) else (p[0] * 100 + p[1]) for p in periods})
+    return (F.col("year") * 100 + F.col("month")).isin(keys)
+
+
 def has_period(spark: SparkSession, path: str, period: Period) -> bool:
     """Whether Silver holds at least one readable row of the month.
 
