@@ -24,7 +24,7 @@ from stationlake.functions.rules import FolderMonth
 from stationlake.model import BRONZE_SCHEMA, PARTITION_COLUMNS, RAW_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA, Lake
 from stationlake.operators.clean import to_silver
 from stationlake.sources.bronze import CSV_OPTIONS, path_exists, with_folder_month
-from stationlake.sources.silver import read_silver, write_silver
+from stationlake.sources.silver import in_months, read_silver, write_silver
 
 
 BATCH_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
@@ -49,9 +49,7 @@ class _IngestBatch:
         if not months:
             return
         self._snapshot_base(spark, months)
-        touched = F.lit(False)
-        for y, m in months:
-            touched = touched | ((F.col("year") == y) & (F.col("month") == m))
+        touched = in_months(months)
         # Batch outputs are partitioned by batch, year and month, so this reads only the touched months.
         all_batches = (
             spark.read.schema(BATCH_SCHEMA).parquet(self.batches)
@@ -69,10 +67,7 @@ class _IngestBatch:
         new = [m for m in months if m not in known]
         if not new:
             return
-        in_new = F.lit(False)
-        for y, m in new:
-            in_new = in_new | ((F.col("year") == y) & (F.col("month") == m))
-        write_silver(read_silver(spark, self.lake.silver).where(in_new), self.base, replace="partitions")
+        write_silver(read_silver(spark, self.lake.silver).where(in_months(new)), self.base, replace="partitions")
         spark.createDataFrame(new, "year int, month int").write.mode("append").parquet(self.base_months)
 
 
