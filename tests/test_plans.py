@@ -70,3 +70,15 @@ REPORTS = sorted(
 def test_reports_run_no_python_per_row(spark, name):
     text = plan(getattr(reports, name)(spark, tables("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES), name
+
+
+def test_month_selection_prunes_partitions(spark, workdir):
+    from stationlake.model import Period
+    from stationlake.sources.silver import in_months, read_silver, write_silver
+
+    write_silver(read_table(spark, tables("sf0.001"), "obs_silver"), f"{workdir}/silver", replace="table")
+    df = read_silver(spark, f"{workdir}/silver").select("year", "month").where(in_months([Period(2019, 6), (2020, 1)]))
+    text = plan(df)
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters:")]
+    assert filters and "IN (201906,202001)" in filters[0]
+    assert "ReadSchema: struct<>" in text
