@@ -39,30 +39,37 @@ def _publish(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
 
 
 def quality_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw rows whose quality flag is null or empty."""
     return clean.quality_filter(_bronze(spark, tables))
 
 
 def missing_value_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw rows whose reading is a plain 32-bit integer."""
     return clean.missing_value_filter(_bronze(spark, tables))
 
 
 def year_range_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw rows with a real yyyyMMdd date in 2010..2019."""
     return clean.year_range_filter(_bronze(spark, tables), HISTORY_YEARS)
 
 
 def element_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw rows of TMAX, TMIN, PRCP and SNOW."""
     return clean.element_filter(_bronze(spark, tables))
 
 
 def silver_clean(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw rows cleaned into Silver rows for 2010..2019."""
     return clean.to_silver(_bronze(spark, tables), HISTORY_YEARS)
 
 
 def load_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw, kept and dropped rows of a 2010..2019 load, with the dropped percentage."""
     return clean.reconcile(_bronze(spark, tables), HISTORY_YEARS)
 
 
 def drop_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw rows per first failing cleaning rule, plus the kept rows."""
     return clean.drop_reason_counts(_bronze(spark, tables), HISTORY_YEARS)
 
 
@@ -90,22 +97,27 @@ def layer_row_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def date_parse(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct raw date text with its strict parse and row count."""
     return profile.date_parse(_bronze(spark, tables))
 
 
 def country_code(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations and rows per two-letter station prefix in the raw rows."""
     return profile.country_counts(_bronze(spark, tables))
 
 
 def flag_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of each non-empty flag value per element and flag kind."""
     return profile.flag_frequencies(_bronze(spark, tables))
 
 
 def misrouted_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing folder: rows dated inside, before and after its month, and undated rows."""
     return profile.misrouted_rows(_bronze(spark, tables))
 
 
 def late_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing folder: rows dated in other months, by the month they belong to."""
     return profile.late_deliveries(_bronze(spark, tables))
 
 
@@ -113,16 +125,19 @@ def late_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def annual_temperature_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """The annual temperature Gold table, published and read back."""
     rows = gold.as_observations(_silver(spark, tables))
     return _publish(spark, "annual_temperature_trends", gold.annual_temperature_trends(rows))
 
 
 def monthly_precipitation(spark: SparkSession, tables: str) -> DataFrame:
+    """The monthly precipitation Gold table, published and read back."""
     rows = gold.as_observations(_silver(spark, tables))
     return _publish(spark, "monthly_precipitation", gold.monthly_precipitation(rows))
 
 
 def station_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """The station coverage Gold table, published and read back."""
     rows = gold.as_observations(_silver(spark, tables))
     return _publish(spark, "station_coverage", gold.station_coverage(rows))
 
@@ -139,106 +154,132 @@ def gold_consistency_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def metric_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver readings converted to degrees C or mm."""
     return climate.metric_values(_silver(spark, tables))
 
 
 def station_element_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station and element: first and last year and rows."""
     return stations.station_element_inventory(_silver(spark, tables))
 
 
 def silver_partition_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per Silver month: rows, stations, elements and date span."""
     return stations.silver_partition_stats(_silver(spark, tables))
 
 
 def implausible_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver rows outside physically plausible bounds."""
     return quality.implausible_values(_silver(spark, tables))
 
 
 def duplicate_observations(spark: SparkSession, tables: str) -> DataFrame:
+    """Station-day-element combinations held more than once, and whether copies agree."""
     return quality.duplicate_observations(_silver(spark, tables))
 
 
 def silver_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver with exact repeated rows removed."""
     return quality.silver_dedup(_silver(spark, tables))
 
 
 def temperature_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Temperature readings more than 4 standard deviations from the station's calendar-month mean."""
     return quality.temperature_anomalies(_silver(spark, tables))
 
 
 def monthly_climatology(spark: SparkSession, tables: str) -> DataFrame:
+    """Long-term mean per station, calendar month and element."""
     return climate.monthly_climatology(_silver(spark, tables))
 
 
 def dry_spell_lengths(spark: SparkSession, tables: str) -> DataFrame:
+    """Longest run of dry days per station and year."""
     return climate.dry_spell_lengths(_silver(spark, tables))
 
 
 def station_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of a year's days each station reported each element."""
     return stations.station_completeness(_silver(spark, tables))
 
 
 def temperature_trend_slope(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares warming trend of yearly mean TMAX and TMIN, per decade."""
     return climate.temperature_trend_slope(_silver(spark, tables))
 
 
 def station_monthly_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station, month and element: readings, days and value statistics."""
     return stations.station_monthly_summary(_silver(spark, tables))
 
 
 def country_annual_temperature(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean TMAX and TMIN per country and year, with stations and readings."""
     return climate.country_annual_temperature(_silver(spark, tables))
 
 
 def station_monthly_precipitation(spark: SparkSession, tables: str) -> DataFrame:
+    """Rain and snow totals and rain days per station and month."""
     return stations.station_monthly_precipitation(_silver(spark, tables))
 
 
 def hottest_days_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten hottest station-days of each year, ties kept."""
     return climate.hottest_days(_silver(spark, tables), k=10)
 
 
 def daily_temperature_pivot(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station-day: highest TMAX, lowest TMIN and their range."""
     return climate.daily_temperature_pivot(_silver(spark, tables))
 
 
 def tmin_above_tmax(spark: SparkSession, tables: str) -> DataFrame:
+    """Station-days whose lowest TMIN exceeds their highest TMAX."""
     return climate.tmin_above_tmax(_silver(spark, tables))
 
 
 def station_activity_span(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station: first and last day, days reported, elements and rows."""
     return stations.station_activity_span(_silver(spark, tables))
 
 
 def station_reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Gaps of at least 30 days between reports of an element."""
     return stations.station_reporting_gaps(_silver(spark, tables), min_gap_days=30)
 
 
 def rolling_precipitation_30d(spark: SparkSession, tables: str) -> DataFrame:
+    """Thirty-day running PRCP total per station and reporting day."""
     return climate.rolling_precipitation(_silver(spark, tables), days=30)
 
 
 def station_month_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of a month's days each station reported each element."""
     return stations.station_month_completeness(_silver(spark, tables))
 
 
 def station_turnover(spark: SparkSession, tables: str) -> DataFrame:
+    """Per year: active, new and lost stations."""
     return stations.station_turnover(_silver(spark, tables))
 
 
 def approx_active_stations(spark: SparkSession, tables: str) -> DataFrame:
+    """Sketch-estimated distinct stations per month, with exact row counts."""
     return approx.approx_active_stations(_silver(spark, tables))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Sketch-estimated 10th, 50th and 90th temperature percentiles per year."""
     return approx.approx_temperature_quantiles(_silver(spark, tables))
 
 
 def station_climate_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations grouped into climate types by k-means over monthly profiles."""
     return models.station_climate_clusters(_silver(spark, tables))
 
 
 def annual_temperature_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Next year's mean TMAX and TMIN per country from a least-squares trend."""
     return models.annual_temperature_forecast(_silver(spark, tables))
 
 
@@ -269,16 +310,20 @@ def run_summary(spark: SparkSession, tables: str, period: Period = Period(2020,
 
 
 def lake_debris_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Objects under the Silver prefix that are not readable data, with their kind."""
     return listing.lake_debris(read_table(spark, tables, "lake_objects"))
 
 
 def loaded_months(spark: SparkSession, tables: str) -> DataFrame:
+    """Per Silver month directory: objects and whether any is a data file."""
     return listing.loaded_months(read_table(spark, tables, "lake_objects"))
 
 
 def compaction_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per Silver month directory: data files, bytes and small files."""
     return listing.compaction_candidates(read_table(spark, tables, "lake_objects"))
 
 
 def request_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Trigger requests validated, with the month each should load."""
     return validate_requests(read_table(spark, tables, "load_requests"))
