@@ -232,3 +232,11 @@ def test_quarantine_holds_every_dropped_line_by_reason(spark, lake):
     reasons = {r["reason"]: r["count"] for r in read_quarantine(spark, lake.quarantine).groupBy("reason").count().collect()}
     assert reasons == {"quality": 3, "missing_value": 2, "bad_date": 1, "out_of_range": 1, "other_element": 2}
     assert sorted(n for n in os.listdir(lake.quarantine) if n.startswith("reason=")) == sorted(f"reason={r}" for r in reasons)
+
+
+def test_held_months_ignore_debris_only_months(spark, lake):
+    month = os.path.join(lake.silver, "year=2020", "month=2")
+    os.makedirs(os.path.join(month, "_temporary", "0"))
+    open(os.path.join(month, "part-00000-empty.snappy.parquet"), "wb").close()
+    held = jobs.held_months(spark, lake.silver, [Period(2019, 1), Period(2019, 12), Period(2020, 2), Period(2021, 1)])
+    assert held == {(2019, 1), (2019, 12)}
