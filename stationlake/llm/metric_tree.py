@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.session import checkpoint_root
+
 TREE_ROWS = 16_384
 LEAF_ENTRIES = 512
 BRANCHES = 24
@@ -102,10 +104,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     no part. Every row but the query's own is a candidate, so with fewer rows than ``k`` all are
     returned. Ties go to the smaller id. Sums of squares of 2^53 and more are refused.
     """
+    checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = rows.where("vector is not null")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    longest, width = rows.agg(F.max(square), F.max(F.size("vector"))).first()
+    longest, width, n = rows.agg(F.max(square), F.max(F.size("vector")), F.count("*")).first()
     if (longest or 0) >= EXACT:
         raise ValueError("the vectors are too long for exact inner products")
     width = (width or 0) + 1
@@ -146,8 +149,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                 ids, scores = np.concatenate([x for _, x, _ in found]), np.concatenate([s for *_, s in found])
                 yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(ids), pa.array(np.rint(scores).astype(np.int64))], names=["query_id", "vec_id", "score"])
 
-    forest = rows.select("id", "vector").mapInArrow(trees, "tree binary")
-    asked = rows.where("asks").select("id", "vector").mapInArrow(blocks, "queries binary")
+    spread = rows.repartition(1 + n // TREE_ROWS)
+    forest = spread.select("id", "vector").mapInArrow(trees, "tree binary").checkpoint()
+    asked = spread.where("asks").select("id", "vector").mapInArrow(blocks, "queries binary").checkpoint()
     pairs = forest.crossJoin(asked).repartition(F.xxhash64("tree", "queries"))  # a few rows, each a whole tree with a block
     found = pairs.mapInArrow(meet, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
