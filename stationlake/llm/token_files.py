@@ -19,6 +19,7 @@ the returned list, so repeated tasks do no harm.
 from __future__ import annotations
 
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,7 +39,7 @@ CHUNK_IDS = 1 << 18
 MARK = b"IDPLANE1"
 PLANES = 4
 #: Words remembered by a worker with their ids, and the longest that is worth it.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 CACHED_CHARS = 48
 #: Bytes of ids handed to Spark at a time when files are read.
 BATCH_BYTES = 8 << 20
@@ -59,21 +60,26 @@ class WordIds(dict):
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
         self.bytes = {b: c for b, c in byte_characters().items() if chr(b) != c}
         probe = "One word, it's éa 12 THE %%.\n"
         if b"".join(map(self.__getitem__, probe.split())) != self.whole(probe):
             raise ValueError("this tokenizer does not encode each word on its own")
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def merged(self, letters: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(PUNCTUATION)
         if stem != word and stem[-1:].isalpha():
             packed = self[stem] + self[word[len(stem) :]]
-        elif (plain := word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)).isalpha():
-            tokens = self.tokenizer.model.tokenize(plain.encode().decode("latin-1").translate(self.bytes))
-            packed = np.array([t.id for t in tokens], "<u4").tobytes()
+        elif word.isascii() and word.isalpha():
+            packed = self.merged(word.lower())
+        elif (plain := self.tokenizer.normalizer.normalize_str(word)).isalpha():
+            packed = self.merged(plain.encode().decode("latin-1").translate(self.bytes))
         else:
             packed = self.whole(word)
         if len(word) <= CACHED_CHARS:
