@@ -9,6 +9,7 @@ and each is encoded on its own. Decoding maps ids back to bytes.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 #: Pre-tokens remembered by a worker with their ids, and the longest that is worth it.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
 CACHED_CHARS = 48
 #: Longer texts are cut piece by piece, not into one list.
 LISTED_CHARS = 1 << 20
@@ -71,7 +72,7 @@ class PieceIds(dict):
         data = piece.encode()
         rank = self.ranks.get(data)  # a whole entry is one id, whatever merges would make of it
         ids = self.processor.encode(data.decode("latin-1").translate(self.names)) if rank is None else [rank]
-        packed = np.array(ids, "<u4").tobytes()
+        packed = array("I", ids).tobytes()
         if len(piece) <= CACHED_CHARS:
             if len(self) >= CACHED_PIECES:
                 self.clear()
