@@ -6,7 +6,6 @@ year and month, Gold the published aggregates.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -90,10 +89,6 @@ TEMPERATURE_ELEMENTS = ("TMAX", "TMIN")
 PRECIPITATION_ELEMENTS = ("PRCP", "SNOW")
 ANALYSED_ELEMENTS = ("TMAX", "TMIN", "PRCP", "SNOW")
 
-# Stored units: TMAX, TMIN in tenths of a degree C; PRCP in tenths of a mm; SNOW in whole mm.
-TENTHS_ELEMENTS = ("TMAX", "TMIN", "PRCP")
-METRIC_UNITS = {"TMAX": "C", "TMIN": "C", "PRCP": "mm", "SNOW": "mm"}
-
 # Reasons a raw row is dropped, in the order the cleaning rules are read.
 DROP_REASONS = ("quality", "missing_value", "bad_date", "out_of_range", "other_element")
 KEPT = "kept"
@@ -127,10 +122,6 @@ class Period:
         """The Silver partition directory, such as ``year=2020/month=3``."""
         return f"year={self.year}/month={self.month}"
 
-    @property
-    def first_day(self) -> _dt.date:
-        return _dt.date(self.year, self.month, 1)
-
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 
@@ -149,31 +140,38 @@ class YearRange:
 
 @dataclass(frozen=True)
 class Lake:
-    """Where one lake keeps its layers. Any filesystem URI Spark can write works as the root."""
+    """Where one lake keeps its layers. Any filesystem URI Spark can write works as the root.
+
+    History, landing, Silver and Gold lie under the root unless given a place of their own.
+    """
 
     root: str
+    history_path: str | None = None
+    landing_path: str | None = None
+    silver_path: str | None = None
+    gold_path: str | None = None
 
     def _join(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
     @property
     def history(self) -> str:
-        return self._join("history")
+        return self.history_path or self._join("history")
 
     @property
     def landing(self) -> str:
-        return self._join("landing")
+        return self.landing_path or self._join("landing")
 
     @property
     def silver(self) -> str:
-        return self._join("silver", "noaa_parquet")
+        return self.silver_path or self._join("silver", "noaa_parquet")
 
     @property
     def gold(self) -> str:
-        return self._join("gold")
+        return self.gold_path or self._join("gold")
 
     def gold_table(self, name: str) -> str:
-        return self._join("gold", name)
+        return f"{self.gold.rstrip('/')}/{name}"
 
     @property
     def quarantine(self) -> str:
@@ -189,4 +187,4 @@ class Lake:
         return self._join("_state")
 
     def landing_month(self, period: Period) -> str:
-        return self._join("landing", period.folder)
+        return f"{self.landing.rstrip('/')}/{period.folder}"

@@ -49,11 +49,6 @@ def to_silver(raw: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def typed_raw(raw: DataFrame) -> DataFrame:
-    """Cast a scanned frame's integer value back to text so the same rules apply to every source."""
-    return raw.withColumn("value", F.col("value").cast("string"))
-
-
 def reconcile(raw: DataFrame, scope: Scope) -> DataFrame:
     """Raw, kept and dropped rows and the dropped percentage, in one aggregate over the raw rows."""
     return raw.agg(
@@ -121,7 +116,6 @@ __all__ = [
     "reconcile",
     "rejected_rows",
     "to_silver",
-    "typed_raw",
     "year_range_filter",
     "SILVER_COLUMNS",
 ]

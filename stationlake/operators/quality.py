@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.model import SILVER_COLUMNS
@@ -17,13 +17,17 @@ PLAUSIBLE_BOUNDS = {
 }
 
 
+def is_plausible() -> Column:
+    """Readings inside their element's bounds; sentinels such as -9999 are outside."""
+    inside = F.lit(False)
+    for element, (low, high) in PLAUSIBLE_BOUNDS.items():
+        inside |= (F.col("element") == element) & F.col("value").between(low, high)
+    return F.coalesce(inside, F.lit(False))
+
+
 def implausible_values(silver: DataFrame) -> DataFrame:
     """Silver rows whose value lies outside its element's plausible bounds; -9999 is always outside."""
-    inside = None
-    for element, (low, high) in PLAUSIBLE_BOUNDS.items():
-        rule = (F.col("element") == element) & F.col("value").between(low, high)
-        inside = rule if inside is None else inside | rule
-    return silver.where(~F.coalesce(inside, F.lit(False)) & (F.col("element").isin(*PLAUSIBLE_BOUNDS))).select(
+    return silver.where(~is_plausible() & F.col("element").isin(*PLAUSIBLE_BOUNDS)).select(
         *SILVER_COLUMNS
     )
 
@@ -66,8 +70,9 @@ def temperature_anomalies(silver: DataFrame, z_limit: float = 4.0, min_rows: int
     """TMAX and TMIN readings more than ``z_limit`` population standard deviations from their
     station's mean for that calendar month, across all years.
 
-    Group statistics are a map-side-combined aggregate joined back to the readings on the group
-    key; adaptive execution splits a hot station's join partition instead of giving it to one task.
+    Group statistics are a map-side-combined aggregate joined back to the readings on the group key.
+    Before that join, equal readings of a day become one row with their number, so that however much a
+    station delivers, a key has at most its days' distinct readings.
     """
     rows = silver.where(F.col("element").isin("TMAX", "TMIN") & F.col("station_id").isNotNull()).select(
         "station_id", "obs_date", "element", (F.col("value").cast("double") / 10.0).alias("value_c"), "month"
@@ -81,9 +86,11 @@ def temperature_anomalies(silver: DataFrame, z_limit: float = 4.0, min_rows: int
         )
         .where((F.col("n") >= min_rows) & (F.col("std_c") > 0))
     )
+    readings = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("copies"))
     return (
-        rows.join(stats, ["station_id", "element", "month"])
+        readings.join(stats, ["station_id", "element", "month"])
         .withColumn("z", (F.col("value_c") - F.col("mean_c")) / F.col("std_c"))
         .where(F.abs("z") > z_limit)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select("station_id", "obs_date", "element", "value_c", "mean_c", "std_c", "z")
     )

@@ -19,18 +19,22 @@ from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import GOLD_TABLES, Lake, Period, YearRange
 from stationlake.operators.clean import reconcile, rejected_rows, to_silver
 from stationlake.operators.gold import GOLD_KEYS, gold_tables, summarize
-from stationlake.sources.bronze import packed_small_files, path_exists, read_bronze, read_landing, with_folder_month
+from stationlake.sources.bronze import MONTH_FOLDER, packed_small_files, read_bronze, read_landing, with_folder_month
 from stationlake.sources.listing import SMALL_FILE_BYTES
 from stationlake.sources.silver import (
+    Staged,
     has_period,
     in_months,
+    publish_silver,
     read_gold,
-    read_period,
     read_silver,
+    stage_silver,
+    unfinished_months,
     write_gold,
     write_quarantine,
     write_silver,
 )
+from stationlake.sources.storage import names_in, path_exists
 
 
 class NoRowsKept(RuntimeError):
@@ -54,21 +58,22 @@ class LoadReport:
     def dropped_pct(self) -> float:
         return 100.0 * self.dropped_rows / max(self.raw_rows, 1)
 
+    def __str__(self) -> str:
+        month = f"{self.period}: " if self.period else ""
+        return f"{month}{self.status}, {self.raw_rows} rows read, {self.kept_rows} kept, {self.dropped_rows} dropped ({self.dropped_pct:.2f} %)"
+
 
 def _counts(raw: DataFrame, scope) -> tuple[int, int]:
     row = reconcile(raw, scope).first()
     return int(row["raw_rows"]), int(row["kept_rows"])
 
 
-def _clean_and_write(
-    spark: SparkSession, raw: DataFrame, scope, silver: str, replace: str, written_rows
-) -> tuple[int, int]:
-    """Clean ``raw`` into Silver in one pass over the input and return (raw rows, kept rows).
+def _clean(raw: DataFrame, scope) -> tuple[int, Staged]:
+    """Clean ``raw`` into staged Silver rows in one pass over the input; the raw rows and what was kept.
 
-    The rows are counted while they are written, with ``observe``. Observed metrics come from
-    accumulators, which can count a stage twice if it is re-run after a lost executor, so the
-    kept count is checked against the rows actually written (a Parquet footer count); only if
-    the two disagree is the input counted again in a separate exact pass.
+    Raw rows are counted with ``observe`` on the way. Observed counts come from accumulators, which can
+    count a stage twice if it runs again after a lost executor; then the kept count differs from the
+    staged rows and the input is counted again.
     """
     observation = Observation("load")
     observed = raw.observe(
@@ -76,29 +81,25 @@ def _clean_and_write(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(keep_row(scope)).alias("kept_rows"),
     )
-    write_silver(to_silver(observed, scope), silver, replace=replace)
+    staged = stage_silver(to_silver(observed, scope))
     metrics = observation.get
-    written = written_rows()
-    if metrics.get("kept_rows") == written:
-        return int(metrics["raw_rows"]), written
-    return _counts(raw, scope)
+    if metrics.get("kept_rows") == staged.total:
+        return int(metrics["raw_rows"]), staged
+    return _counts(raw, scope)[0], staged
 
 
 def load_history(spark: SparkSession, source: str, silver: str, years: YearRange = YearRange()) -> LoadReport:
     """Clean every delivery file under ``source`` and rebuild Silver from the rows dated in ``years``.
 
-    Silver is replaced whole: months not in this load disappear. A short-circuiting check that
-    at least one row survives cleaning runs first, so a load that keeps nothing fails before
-    Spark's overwrite touches Silver; the write itself is the only full pass over the input.
+    Silver is replaced whole: months not in this load disappear. The kept rows are staged first, so a
+    load that fails on its input or keeps nothing leaves Silver as it was.
     """
-    raw = read_bronze(spark, source)
     with packed_small_files(spark):
-        if to_silver(raw, years).isEmpty():
-            raise NoRowsKept(f"no row of {source} passed cleaning for {years.first}..{years.last}; Silver left as it was")
-        raw_rows, kept_rows = _clean_and_write(
-            spark, raw, years, silver, "table", lambda: read_silver(spark, silver).count()
-        )
-    return LoadReport("loaded", raw_rows, kept_rows)
+        raw_rows, staged = _clean(read_bronze(spark, source), years)
+    if not staged.rows:
+        raise NoRowsKept(f"no row of {source} passed cleaning for {years.first}..{years.last}; Silver left as it was")
+    publish_silver(spark, staged, silver, "table")
+    return LoadReport("loaded", raw_rows, staged.total)
 
 
 def refresh_gold(spark: SparkSession, silver: str, gold_root: str) -> DataFrame:
@@ -147,12 +148,11 @@ def load_month(spark: SparkSession, landing: str, silver: str, period: Period) -
     if raw is None:
         return LoadReport("empty", period=period)
     with packed_small_files(spark):
-        if to_silver(raw, period).isEmpty():
-            return LoadReport("empty", raw.count(), 0, period)
-        raw_rows, kept_rows = _clean_and_write(
-            spark, raw, period, silver, "partitions", lambda: read_period(spark, silver, period).count()
-        )
-    return LoadReport("loaded", raw_rows, kept_rows, period)
+        raw_rows, staged = _clean(raw, period)
+    if not staged.rows:
+        return LoadReport("empty", raw_rows, 0, period)
+    publish_silver(spark, staged, silver, "partitions")
+    return LoadReport("loaded", raw_rows, staged.total, period)
 
 
 def correct_month(spark: SparkSession, landing: str, silver: str, period: Period) -> LoadReport:
@@ -164,12 +164,11 @@ def correct_month(spark: SparkSession, landing: str, silver: str, period: Period
     if raw is None:
         raise NoRowsKept(f"no delivery folder for {period}; Silver left as it was")
     with packed_small_files(spark):
-        if to_silver(raw, period).isEmpty():
-            raise NoRowsKept(f"the delivery for {period} keeps no row; Silver left as it was")
-        raw_rows, kept_rows = _clean_and_write(
-            spark, raw, period, silver, "partitions", lambda: read_period(spark, silver, period).count()
-        )
-    return LoadReport("loaded", raw_rows, kept_rows, period)
+        raw_rows, staged = _clean(raw, period)
+    if not staged.rows:
+        raise NoRowsKept(f"the delivery for {period} keeps no row; Silver left as it was")
+    publish_silver(spark, staged, silver, "partitions")
+    return LoadReport("loaded", raw_rows, staged.total, period)
 
 
 def quarantine_rejected(spark: SparkSession, source: str, quarantine: str, scope=YearRange()) -> None:
@@ -205,38 +204,49 @@ def held_months(spark: SparkSession, silver: str, periods: list[Period]) -> set[
     """
     if not periods:
         return set()
-    return {
+    rows = {
         (r["year"], r["month"])
         for r in read_silver(spark, silver).select("year", "month").where(in_months(periods)).distinct().collect()
     }
+    return rows - unfinished_months(spark, silver)
+
+
+def clean_folders(spark: SparkSession, landing: str, periods: list[Period]) -> tuple[dict[tuple[int, int], int], Staged]:
+    """Clean several months' landing folders in one pass; raw rows by month and the staged rows.
+
+    Each row must be dated inside the month of its own folder. The raw rows of each folder are counted
+    on the way, with one observed count a month; see ``_clean`` for the check.
+    """
+    raw = with_folder_month(read_bronze(spark, [f"{landing.rstrip('/')}/{p.folder}" for p in periods]), pattern=MONTH_FOLDER)
+    folder = F.col("folder_year") * 100 + F.col("folder_month")
+    scope, observation = FolderMonth(), Observation("folders")
+    counts = [F.count_if(folder == p.year * 100 + p.month).alias(str(p)) for p in periods]
+    with packed_small_files(spark):
+        staged = stage_silver(to_silver(raw.observe(observation, F.count_if(keep_row(scope)).alias("kept"), *counts), scope))
+        found = observation.get
+        if found.get("kept") != staged.total:
+            found = raw.agg(*counts).first().asDict()
+    return {(p.year, p.month): int(found[str(p)]) for p in periods}, staged
 
 
 def catch_up_months(spark: SparkSession, landing: str, silver: str) -> DataFrame:
     """Load every delivered month that Silver does not yet hold, in one job.
 
-    All missing months' folders are read in one scan; each row must be dated inside the month
-    of its own folder. The months are written together with a dynamic partition overwrite, so
-    months already loaded are never touched. Returns the kept rows per added month.
+    All missing months' folders are read once; each row must be dated inside the month of its own
+    folder. The months are written together with a dynamic partition overwrite, so months already
+    loaded are never touched. Returns the raw and kept rows per delivered month that was missing.
     """
     delivered = landing_months(spark, landing)
     held = held_months(spark, silver, delivered)
     missing = [p for p in delivered if (p.year, p.month) not in held]
-    schema = "year int, month int, raw_rows bigint, kept_rows bigint"
-    if not missing:
-        return spark.createDataFrame([], schema)
-    paths = [f"{landing.rstrip('/')}/{p.folder}" for p in missing]
-    raw = with_folder_month(read_bronze(spark, paths))
-    scope = FolderMonth()
-    with packed_small_files(spark):
-        counts = (
-            raw.groupBy(F.col("folder_year").alias("year"), F.col("folder_month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keep_row(scope)).alias("kept_rows"))
-            .orderBy("year", "month")
-            .collect()
-        )
-        if any(r["kept_rows"] for r in counts):
-            write_silver(to_silver(raw, scope), silver, replace="partitions")
-    return spark.createDataFrame(counts, schema)
+    raw_rows, kept = {}, {}
+    if missing:
+        raw_rows, staged = clean_folders(spark, landing, missing)
+        kept = staged.rows
+        if kept:
+            publish_silver(spark, staged, silver, "partitions")
+    rows = [(y, m, n, kept.get((y, m), 0)) for (y, m), n in raw_rows.items() if n]
+    return spark.createDataFrame(rows, "year int, month int, raw_rows bigint, kept_rows bigint")
 
 
 def silver_files(spark: SparkSession, silver: str) -> DataFrame:
@@ -246,7 +256,7 @@ def silver_files(spark: SparkSession, silver: str) -> DataFrame:
     ``content`` column is never selected, reads none of their bytes. Hidden files and folders
     (names starting with ``_`` or ``.``) are left out, as every Silver reader leaves them out.
     """
-    if not path_exists(spark, silver):
+    if not any(name.startswith("year=") for name in names_in(spark, silver)):
         return spark.createDataFrame([], "year int, month int, path string, bytes bigint")
     return (
         spark.read.format("binaryFile")
@@ -280,7 +290,7 @@ def compact_silver(spark: SparkSession, silver: str, small_file_bytes: int = SMA
     Candidates come from a file listing, not from reading data. Their rows are read with a
     predicate on the partition columns, so Spark reads only those months, and written back with
     a dynamic partition overwrite: rows are unchanged, months not compacted are
-    untouched, and the rebalanced write packs each month into few large files. Returns, per
+    untouched, and each month gets as many files as its size asks for. Returns, per
     compacted month, the files before and after and the rows it holds.
     """
     candidates = (

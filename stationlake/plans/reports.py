@@ -76,8 +76,9 @@ def drop_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected raw rows, written as a quarantine table partitioned by reason and read back."""
     path = f"{scratch_folder(spark, 'quarantine')}/rejected_rows"
-    write_quarantine(clean.rejected_rows(_bronze(spark, tables), HISTORY_YEARS), path)
-    return read_quarantine(spark, path)
+    rejected = clean.rejected_rows(_bronze(spark, tables), HISTORY_YEARS)
+    write_quarantine(rejected, path)
+    return read_quarantine(spark, path, rejected.schema)
 
 
 def layer_row_counts(spark: SparkSession, tables: str) -> DataFrame:

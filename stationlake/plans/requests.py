@@ -9,12 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.rules import FolderMonth, keep_row
-from stationlake.model import Lake, Period
-from stationlake.operators.clean import to_silver
-from stationlake.plans.jobs import gold_row_counts, held_months, refresh_gold
-from stationlake.sources.bronze import packed_small_files, path_exists, read_bronze, with_folder_month
-from stationlake.sources.silver import read_silver, write_silver
+from stationlake.model import SILVER_SCHEMA, Lake, Period
+from stationlake.plans.jobs import clean_folders, held_months, refresh_gold
+from stationlake.sources.silver import in_months, write_silver
+from stationlake.sources.storage import path_exists
 
 MODES = ("append", "correct")
 
@@ -35,7 +33,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("payload", r"^\s+|\s+$", "")
     v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<") & text.endswith("}"), F.lit(False))
+    # The parser stops after the first value; text after it breaks at least one of these two.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = alone[0].isNotNull() & alone[1].isNotNull() & F.try_variant_get(alone[0], "$[1]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<") & single, F.lit(False))
     year = _json_integer(v, "$.year")
     month = _json_integer(v, "$.month")
     mode_value = F.try_variant_get(v, "$.mode", "variant")
@@ -89,14 +90,8 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
     delivered = [p for p in wanted if path_exists(spark, f"{lake.landing.rstrip('/')}/{p.folder}")]
     counts: dict[tuple[int, int], tuple[int, int]] = {}
     if delivered:
-        raw = with_folder_month(read_bronze(spark, [f"{lake.landing.rstrip('/')}/{p.folder}" for p in delivered]))
-        with packed_small_files(spark):
-            for r in (
-                raw.groupBy("folder_year", "folder_month")
-                .agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keep_row(FolderMonth())).alias("kept_rows"))
-                .collect()
-            ):
-                counts[(r["folder_year"], r["folder_month"])] = (int(r["raw_rows"]), int(r["kept_rows"]))
+        raw_rows, staged = clean_folders(spark, lake.landing, delivered)
+        counts = {month: (n, staged.rows.get(month, 0)) for month, n in raw_rows.items()}
 
     held = held_months(spark, lake.silver, wanted)
     modes = {(r["y"], r["m"], r["mode"]) for r in valid.select(F.col("target_year").alias("y"), F.col("target_month").alias("m"), "mode").distinct().collect()}
@@ -106,9 +101,8 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
         if counts.get((y, m), (0, 0))[1] > 0 and ((y, m, "correct") in modes or ((y, m, "append") in modes and (y, m) not in held))
     )
     if rewrite:
-        rows = with_folder_month(read_bronze(spark, [f"{lake.landing.rstrip('/')}/{Period(y, m).folder}" for y, m in rewrite]))
-        with packed_small_files(spark):
-            write_silver(to_silver(rows, FolderMonth()), lake.silver, replace="partitions")
+        rows = spark.read.schema(SILVER_SCHEMA).parquet(staged.path)
+        write_silver(rows.where(in_months(rewrite)), lake.silver, replace="partitions")
     refresh_gold(spark, lake.silver, lake.gold)
 
     facts = spark.createDataFrame(
@@ -146,9 +140,3 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
         )
     )
 
-
-def replay_summary(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows in Silver and in each Gold table after a replay."""
-    silver_rows = read_silver(spark, lake.silver).count()
-    gold = gold_row_counts(spark, lake.gold)
-    return spark.createDataFrame([("silver", silver_rows)], "table_name string, row_count bigint").unionByName(gold)

@@ -8,12 +8,13 @@ extra fields are ignored and an unreadable value becomes null. History file name
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import parse_int
 from stationlake.model import BRONZE_SCHEMA, RAW_FIELDS, Period
 from stationlake.session import session_settings
+from stationlake.sources.storage import path_exists
 
 # Reader options: RFC 4180 quoting (a doubled quote inside quotes is a quote), no header,
 # no inference, and never abort on a bad line.
@@ -39,13 +40,18 @@ def packed_small_files(spark: SparkSession):
     return session_settings(spark, **{"spark.sql.files.openCostInBytes": SMALL_FILE_OPEN_COST})
 
 
+def file_path() -> Column:
+    """The path of a row's file as it is written on disk; Spark reports it with URL escapes."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Read every delivery file under ``path`` as text fields, plus the file each line came from."""
     return (
         spark.read.schema(BRONZE_SCHEMA)
         .options(**CSV_OPTIONS)
         .csv(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), *RAW_FIELDS)
+        .select(file_path().alias("file_path"), *RAW_FIELDS)
     )
 
 
@@ -56,30 +62,32 @@ def scan_deliveries(spark: SparkSession, path: str, relative_to: str | None = No
     file's name reads the same wherever the lake is mounted.
     """
     raw = read_bronze(spark, path)
-    file_path = F.col("file_path")
+    path_col = F.col("file_path")
     if relative_to is not None:
         # The scan reports qualified URIs; cut everything up to the root's own path.
         root = _path_part(spark, relative_to).rstrip("/") + "/"
-        at = F.instr(file_path, root)
-        file_path = F.when(at > 0, F.expr(f"substr(file_path, instr(file_path, '{root}') + {len(root)})")).otherwise(
-            file_path
-        )
+        at = F.instr(path_col, root)
+        path_col = F.when(at > 0, F.substr(path_col, at + len(root))).otherwise(path_col)
     return raw.select(
-        file_path.alias("file_path"),
+        path_col.alias("file_path"),
         *[parse_int("value").alias("value") if name == "value" else F.col(name) for name in RAW_FIELDS],
     )
 
 
-# A landing file key: landing/YYYY/MM/<file>
+# A landing file key: landing/YYYY/MM/<file>; and the same for a landing folder of any name.
 LANDING_FOLDER = r"(^|/)landing/([0-9]{4})/([0-9]{2})/[^/]+$"
+MONTH_FOLDER = r"(^|/)([0-9]{4})/([0-9]{2})/[^/]+$"
+
 
+def with_folder_month(raw: DataFrame, path_col: str = "file_path", pattern: str = LANDING_FOLDER) -> DataFrame:
+    """Add the year and month of each row's landing folder as integers; null outside such a folder.
 
-def with_folder_month(raw: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """Add the year and month of each row's landing folder, ``landing/YYYY/MM/``, as integers."""
+    Rows read from a landing folder itself pass ``MONTH_FOLDER``, so that its name does not matter.
+    """
     return raw.withColumns(
         {
-            "folder_year": F.regexp_extract(path_col, LANDING_FOLDER, 2).try_cast("int"),
-            "folder_month": F.regexp_extract(path_col, LANDING_FOLDER, 3).try_cast("int"),
+            "folder_year": F.regexp_extract(path_col, pattern, 2).try_cast("int"),
+            "folder_month": F.regexp_extract(path_col, pattern, 3).try_cast("int"),
         }
     )
 
@@ -100,10 +108,3 @@ def _path_part(spark: SparkSession, path: str) -> str:
     """The path component of a location, without scheme or authority."""
     return str(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath())
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop filesystem the session can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))

@@ -4,72 +4,157 @@ Silver lives at ``<silver>/year=Y/month=M/`` (month not zero-padded). A historic
 replaces the whole table; a monthly load or correction replaces only the partitions it writes,
 using Spark's dynamic partition overwrite, so every other month stays as it was. Gold tables are
 small and always rewritten whole.
+
+A write first stages its rows outside Silver and counts them; only then does it touch the months. While
+a month is being written, a mark beside Silver says so. A write that stops leaves the mark, and a marked
+month does not count as loaded, whatever rows it shows.
 """
 
 from __future__ import annotations
 
+import math
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from stationlake.model import BRONZE_SCHEMA, GOLD_SCHEMAS, PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, Period
+from stationlake.session import scratch_folder
+from stationlake.sources.storage import file_system, names_in, path_exists, total_bytes
+
 
-from stationlake.model import GOLD_SCHEMAS, PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, Period
-from stationlake.session import session_settings
-from stationlake.sources.bronze import path_exists
+class ShortWrite(RuntimeError):
+    """Raised when Silver does not hold the rows that were staged for it."""
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Read Silver with its fixed schema; ``year`` and ``month`` come from the directory names.
 
-    Files and folders whose names start with ``_`` or ``.`` are ignored. A missing or empty
-    Silver gives zero rows with the Silver schema rather than an error.
+    Files and folders whose names start with ``_`` or ``.``, and empty files, are ignored. A missing or
+    empty Silver gives zero rows with the Silver schema. A damaged file is an error: skipping it would
+    lose its rows for good at the next rewrite.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], SILVER_SCHEMA)
-    return spark.read.schema(SILVER_SCHEMA).option("ignoreCorruptFiles", "true").parquet(path).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+
+
+#: Silver files are at most about this large; a month below it is one file.
+FILE_BYTES = 120 * 1024 * 1024
+
 
+@dataclass(frozen=True)
+class Staged:
+    """Cleaned rows on their way into Silver: where they are and how many each month has."""
 
-# Shuffle bytes per Silver write task. Rows travel through the shuffle in Spark's binary row
-# format, which Snappy Parquet with dictionary encoding stores about two to three times smaller,
-# so this aims at Parquet files of roughly 100 MB.
-SILVER_WRITE_PARTITION_BYTES = 256 * 1024 * 1024
-_ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    path: str
+    rows: dict[tuple[int, int], int]
 
+    @property
+    def total(self) -> int:
+        return sum(self.rows.values())
 
-def write_silver(
-    df: DataFrame,
-    path: str,
-    replace: Literal["table", "partitions"],
-    partition_bytes: int = SILVER_WRITE_PARTITION_BYTES,
-) -> None:
-    """Write Silver rows partitioned by year and month, Snappy-compressed.
 
-    ``replace="table"`` rebuilds the whole table: every month not in ``df`` is removed, so an
-    empty ``df`` empties Silver (the loading jobs check for kept rows before calling this).
-    ``replace="partitions"`` replaces only the months present in ``df`` and leaves the rest; an
-    empty ``df`` changes nothing.
+def stage_silver(df: DataFrame) -> Staged:
+    """Write Silver rows to a scratch table and count them by month. Silver is not touched."""
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession, "silver")
+    df.select(*SILVER_COLUMNS).write.parquet(path)
+    return Staged(path, _rows_by_month(spark.read.schema(SILVER_SCHEMA).parquet(path)))
 
-    Rows are rebalanced on the partition keys before the write: adaptive execution merges small
-    months into shared tasks and splits a month larger than ``partition_bytes`` of shuffle data
-    into several, so each month lands in few large files and a hot month never funnels through
-    a single writer.
+
+def _rows_by_month(rows: DataFrame) -> dict[tuple[int, int], int]:
+    return {(r["year"], r["month"]): r["count"] for r in rows.groupBy("year", "month").count().collect()}
+
+
+def publish_silver(spark: SparkSession, staged: Staged, path: str, replace: Literal["table", "partitions"], file_bytes: int = FILE_BYTES) -> None:
+    """Move staged rows into Silver, partitioned by year and month, and check that all arrived.
+
+    ``replace="table"`` removes every month that is not staged; ``replace="partitions"`` leaves those as
+    they are. Each month gets as many files as its share of the staged bytes asks for, and all rows of a
+    file meet in one task, so a month below ``file_bytes`` is one file and a large month never has one writer.
     """
-    mode = "static" if replace == "table" else "dynamic"
-    with session_settings(df.sparkSession, **{_ADVISORY: str(partition_bytes)}):
+    rows = spark.read.schema(SILVER_SCHEMA).parquet(staged.path)
+    row_bytes = total_bytes(spark, staged.path) / max(staged.total, 1)
+    tasks, n_tasks = _write_tasks({month: n * row_bytes for month, n in staged.rows.items()}, file_bytes)
+    task = F.lit(0)
+    if tasks:
+        key = F.col("year") * 100 + F.col("month")
+        first, parts = (F.create_map(*(F.lit(x) for (y, m), own in tasks.items() for x in (y * 100 + m, own[i])))[key] for i in (0, 1))
+        task = (first + F.pmod(F.xxhash64("station_id", "obs_date", "element", "value"), parts)).cast("int")
+    with marked(spark, path, staged.rows):
         (
-            df.select(*SILVER_COLUMNS)
-            .hint("rebalance", *PARTITION_COLUMNS)
+            rows.repartitionById(n_tasks, task)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", mode)
+            .option("partitionOverwriteMode", "static" if replace == "table" else "dynamic")
             .option("compression", "snappy")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(path)
         )
+        held = _rows_by_month(read_silver(spark, path).where(in_months(staged.rows)))
+        if held != staged.rows:
+            raise ShortWrite(f"Silver holds {sum(held.values())} of {staged.total} staged rows; they are kept in {staged.path}")
+    fs, folder = file_system(spark, staged.path)
+    fs.delete(folder, True)
+
+
+def _write_tasks(sizes: dict[tuple[int, int], float], file_bytes: int) -> tuple[dict[tuple[int, int], tuple[int, int]], int]:
+    """The first task and the number of tasks that write each month, and how many tasks there are.
+
+    A month above ``file_bytes`` gets a task for each of its files; smaller ones share tasks of that size.
+    """
+    tasks, n_tasks, free = {}, 0, 0.0
+    for month, size in sorted(sizes.items()):
+        if size > file_bytes:
+            n = math.ceil(size / file_bytes)
+            tasks[month] = (n_tasks, n)
+            n_tasks, free = n_tasks + n, 0.0
+            continue
+        if size > free:
+            n_tasks, free = n_tasks + 1, float(file_bytes)
+        tasks[month] = (n_tasks - 1, 1)
+        free -= size
+    return tasks, max(n_tasks, 1)
+
+
+def write_silver(df: DataFrame, path: str, replace: Literal["table", "partitions"], file_bytes: int = FILE_BYTES) -> dict[tuple[int, int], int]:
+    """Stage and publish Silver rows; the rows written by month. Without rows, only a table is replaced."""
+    staged = stage_silver(df)
+    if staged.rows or replace == "table":
+        publish_silver(df.sparkSession, staged, path, replace, file_bytes)
+    return staged.rows
+
+
+def _marks(path: str) -> str:
+    return f"{path.rstrip('/')}.loading"
+
+
+@contextmanager
+def marked(spark: SparkSession, path: str, months):
+    """Mark months as being written; the marks go when the block succeeds."""
+    marks = [f"{_marks(path)}/{Period(*month)}" for month in months]
+    for mark in marks:
+        fs, file = file_system(spark, mark)
+        fs.create(file, True).close()
+    yield
+    for mark in marks:
+        fs, file = file_system(spark, mark)
+        fs.delete(file, False)
+
+
+def unfinished_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
+    """Months that a write began and did not finish."""
+    return {tuple(map(int, name.split("-"))) for name in names_in(spark, _marks(path)) if name[0] not in "._"}
 
 
 def read_period(spark: SparkSession, path: str, period: Period) -> DataFrame:
-    """Only the Silver rows of one month; the partition filter prunes every other directory."""
-    return read_silver(spark, path).where((F.col("year") == period.year) & (F.col("month") == period.month))
+    """Only the Silver rows of one month; no other folder is listed or read."""
+    partition = f"{path.rstrip('/')}/{period.partition}"
+    if not path_exists(spark, partition):
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return spark.read.schema(SILVER_SCHEMA).option("basePath", path).parquet(partition).select(*SILVER_COLUMNS)
 
 
 def in_months(periods) -> "F.Column":
@@ -83,13 +168,8 @@ def in_months(periods) -> "F.Column":
 
 
 def has_period(spark: SparkSession, path: str, period: Period) -> bool:
-    """Whether Silver holds at least one readable row of the month.
-
-    Only that month's directory is listed and read. Markers, checksums, failed-write leftovers
-    and empty files do not count, so debris never hides a missing month.
-    """
-    partition = f"{path.rstrip('/')}/{period.partition}"
-    if not path_exists(spark, partition):
+    """Whether Silver holds the month: some row is readable and no write of the month was cut short."""
+    if (period.year, period.month) in unfinished_months(spark, path):
         return False
     return not read_period(spark, path, period).select(*PARTITION_COLUMNS).isEmpty()
 
@@ -113,11 +193,16 @@ def read_gold(spark: SparkSession, path: str, name: str) -> DataFrame:
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Replace the quarantine table of rejected raw rows, partitioned by the reason they failed.
 
-    Partitioning by reason lets an inspection of one rule read only that rule's rows.
+    Partitioning by reason lets an inspection of one rule read only that rule's rows. Rows of a reason
+    are gathered into few files first, split where a reason has many.
     """
-    rejected.write.mode("overwrite").option("compression", "snappy").partitionBy("reason").parquet(path)
+    rows = rejected.hint("rebalance", "reason")
+    rows.write.mode("overwrite").option("compression", "snappy").partitionBy("reason").parquet(path)
+
+
+QUARANTINE_SCHEMA = StructType([StructField("file_path", StringType()), *BRONZE_SCHEMA.fields, StructField("reason", StringType())])
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined rows with their reason, which the partition layout puts last."""
-    return spark.read.parquet(path)
+def read_quarantine(spark: SparkSession, path: str, schema: StructType = QUARANTINE_SCHEMA) -> DataFrame:
+    """The quarantined rows with their reason, which the partition layout puts last; none when nothing was rejected."""
+    return spark.read.schema(schema).parquet(path)

@@ -58,7 +58,7 @@ def current_monthly_precipitation(spark: SparkSession, state: str) -> DataFrame:
     latest = log.groupBy(*STATION_MONTH_KEYS).agg(
         F.max_by("n", "batch_id").alias("n"), F.max_by("total", "batch_id").alias("total")
     )
-    return monthly_precipitation(latest)
+    return monthly_precipitation(latest).orderBy("year", "month", "element")
 
 
 def start_drop_reason_counts(source: DataFrame, scope: Scope, state: str, available_now: bool = True) -> StreamingQuery:

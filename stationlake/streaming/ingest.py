@@ -4,71 +4,50 @@ New CSV files under ``<lake>/landing/YYYY/MM/`` are picked up as they land, read
 positional schema, cleaned with the same rules as the batch loads (each row must be dated in
 its folder's month) and made visible in Silver's year and month partitions.
 
-Exactly once across restarts: the stream's checkpoint records which files each micro-batch
-read. Each batch's kept rows are first written to ``<state>/batches/batch_id=N`` (rewritten
-whole if the batch is replayed), and every month the batch touches is then rebuilt from the
-month's rows as Silver held them before the stream first touched it plus all batch outputs for
-that month. A replayed batch therefore rebuilds the same months to the same content, and a file
-is never counted twice. Rebuilding rewrites a touched month per micro-batch; a table format
-with transactional appends would avoid that rewrite.
+Exactly once across restarts: the stream's checkpoint records which files each micro-batch read. A
+batch's kept rows are first written to ``<state>/batches/batch_id=N``, and its finished files are then
+moved one by one into the month folders, under names that carry the batch. A batch that stopped while
+moving goes on with the files that are left, so nothing is added twice, also when the month was compacted
+or corrected in between. The work depends on the batch alone: rows that a month held before are not read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.rules import FolderMonth
-from stationlake.model import BRONZE_SCHEMA, PARTITION_COLUMNS, RAW_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA, Lake
+from stationlake.model import BRONZE_SCHEMA, PARTITION_COLUMNS, RAW_FIELDS, Lake
 from stationlake.operators.clean import to_silver
-from stationlake.sources.bronze import CSV_OPTIONS, path_exists, with_folder_month
-from stationlake.sources.silver import in_months, read_silver, write_silver
-
-
-BATCH_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
+from stationlake.sources.bronze import CSV_OPTIONS, MONTH_FOLDER, file_path, with_folder_month
+from stationlake.sources.storage import file_system, names_in, path_exists
 
 
 class _IngestBatch:
     """The per-micro-batch writer; holds only paths, so it pickles cheaply."""
 
     def __init__(self, lake: Lake, state: str):
-        self.lake = lake
+        self.silver = lake.silver
         self.batches = f"{state}/batches"
-        self.base = f"{state}/base"
-        self.base_months = f"{state}/base_months"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = with_folder_month(batch)
-        kept = to_silver(rows, FolderMonth())
-        kept.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{self.batches}/batch_id={batch_id}")
-        written = spark.read.schema(SILVER_SCHEMA).parquet(f"{self.batches}/batch_id={batch_id}")
-        months = [(r["year"], r["month"]) for r in written.select(*PARTITION_COLUMNS).distinct().collect()]
-        if not months:
-            return
-        self._snapshot_base(spark, months)
-        touched = in_months(months)
-        # Batch outputs are partitioned by batch, year and month, so this reads only the touched months.
-        all_batches = (
-            spark.read.schema(BATCH_SCHEMA).parquet(self.batches)
-            .where((F.col("batch_id") <= batch_id) & touched)
-            .select(*SILVER_COLUMNS)
-        )
-        base = read_silver(spark, self.base).where(touched)
-        write_silver(base.unionByName(all_batches), self.lake.silver, replace="partitions")
+        spark, staged = batch.sparkSession, f"{self.batches}/batch_id={batch_id}"
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            kept = to_silver(with_folder_month(batch, pattern=MONTH_FOLDER), FolderMonth())
+            kept.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staged)
+        for year in (name for name in names_in(spark, staged) if name.startswith("year=")):
+            for month in names_in(spark, f"{staged}/{year}"):
+                self._move(spark, f"{staged}/{year}/{month}", f"{self.silver}/{year}/{month}", batch_id)
 
-    def _snapshot_base(self, spark: SparkSession, months: list[tuple[int, int]]) -> None:
-        """Keep each month's pre-stream Silver rows, once, before the stream first rewrites that month."""
-        known = set()
-        if path_exists(spark, self.base_months):
-            known = {(r["year"], r["month"]) for r in spark.read.parquet(self.base_months).collect()}
-        new = [m for m in months if m not in known]
-        if not new:
-            return
-        write_silver(read_silver(spark, self.lake.silver).where(in_months(new)), self.base, replace="partitions")
-        spark.createDataFrame(new, "year int, month int").write.mode("append").parquet(self.base_months)
+    def _move(self, spark: SparkSession, source: str, target: str, batch_id: int) -> None:
+        fs, folder = file_system(spark, target)
+        fs.mkdirs(folder)
+        for name in names_in(spark, source):
+            if name.endswith(".parquet"):
+                moved = fs.rename(file_system(spark, f"{source}/{name}")[1], file_system(spark, f"{target}/batch-{batch_id}-{name}")[1])
+                if not moved:
+                    raise OSError(f"could not move {source}/{name} to {target}")
 
 
 def start_landing_ingest(
@@ -84,10 +63,12 @@ def start_landing_ingest(
     watching the landing folders. Restarting with the same checkpoint resumes where it stopped.
     """
     reader = spark.readStream.schema(BRONZE_SCHEMA).options(**CSV_OPTIONS).option("recursiveFileLookup", "false")
+    # Copies can keep old timestamps; by default files a week older than the newest are passed over.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     source = reader.csv(f"{lake.landing.rstrip('/')}/*/*/").select(
-        F.col("_metadata.file_path").alias("file_path"), *RAW_FIELDS
+        file_path().alias("file_path"), *RAW_FIELDS
     )
     writer = source.writeStream.foreachBatch(_IngestBatch(lake, f"{checkpoint}/ingest")).option(
         "checkpointLocation", f"{checkpoint}/stream"

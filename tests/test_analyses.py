@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from stationlake.model import SILVER_SCHEMA
-from stationlake.operators import approx, models
+from stationlake.operators import approx, models, quality
 from stationlake.plans import reports
 from stationlake.sources.tables import read_table
 
@@ -117,9 +117,26 @@ def test_clusters_separate_distinct_climates(spark):
     assert len(hot) == 1 and len(cold) == 1 and hot != cold
 
 
-def test_cluster_report_covers_every_complete_station(spark):
+def test_cluster_report_covers_every_station(spark):
     folder = tables("sf0.01")
     out = reports.station_climate_clusters(spark, folder)
     profiles = models.climate_profiles(read_table(spark, folder, "obs_silver"))
     assert out.count() == profiles.count() > 0
-    assert out.where("cluster IS NULL OR distance < 0").count() == 0
+    assert out.where("distance < 0 OR (cluster IS NULL) <> (reason IS NOT NULL) OR NOT settled").count() == 0
+    assert out.where("cluster IS NOT NULL").count() > 0
+    assert out.where("mean_tmax_c < -90 OR mean_tmin_c < -90 OR mean_prcp_mm < 0").count() == 0  # no sentinel in a profile
+
+
+def test_forecast_with_a_year_held_in_part(spark):
+    # Made-up readings: the same warm and cold months every year; the last year holds only the cold ones.
+    rows = [("AAX00000001", dt.date(y, m, 1), e, 200 if 4 < m < 11 else 0) for y in range(2010, 2021) for m in range(1, 13) for e in ("TMAX",) if y < 2020 or m < 4]
+    rows.append(("AAX00000001", dt.date(2020, 1, 2), "TMAX", -9999))
+    out = models.annual_temperature_forecast(silver_rows(spark, rows)).first()
+    assert abs(out["forecast_mean_c"] - 10.0) < 1e-9 and out["forecast_year"] == 2021
+
+
+def test_anomaly_join_has_one_row_per_day_and_reading(spark):
+    # One made-up station delivers the same readings thousands of times.
+    rows = [("AAX00000001", dt.date(2019, 1, d), "TMAX", 500 if d == 31 else d % 3) for d in range(1, 32)] * 100
+    out = quality.temperature_anomalies(silver_rows(spark, rows))
+    assert out.count() == 100 and out.distinct().count() == 1

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
-from stationlake.model import SILVER_COLUMNS, Lake, YearRange
+from stationlake.model import RAW_FIELDS, SILVER_COLUMNS, Lake, YearRange
 from stationlake.operators import clean, gold
 from stationlake.sources.silver import read_silver, write_silver
 from stationlake.sources.tables import read_table
@@ -17,7 +18,7 @@ from stationlake.streaming.aggregates import (
     start_drop_reason_counts,
     start_monthly_precipitation,
 )
-from stationlake.streaming.ingest import start_landing_ingest
+from stationlake.streaming.ingest import _IngestBatch, start_landing_ingest
 
 
 def rows_of(df):
@@ -77,3 +78,41 @@ def test_landing_ingest_adds_each_file_once_across_restarts(spark, workdir):
         [("2022-01-05", "TMAX", 10), ("2022-01-06", "TMAX", 11), ("2022-02-01", "PRCP", 3), ("2022-02-01", "PRCP", 3),
          ("2022-02-02", "SNOW", 7)]
     )
+
+
+def _silver_values(spark, lake):
+    return sorted(r["value"] for r in read_silver(spark, lake.silver).collect())
+
+
+def test_ingest_keeps_corrections_and_takes_old_files(spark, workdir):
+    lake, checkpoint = Lake(workdir), f"{workdir}/_state/ingest"
+    _write(workdir, "landing/2022/01/2022.csv000", [f"USW00000001,20220106,TMAX,{v},,,W," for v in (1, 2, 3)])
+    start_landing_ingest(spark, lake, checkpoint).awaitTermination()
+    write_silver(read_silver(spark, lake.silver).where("value = 1"), lake.silver, replace="partitions")  # a correction
+    _write(workdir, "landing/2022/01/2022.csv001", ["USW00000001,20220107,TMAX,9,,,W,"])
+    os.utime(f"{workdir}/landing/2022/01/2022.csv001", (1, 1))
+    start_landing_ingest(spark, lake, checkpoint).awaitTermination()
+    assert _silver_values(spark, lake) == [1, 9]
+
+
+def test_replayed_batch_adds_only_what_is_left(spark, workdir, monkeypatch):
+    """A batch stops after moving one of its two months; that month is compacted before the replay."""
+    lake = Lake(workdir)
+    rows = [(f"file:{workdir}/landing/2022/{m:02}/a.csv", "USW00000001", f"2022{m:02}05", "TMAX", str(m), None, None, "W", None) for m in (1, 2)]
+    batch = spark.createDataFrame(rows, "file_path string, " + ", ".join(f"{c} string" for c in RAW_FIELDS))
+    ingest, move, moved = _IngestBatch(lake, f"{workdir}/_state"), _IngestBatch._move, []
+
+    def stopping(self, *args):
+        if moved:
+            raise InterruptedError
+        moved.append(move(self, *args))
+
+    monkeypatch.setattr(_IngestBatch, "_move", stopping)
+    with pytest.raises(InterruptedError):
+        ingest(batch, 0)
+    monkeypatch.undo()
+    assert len(_silver_values(spark, lake)) == 1
+    write_silver(read_silver(spark, lake.silver), lake.silver, replace="partitions")
+    for _ in range(2):
+        ingest(batch, 0)
+        assert _silver_values(spark, lake) == [1, 2]
