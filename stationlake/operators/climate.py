@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.units import metric_unit, metric_value
+from stationlake.operators.quality import is_plausible
 
 
 # Larger than any day number's distance from 1970-01-01 (years 1 to 9999 lie within 3,000,000
@@ -182,3 +183,61 @@ def dry_spell_lengths(silver: DataFrame) -> DataFrame:
         F.max("length").cast("int").alias("longest_dry_days"),
         F.max_by("start", order).alias("run_start"),
     )
+
+
+def _temperature_sums(silver: DataFrame, *keys: str) -> DataFrame:
+    """Plausible TMAX and TMIN readings of named stations: ``total`` (tenths of a degree) and ``n`` per station and ``keys``.
+
+    The country is the station id's first two characters, as written.
+    """
+    rows = silver.where(F.col("element").isin("TMAX", "TMIN") & F.col("station_id").isNotNull() & is_plausible())
+    quarter = F.expr("shiftleft(1, cast((month - 1) div 3 AS int))")
+    return (
+        rows.groupBy("station_id", "element", *keys)
+        .agg(F.sum(F.col("value").cast("long")).alias("total"), F.count(F.lit(1)).alias("n"), F.bit_or(quarter).alias("quarters"))
+        .withColumn("country_code", F.substring("station_id", 1, 2))
+    )
+
+
+def station_temperature_trend(silver: DataFrame, min_years: int = 5) -> DataFrame:
+    """Each station's temperature trend next to its country's over the same years, in degrees C per decade.
+
+    Only years with readings in all four quarters count for a station, so partly reported years do not
+    bend the trend; stations with fewer than ``min_years`` of them are left out.
+    """
+    years = _temperature_sums(silver, "year")
+    country = years.groupBy("country_code", "element", "year").agg((F.sum("total") / F.sum("n") / 10.0).alias("country_c"))
+    x = F.col("year").cast("double")
+    return (
+        years.where("quarters = 15")
+        .join(country, ["country_code", "element", "year"])
+        .groupBy("station_id", "element", "country_code")
+        .agg(
+            F.count(F.lit(1)).alias("years"),
+            (10.0 * F.regr_slope(F.col("total") / F.col("n") / 10.0, x)).alias("slope_c_per_decade"),
+            (10.0 * F.regr_slope("country_c", x)).alias("country_slope_c_per_decade"),
+        )
+        .where(F.col("years") >= min_years)
+        .withColumn("departure_c_per_decade", F.round(F.col("slope_c_per_decade") - F.col("country_slope_c_per_decade"), 6))
+    )
+
+
+def country_temperature_departure(silver: DataFrame, first_year: int = 2010, last_year: int = 2019, min_years: int = 5) -> DataFrame:
+    """How far each month was from normal per country, every station measured against its own normal.
+
+    A station's normal for a calendar month is its mean over the reference years, if it has readings in at
+    least ``min_years`` of them. Each station weighs once, so a change of stations does not look like weather.
+    """
+    months = _temperature_sums(silver, "year", "month")
+    normal = (
+        months.where(F.col("year").between(first_year, last_year))
+        .groupBy("station_id", "element", "month")
+        .agg((F.sum("total") / F.sum("n") / 10.0).alias("normal_c"), F.count(F.lit(1)).alias("years"))
+        .where(F.col("years") >= min_years)
+    )
+    departure = F.col("total") / F.col("n") / 10.0 - F.col("normal_c")
+    return (
+        months.join(normal, ["station_id", "element", "month"])
+        .groupBy("country_code", "year", "month", "element")
+        .agg(F.count(F.lit(1)).alias("stations"), F.round(F.avg(departure), 6).alias("departure_c"))
+    )

@@ -328,3 +328,13 @@ def compaction_candidates(spark: SparkSession, tables: str) -> DataFrame:
 def request_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Trigger requests validated, with the month each should load."""
     return validate_requests(read_table(spark, tables, "load_requests"))
+
+
+def station_temperature_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Temperature trend at each station with enough whole years, next to its country's."""
+    return climate.station_temperature_trend(_silver(spark, tables))
+
+
+def country_temperature_departure(spark: SparkSession, tables: str) -> DataFrame:
+    """How much warmer or colder than normal each month was per country."""
+    return climate.country_temperature_departure(_silver(spark, tables))
