@@ -78,7 +78,7 @@ def publish_silver(spark: SparkSession, staged: Staged, path: str, replace: Lite
     """
     rows = spark.read.schema(SILVER_SCHEMA).parquet(staged.path)
     row_bytes = total_bytes(spark, staged.path) / max(staged.total, 1)
-    tasks, n_tasks = _write_tasks({month: n * row_bytes for month, n in staged.rows.items()}, file_bytes)
+    tasks, n_tasks = _write_tasks({month: n * row_bytes for month, n in staged.rows.items()}, file_bytes, spark.sparkContext.defaultParallelism)
     task = F.lit(0)
     if tasks:
         key = F.col("year") * 100 + F.col("month")
@@ -100,12 +100,14 @@ def publish_silver(spark: SparkSession, staged: Staged, path: str, replace: Lite
     fs.delete(folder, True)
 
 
-def _write_tasks(sizes: dict[tuple[int, int], float], file_bytes: int) -> tuple[dict[tuple[int, int], tuple[int, int]], int]:
+def _write_tasks(sizes: dict[tuple[int, int], float], file_bytes: int, cores: int) -> tuple[dict[tuple[int, int], tuple[int, int]], int]:
     """The first task and the number of tasks that write each month, and how many tasks there are.
 
-    A month above ``file_bytes`` gets a task for each of its files; smaller ones share tasks of that size.
+    A month above ``file_bytes`` gets a task for each of its files; smaller ones share tasks, of that size
+    at most and enough of them to keep all cores busy.
     """
     tasks, n_tasks, free = {}, 0, 0.0
+    shared = min(float(file_bytes), sum(sizes.values()) / cores)
     for month, size in sorted(sizes.items()):
         if size > file_bytes:
             n = math.ceil(size / file_bytes)
@@ -113,7 +115,7 @@ def _write_tasks(sizes: dict[tuple[int, int], float], file_bytes: int) -> tuple[
             n_tasks, free = n_tasks + n, 0.0
             continue
         if size > free:
-            n_tasks, free = n_tasks + 1, float(file_bytes)
+            n_tasks, free = n_tasks + 1, shared
         tasks[month] = (n_tasks - 1, 1)
         free -= size
     return tasks, max(n_tasks, 1)
