@@ -19,6 +19,7 @@ from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import GOLD_TABLES, Lake, Period, YearRange
 from stationlake.operators.clean import reconcile, rejected_rows, to_silver
 from stationlake.operators.gold import GOLD_KEYS, gold_tables, summarize
+from stationlake.sources import catalog
 from stationlake.sources.bronze import MONTH_FOLDER, packed_small_files, read_bronze, read_landing, with_folder_month
 from stationlake.sources.listing import SMALL_FILE_BYTES
 from stationlake.sources.silver import (
@@ -370,3 +371,14 @@ def run_month(spark: SparkSession, lake: Lake, period: Period, replace: bool = F
         report = load_month(spark, lake.landing, lake.silver, period)
     gold_counts = refresh_gold(spark, lake.silver, lake.gold)
     return run_summary(spark, lake, report, gold_counts)
+
+
+def publish_month(spark: SparkSession, lake: Lake, period: Period, database: str) -> LoadReport:
+    """Load one month, refresh Gold, then let readers who query by table name see both.
+
+    ``database`` must hold the lake's registered tables. Each step can be retried on its own.
+    """
+    report = load_month(spark, lake.landing, lake.silver, period)
+    refresh_gold(spark, lake.silver, lake.gold)
+    catalog.refresh_registration(spark, database)
+    return report

@@ -2,16 +2,18 @@
 
 Each function takes a session and a folder holding the lake's tables as Parquet
 (``obs_bronze``: raw delivered rows with their source file; ``obs_silver``: cleaned Silver;
-``lake_objects``: an object listing; ``load_requests``: the workflow's trigger log) and returns
+``obs_redelivered``: corrected months; ``lake_objects``: an object listing; ``load_requests``: the workflow's trigger log) and returns
 the report as a DataFrame. Gold reports also publish their table, as the refresh job does.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.model import Period, YearRange
 from stationlake.operators import approx, clean, climate, gold, models, profile, quality, stations
+from stationlake.plans.deliveries import reading_changes
 from stationlake.plans.requests import validate_requests
 from stationlake.session import checkpoint_root, scratch_folder
 from stationlake.sources import listing
@@ -338,3 +340,9 @@ def station_temperature_trend(spark: SparkSession, tables: str) -> DataFrame:
 def country_temperature_departure(spark: SparkSession, tables: str) -> DataFrame:
     """How much warmer or colder than normal each month was per country."""
     return climate.country_temperature_departure(_silver(spark, tables))
+
+
+def correction_history(spark: SparkSession, tables: str) -> DataFrame:
+    """How each reading changed from one delivery of its month to the next, and when each change arrived."""
+    landed = _bronze(spark, tables).where(F.col("source_file").startswith("landing/"))
+    return reading_changes(landed, read_table(spark, tables, "obs_redelivered"))

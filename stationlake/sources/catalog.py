@@ -72,6 +72,15 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(parts))
 
 
+def observation_counts(spark: SparkSession, database: str) -> dict[str, int]:
+    """How many observations each registered table stands for, asked through SQL: Silver's rows and the sums of Gold's counts."""
+    db = _check_name(database)
+    counted = {SILVER_TABLE: "count(*)"} | {
+        name: f"coalesce(sum({'total_records' if name == 'station_coverage' else 'record_count'}), 0)" for name in GOLD_TABLES
+    }
+    return {name: int(spark.sql(f"SELECT {count} FROM `{db}`.`{name}`").first()[0]) for name, count in counted.items()}
+
+
 def month_count(spark: SparkSession, database: str, period: Period) -> DataFrame:
     """Count one month of Silver through SQL; the filter on the partition columns prunes every other month."""
     db = _check_name(database)

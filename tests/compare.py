@@ -12,7 +12,7 @@ import duckdb
 
 from stationlake.plans.sql import reference_sql
 
-TABLES = ("obs_bronze", "obs_silver", "landing_lines", "lake_objects", "load_requests")
+TABLES = ("obs_bronze", "obs_silver", "obs_redelivered", "landing_lines", "lake_objects", "load_requests")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
