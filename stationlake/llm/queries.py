@@ -110,8 +110,7 @@ def domain_resemblance(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document resembles those labelled good, against all documents."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     good = read(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    models = domain_scores.fit_models(docs.join(good, "doc_id", "left"), F.col("good"))
-    return docs.select("doc_id", domain_scores.cross_entropy_difference("text", *models).alias("scores")).select("doc_id", "scores.*")
+    return domain_scores.cross_entropy_difference(docs.join(good, "doc_id", "left"), F.col("good"), n_bytes=domain_scores.text_bytes(docs))
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:

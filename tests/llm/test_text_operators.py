@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -279,9 +280,47 @@ def test_domain_scores_tell_target_texts_apart(spark):
     rng = random.Random(12)
     rows = [some_text(rng, 40) if i % 2 else "".join(rng.choices("qxzjk ", k=200)) for i in range(60)] + ODD_TEXTS
     docs = texts(spark, rows)
-    scores = domain_scores.cross_entropy_difference("text", *domain_scores.fit_models(docs, F.expr("doc_id < 30 and doc_id % 2 = 1")))
-    found = [r[0].difference for r in docs.orderBy("doc_id").select(scores).collect()]
-    assert max(found[31:60:2]) < min(found[30:60:2]) and found[60] == found[61] == 0
+    scores = domain_scores.cross_entropy_difference(docs, F.expr("doc_id < 30 and doc_id % 2 = 1"))
+    found = [r.difference for r in scores.orderBy("doc_id").collect()]
+    assert len(found) == len(rows) and max(found[31:60:2]) < min(found[30:60:2]) and found[60] == found[61] == 0
+
+
+def test_domain_scores_tell_words_of_any_script_apart(spark):
+    """Both subjects use the same letters, or characters that differ only in their higher bits."""
+    rng = random.Random(13)
+    for one, other in ((["1234", "5678"], ["4321", "8765"]), (["河水", "山石"], ["\u6cf3\u6c74", "\u5cf1\u77f3"])):
+        rows = [" ".join(rng.choices(other if i % 2 else one, k=30)) for i in range(40)]
+        found = domain_scores.cross_entropy_difference(texts(spark, rows), F.expr("doc_id < 20 and doc_id % 2 = 0")).orderBy("doc_id").collect()
+        assert max(r.difference for r in found[20::2]) + 0.5 < min(r.difference for r in found[21::2])
+
+
+def plain_domain_scores(rows, targets):
+    """Word-pair models from their definition, each target text scored by the others."""
+    docs = [["", *words, ""] if (words := domain_scores.WORD.findall((text or "").lower())) else [] for text in rows]
+
+    def counted(some):
+        return Counter(w for d in some for w in d[1:]), Counter(p for d in some for p in zip(d, d[1:]))
+
+    words, pairs = counted(docs)
+    for i, doc in enumerate(docs):
+        near, near_pairs = counted([d for j, d in enumerate(docs) if j in targets and j != i])
+        sums = [0.0, 0.0]
+        for a, b in zip(doc, doc[1:]):
+            plain = words[b] / words.total()
+            mixed = 0.1 * plain + 0.9 * near[b] / near.total()
+            sums[0] -= np.log((near_pairs[a, b] + 5 * mixed) / (near[a] + 5))
+            sums[1] -= np.log((pairs[a, b] + 5 * plain) / (words[a] + 5))
+        yield [s / max(len(doc) - 1, 1) for s in sums]
+
+
+def test_domain_scores_equal_their_definition_in_any_chunks(spark, monkeypatch):
+    monkeypatch.setattr(domain_scores, "CHUNK_WORDS", 50)
+    monkeypatch.setattr(domain_scores, "RANGE_BYTES", 500)
+    rng = random.Random(14)
+    rows = [some_text(rng, rng.randint(1, 40)) for _ in range(60)] + ODD_TEXTS[:6]
+    found = domain_scores.cross_entropy_difference(texts(spark, rows), F.expr("doc_id % 3 = 0")).orderBy("doc_id").collect()
+    expected = list(plain_domain_scores(rows, set(range(0, len(rows), 3))))
+    assert np.allclose([(r.target_loss, r.background_loss) for r in found], expected)
 
 
 def test_page_language_uses_markup_and_host_where_text_is_short(spark):
