@@ -2,7 +2,7 @@
 
 Replies by mail repeat what they answer behind ``>`` marks, one mark for each level. A message is taken
 apart into its own paragraphs and the quoted ones. Quoted paragraphs are matched by a hash of their
-words with the messages that wrote them first, which gives each reply the message it answers. The
+words with the latest earlier messages that wrote them, which gives each reply the message it answers. The
 result is the messages without quotes, in the order of the discussion.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.session import checkpoint_root
@@ -65,29 +65,33 @@ def reply_order(messages: DataFrame, group_col: str = "conv_id", order_col: str
 
     Quotes are matched within a group such as a mailing list; ``order_col`` numbers its messages. A
     message answers the latest earlier message quoted at its lowest level; without one it begins a
-    thread. A passage that several messages wrote belongs to the first. Messages with the same number
+    thread. A passage that several messages wrote belongs to the latest before the reply. Messages with the same number
     are all kept and share their links. Null and empty texts quote nothing.
     """
     checkpoint_root(messages.sparkSession)
     rows = messages.select(F.col(group_col).alias("conv_id"), F.col(order_col).alias("turn"), F.col(role_col).alias("role"), parsed(F.col(text_col)).alias("m"))
     rows = rows.checkpoint()
-    first = rows.select("conv_id", "turn", F.explode("m.written").alias("passage")).groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    quotes = rows.select("conv_id", "turn", F.inline("m.quoted"))
-    linked = quotes.join(first, ["conv_id", "passage"]).where("source < turn")
+    written = rows.select("conv_id", "turn", F.explode("m.written").alias("passage"), F.lit(None).cast("int").alias("level"), F.col("turn").alias("source"))
+    quotes = rows.select("conv_id", "turn", F.inline("m.quoted")).withColumn("source", F.lit(None).cast(rows.schema["turn"].dataType))
+    # Within a message, quotes come before what it wrote itself, so that it never answers itself.
+    so_far = Window.partitionBy("conv_id", "passage").orderBy("turn", F.col("level").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = written.unionByName(quotes).distinct().withColumn("source", F.last("source", ignorenulls=True).over(so_far))
+    linked = latest.where("level is not null and source is not null")
     nearest = F.max(F.struct(-F.col("level"), "source"))["source"]
     answers = linked.groupBy("conv_id", "turn").agg(nearest.alias("reply_to"))
     nodes = rows.select("conv_id", "turn").distinct().join(answers, ["conv_id", "turn"], "left")
 
     # Every node points to an ancestor; following the pointer's own pointer doubles the distance each time.
-    walk = nodes.select("conv_id", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("thread"), F.col("reply_to").isNotNull().cast("long").alias("depth")).checkpoint()
-    while True:
+    # Nodes whose pointer has reached the thread's first message are left alone.
+    walk = nodes.select("conv_id", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("thread"), F.col("reply_to").isNotNull().cast("long").alias("depth"))
+    walk = walk.withColumn("moving", F.col("depth") > 0).checkpoint()
+    while walk.where("moving").take(1):
         up = walk.where("depth > 0").select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("above"), F.col("depth").alias("more"))
-        if not up.join(walk.where("depth > 0").select("conv_id", "thread"), ["conv_id", "thread"], "left_semi").take(1):
-            break
-        further = walk.join(up, ["conv_id", "thread"], "left")
-        walk = further.select(
-            "conv_id", "turn", "reply_to", F.coalesce("above", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        ).checkpoint()
+        further = walk.where("moving").join(up, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", "reply_to", F.coalesce("above", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("above").isNotNull().alias("moving"),
+        )
+        walk = walk.where("not moving").unionByName(further).checkpoint()
     same = rows.conv_id.eqNullSafe(walk.conv_id) & rows.turn.eqNullSafe(walk.turn)
     found = rows.join(walk, same, "left").select(rows.conv_id, rows.turn, "role", "m.text", "reply_to", "thread", F.coalesce("depth", F.lit(0)).alias("depth"))
     return found.orderBy("conv_id", "thread", "depth", "turn")

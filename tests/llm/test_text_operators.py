@@ -352,6 +352,14 @@ def test_replies_follow_what_they_quote(spark):
     assert [r.text for r in found][1:3] == ["I will.", "Good."]
 
 
+def test_repeated_passage_belongs_to_its_latest_writer(spark):
+    rows = [(1, "Agreed."), (2, "Another matter."), (5, "> Another matter.\nAgreed."), (6, "> Agreed.\nGood."), (7, "Agreed."), (8, "> agreed.\nAgreed.")]
+    found = quotations.reply_order(spark.createDataFrame([(1, i, "user", t) for i, t in rows], "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: (r.reply_to, r.thread, r.depth) for r in found} == {
+        1: (None, 1, 0), 2: (None, 2, 0), 5: (2, 2, 1), 6: (5, 2, 2), 7: (None, 7, 0), 8: (7, 7, 1)
+    }
+
+
 def test_long_reply_chain(spark):
     rows = [(1, i, "user", f"> message {i - 1}\nmessage {i}") for i in range(70)]
     found = quotations.reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
