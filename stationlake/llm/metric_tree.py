@@ -102,11 +102,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
 
     Vectors are arrays of whole numbers; shorter ones count as ending in zeros, and null vectors take
     no part. Every row but the query's own is a candidate, so with fewer rows than ``k`` all are
-    returned. Ties go to the smaller id. Sums of squares of 2^53 and more are refused.
+    returned. Ties go to the smaller id. A row that occurs several times counts once. Different vectors
+    with the same id are all candidates; where they ask, their matches are ranked together. Sums of squares of 2^53 and more are refused.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
-    rows = rows.where("vector is not null")
+    rows = rows.where("vector is not null").distinct()
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     longest, width, n = rows.agg(F.max(square), F.max(F.size("vector")), F.count("*")).first()
     if (longest or 0) >= EXACT:

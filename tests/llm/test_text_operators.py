@@ -263,6 +263,13 @@ def test_largest_inner_products_equal_brute_force(spark, monkeypatch):
     assert metric_tree.top_inner_products(vectors.where("false"), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_take_part_in_a_search_once(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(40)], "vec_id long, vector array<long>")
+    repeated = vectors.unionByName(vectors.where("vec_id in (3, 39)"))
+    found = metric_tree.top_inner_products(repeated, F.col("vec_id") == 3).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(3, i + 1, 39 - i) for i in range(20)]
+
+
 def test_quality_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality in (0, 1)")
