@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import byte_bpe, decontaminate, domain_scores, metric_tree, page_language, quality, simhash, token_files
+from stationlake.llm import (
+    byte_bpe, decontaminate, domain_scores, fill_in_middle, metric_tree, page_language, quality, shards, simhash, token_files,
+)
 from stationlake.llm import personal_data as pii
 from stationlake.session import scratch_folder
 
@@ -22,6 +24,9 @@ GOOD_QUALITY = 0.3
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 2
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
+SHARDS = 40
+#: Of 100 texts, so many are rearranged for filling in their middle; and of 100 of those, with the suffix first.
+REARRANGED, SUFFIX_FIRST = 50, 80
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,3 +132,34 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform(base, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end or left as it is, and the text restored from that.
+
+    Cuts and order follow from the document's id, so that every run rearranges alike.
+    """
+    digest = F.sha2(F.concat(F.lit("42:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    draws = [F.conv(F.substring(digest, at, 8), 16, 10).cast("long") for at in (1, 9, 17, 25)]
+    moved_form = F.when(draws[3] % 100 < SUFFIX_FIRST, fill_in_middle.SUFFIX_FIRST).otherwise(fill_in_middle.PREFIX_FIRST)
+    form = F.when(draws[2] % 100 >= REARRANGED, fill_in_middle.PLAIN).otherwise(moved_form)
+    found = read(spark, folder, "documents").select("doc_id", fill_in_middle.fill_in_middle("text", *draws[:2], form).alias("x"))
+    return found.select(
+        "doc_id", F.col("x.n_tokens").alias("n"), "x.form", "x.prefix_chars", "x.middle_chars",
+        F.sha2("x.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("x.output", "x.form"), 256).alias("restored_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard among equal ones, its place in it, and its shard once there is one more."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        shards.shard_of("doc_id", [1] * SHARDS).alias("shard"),
+        shards.shard_of("doc_id", [1] * (SHARDS + 1)).alias("grown_shard"),
+    )
+    return shards.with_slots(docs).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
