@@ -109,6 +109,11 @@ class Period:
         if isinstance(self.month, bool) or not isinstance(self.month, int) or not 1 <= self.month <= 12:
             raise ValueError(f"month must be an integer from 1 to 12, got {self.month!r}")
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """The month that ``str`` writes as ``2020-06``."""
+        return cls(*map(int, text.split("-")))
+
     def previous(self) -> "Period":
         return Period(self.year - 1, 12) if self.month == 1 else Period(self.year, self.month - 1)
 
@@ -135,7 +140,10 @@ class YearRange:
 
     def __post_init__(self) -> None:
         if self.first > self.last:
-            raise ValueError(f"empty year range {self.first}..{self.last}")
+            raise ValueError(f"empty year range {self}")
+
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake._util import as_col
 from stationlake.functions.units import rounded_mean_of_tenths, tenths_of_mm
 from stationlake.model import PRECIPITATION_ELEMENTS, TEMPERATURE_ELEMENTS
 
@@ -153,6 +154,28 @@ def gold_tables(summary: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def gold_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Every row of the three Gold tables now, as ``new``, ``changed`` or the ``same`` as before.
+
+    ``station_count`` and ``mean_value`` are null for tables without such a figure.
+    """
+    nothing = lambda kind: F.lit(None).cast(kind)
+    figures = {
+        "annual_temperature_trends": ("record_count", nothing("long"), "avg_temp_c"),
+        "monthly_precipitation": ("record_count", "station_count", "avg_mm"),
+        "station_coverage": ("total_records", "active_stations", nothing("double")),
+    }
+    found = []
+    for name, (records, stations, mean) in figures.items():
+        keys, now = GOLD_KEYS[name], after[name]
+        then = before[name].select(*keys, F.struct(*now.columns).alias("then"))
+        change = F.when(F.col("then").isNull(), "new").when(F.col("then") == F.struct(*now.columns), "same").otherwise("changed")
+        key = [(F.col(k) if k in keys else nothing(kind)).alias(k) for k, kind in (("year", "int"), ("month", "int"), ("element", "string"))]
+        figure = [as_col(x).alias(n) for x, n in ((records, "record_count"), (stations, "station_count"), (mean, "mean_value"))]
+        found.append(now.join(then, list(keys), "left").select(F.lit(name).alias("table_name"), *key, *figure, change.alias("change")))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def consistency_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Per coverage year: total rows against the temperature and precipitation record counts.
 

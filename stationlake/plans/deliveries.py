@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import blank_to_null, parse_date, parse_int
 from stationlake.functions.rules import FolderMonth, keep_row
+from stationlake.model import Lake, YearRange
 from stationlake.operators.clean import to_silver
 from stationlake.session import checkpoint_root
-from stationlake.sources.bronze import MONTH_FOLDER, with_folder_month
+from stationlake.sources import writes
+from stationlake.sources.bronze import MONTH_FOLDER, read_bronze, with_folder_month
 from stationlake.sources.silver import write_silver
+from stationlake.sources.storage import path_exists
 
 FOLDER = ("folder_year", "folder_month")
 READING = ("station_id", "obs_date", "element")
@@ -33,6 +36,27 @@ def late_files(files: DataFrame, arrivals: DataFrame) -> DataFrame:
     return known.select("source_file", *FOLDER, F.coalesce(F.col("arrived_at") > loaded, F.lit(True)).alias("late"))
 
 
+def loaded_file_counts(spark: SparkSession, lake: Lake, years: YearRange = YearRange()) -> DataFrame:
+    """``source_file, loaded_by, raw_rows, kept_rows`` of every delivery file that the lake holds.
+
+    ``loaded_by`` comes from the ledger: ``history``, ``stream`` or ``monthly``, late files included. Rows are
+    counted from the files, in one pass: those of a landing folder must be dated in its month, others in
+    ``years``. Names are relative to the lake; files without a line are left out.
+    """
+    history, landing = ([path] if path_exists(spark, path) else [] for path in (lake.history, lake.landing))
+    if not history + landing:
+        return spark.createDataFrame([], "source_file string, loaded_by string, raw_rows bigint, kept_rows bigint")
+    raw = with_folder_month(read_bronze(spark, history + landing), pattern=MONTH_FOLDER)
+    kept = F.when(F.col("folder_year").isNull(), keep_row(years)).otherwise(keep_row(FolderMonth()))
+    counts = raw.groupBy("file_path").agg(F.count("*").alias("raw_rows"), F.count_if(kept).alias("kept_rows"))
+    ledger = writes.loaded_files(spark, lake.silver)
+    job = F.when(F.col("job").isin("history", "stream"), F.col("job")).otherwise("monthly")
+    root = writes.delivery_key(lake.root).rstrip("/") + "/"
+    return counts.join(ledger, writes.delivery_key_of("file_path") == ledger.file).select(
+        F.replace("file", F.lit(root), F.lit("")).alias("source_file"), job.alias("loaded_by"), "raw_rows", "kept_rows"
+    )
+
+
 def redeliveries(redelivered: DataFrame) -> DataFrame:
     """Each redelivery with its raw and kept rows and its status: applied, superseded or rejected."""
     versions = (
@@ -55,7 +79,7 @@ def apply_corrections(spark: SparkSession, redelivered: DataFrame, silver: str)
     report = redeliveries(redelivered).checkpoint()
     applied = report.where("status = 'applied'").select(*FOLDER, "delivered_at")
     rows = with_folder_month(redelivered, "source_file", MONTH_FOLDER).join(applied, [*FOLDER, "delivered_at"])
-    write_silver(to_silver(rows, FolderMonth()), silver, "partitions")
+    write_silver(to_silver(rows, FolderMonth()), silver, "partitions", "redelivery")
     return report
 
 

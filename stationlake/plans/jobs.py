@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlake.functions.rules import FolderMonth, keep_row
-from stationlake.model import GOLD_TABLES, Lake, Period, YearRange
+from stationlake.model import GOLD_SCHEMAS, GOLD_TABLES, Lake, Period, YearRange
 from stationlake.operators.clean import reconcile, rejected_rows, to_silver
-from stationlake.operators.gold import GOLD_KEYS, gold_tables, summarize
-from stationlake.sources import catalog
-from stationlake.sources.bronze import MONTH_FOLDER, packed_small_files, read_bronze, read_landing, with_folder_month
+from stationlake.operators.gold import GOLD_KEYS, gold_changes, gold_tables, summarize
+from stationlake.sources import catalog, writes
+from stationlake.sources.bronze import MONTH_FOLDER, packed_small_files, read_bronze, read_files, read_landing, with_folder_month
 from stationlake.sources.listing import SMALL_FILE_BYTES
 from stationlake.sources.silver import (
     Staged,
@@ -29,13 +29,14 @@ from stationlake.sources.silver import (
     publish_silver,
     read_gold,
     read_silver,
+    silver_files,
     stage_silver,
-    unfinished_months,
     write_gold,
+    write_months,
     write_quarantine,
     write_silver,
 )
-from stationlake.sources.storage import names_in, path_exists
+from stationlake.sources.storage import path_exists
 
 
 class NoRowsKept(RuntimeError):
@@ -69,12 +70,12 @@ def _counts(raw: DataFrame, scope) -> tuple[int, int]:
     return int(row["raw_rows"]), int(row["kept_rows"])
 
 
-def _clean(raw: DataFrame, scope) -> tuple[int, Staged]:
-    """Clean ``raw`` into staged Silver rows in one pass over the input; the raw rows and what was kept.
+def _clean(raw: DataFrame, scope, silver: str, replace: writes.Replace, job: str) -> tuple[int, Staged]:
+    """Clean ``raw`` into staged Silver files in one pass over the input; the raw rows and what was kept.
 
     Raw rows are counted with ``observe`` on the way. Observed counts come from accumulators, which can
     count a stage twice if it runs again after a lost executor; then the kept count differs from the
-    staged rows and the input is counted again.
+    staged rows and the input is counted again. So it is when no row is kept, as Spark then drops the counts.
     """
     observation = Observation("load")
     observed = raw.observe(
@@ -82,24 +83,27 @@ def _clean(raw: DataFrame, scope) -> tuple[int, Staged]:
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(keep_row(scope)).alias("kept_rows"),
     )
-    staged = stage_silver(to_silver(observed, scope))
-    metrics = observation.get
-    if metrics.get("kept_rows") == staged.total:
-        return int(metrics["raw_rows"]), staged
-    return _counts(raw, scope)[0], staged
+    with packed_small_files(raw.sparkSession):
+        staged = stage_silver(to_silver(observed, scope), silver, replace, job, str(scope), writes.input_files(raw))
+        if staged.rows and observation.get.get("kept_rows") == staged.total:
+            return int(observation.get["raw_rows"]), staged
+        return _counts(raw, scope)[0], staged
 
 
-def load_history(spark: SparkSession, source: str, silver: str, years: YearRange = YearRange()) -> LoadReport:
+def load_history(
+    spark: SparkSession, source: str, silver: str, years: YearRange = YearRange(), replace: writes.Replace = "table"
+) -> LoadReport:
     """Clean every delivery file under ``source`` and rebuild Silver from the rows dated in ``years``.
 
-    Silver is replaced whole: months not in this load disappear. The kept rows are staged first, so a
-    load that fails on its input or keeps nothing leaves Silver as it was.
+    Silver is replaced whole: months not in this load disappear. With ``replace="partitions"`` only the months
+    with kept rows are renewed, for a backfill that runs again on a lake in use. A load that fails on its
+    input or keeps nothing leaves Silver as it was.
     """
-    with packed_small_files(spark):
-        raw_rows, staged = _clean(read_bronze(spark, source), years)
+    raw_rows, staged = _clean(read_bronze(spark, source), years, silver, replace, "history")
     if not staged.rows:
+        writes.drop(spark, staged.write, "failed")
         raise NoRowsKept(f"no row of {source} passed cleaning for {years.first}..{years.last}; Silver left as it was")
-    publish_silver(spark, staged, silver, "table")
+    publish_silver(spark, staged)
     return LoadReport("loaded", raw_rows, staged.total)
 
 
@@ -107,27 +111,74 @@ def refresh_gold(spark: SparkSession, silver: str, gold_root: str) -> DataFrame:
     """Recompute the three Gold tables from all of Silver and return each table's row count.
 
     Silver is scanned once, reading only the columns Gold needs, into a station-level summary
-    that is persisted while the three small tables are derived from it and written.
+    that is persisted while the three small tables are derived from it and written. Months that a
+    stopped write left half in place are completed first.
     """
+    writes.finish_moves(spark, silver)
     rows = read_silver(spark, silver).select("year", "month", "element", "station_id", "country_code", "value")
     summary = summarize(rows).persist()
     try:
         summary.count()
-        tables = gold_tables(summary)
-        # The summary is materialised, so the three small writes are independent jobs and run
-        # side by side instead of one after another.
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = [
-                pool.submit(write_gold, table, f"{gold_root.rstrip('/')}/{name}", GOLD_KEYS[name])
-                for name, table in tables.items()
-            ]
-            for future in futures:
-                future.result()
+        _write_gold_tables(gold_tables(summary), gold_root)
     finally:
         summary.unpersist()
     return gold_row_counts(spark, gold_root)
 
 
+def month_versions(spark: SparkSession, silver: str) -> DataFrame:
+    """Each month of Silver with a digest of its files' names and sizes, which any write to the month changes."""
+    file = F.concat_ws(":", F.element_at(F.split("path", "/"), -1), "bytes")
+    return silver_files(spark, silver).groupBy("year", "month").agg(F.sha2(F.array_join(F.array_sort(F.collect_list(file)), ","), 256).alias("version"))
+
+
+def update_gold(spark: SparkSession, silver: str, gold_root: str) -> DataFrame:
+    """Bring the three Gold tables up to date, reading only the Silver months that changed since the last time.
+
+    The station-level summary that Gold is made of is kept by month beside Gold, with the version of the month
+    that it was made from. Months of another version are summarised again; a summary whose month is gone
+    is passed over. The result equals ``refresh_gold``'s. Returns Gold's rows and how each compares with before.
+    """
+    writes.finish_moves(spark, silver)
+    kept = f"{gold_root.rstrip('/')}.summaries"
+    writes.finish_moves(spark, kept)
+    now = {(r["year"], r["month"]): r["version"] for r in month_versions(spark, silver).collect()}
+    known = {(r["year"], r["month"]): r["version"] for r in _summaries(spark, kept).groupBy("year", "month").agg(F.min("version").alias("version")).collect()}
+    changed = [(*month, version) for month, version in now.items() if known.get(month) != version]
+    if changed:
+        versions = F.broadcast(spark.createDataFrame(changed, "year int, month int, version string"))
+        rows = read_silver(spark, silver).where(in_months([month[:2] for month in changed]))
+        write = writes.begin(spark, kept, "summary", "partitions")
+        write_months(summarize(rows).join(versions, ["year", "month"]), write.data, ("element", "station_id"))
+        writes.commit(spark, write)
+    before = {name: _gold_if_any(spark, gold_root, name) for name in GOLD_TABLES}
+    _write_gold_tables(gold_tables(_summaries(spark, kept).where(in_months(now))), gold_root)
+    return gold_changes(before, {name: read_gold(spark, f"{gold_root.rstrip('/')}/{name}", name) for name in GOLD_TABLES})
+
+
+SUMMARY_SCHEMA = "element string, station_id string, country_code string, n bigint, total bigint, low int, high int, version string, year int, month int"
+
+
+def _summaries(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+
+
+def _gold_if_any(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+    """A Gold table as it is now, held apart from its files, which are about to be replaced; it is small."""
+    path = f"{gold_root.rstrip('/')}/{name}"
+    rows = read_gold(spark, path, name).collect() if path_exists(spark, path) else []
+    return spark.createDataFrame(rows, GOLD_SCHEMAS[name])
+
+
+def _write_gold_tables(tables: dict[str, DataFrame], gold_root: str) -> None:
+    """Write the three small tables side by side instead of one after another."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write_gold, table, f"{gold_root.rstrip('/')}/{name}", GOLD_KEYS[name]) for name, table in tables.items()]
+        for future in futures:
+            future.result()
+
+
 def gold_row_counts(spark: SparkSession, gold_root: str) -> DataFrame:
     """Rows each Gold table holds, counted from the written files."""
     counts = [
@@ -143,17 +194,15 @@ def load_month(spark: SparkSession, landing: str, silver: str, period: Period) -
     dated outside the month are dropped. Only that month's partition is written; every other
     month stays untouched. A month with no kept row changes nothing and reports zeros.
     """
+    writes.finish_moves(spark, silver)
     if has_period(spark, silver, period):
         return LoadReport("skipped", period=period)
     raw = read_landing(spark, landing, period)
     if raw is None:
         return LoadReport("empty", period=period)
-    with packed_small_files(spark):
-        raw_rows, staged = _clean(raw, period)
-    if not staged.rows:
-        return LoadReport("empty", raw_rows, 0, period)
-    publish_silver(spark, staged, silver, "partitions")
-    return LoadReport("loaded", raw_rows, staged.total, period)
+    raw_rows, staged = _clean(raw, period, silver, "partitions", "monthly")
+    publish_silver(spark, staged)
+    return LoadReport("loaded" if staged.rows else "empty", raw_rows, staged.total, period)
 
 
 def correct_month(spark: SparkSession, landing: str, silver: str, period: Period) -> LoadReport:
@@ -164,14 +213,62 @@ def correct_month(spark: SparkSession, landing: str, silver: str, period: Period
     raw = read_landing(spark, landing, period)
     if raw is None:
         raise NoRowsKept(f"no delivery folder for {period}; Silver left as it was")
-    with packed_small_files(spark):
-        raw_rows, staged = _clean(raw, period)
+    raw_rows, staged = _clean(raw, period, silver, "partitions", "correction")
     if not staged.rows:
+        writes.drop(spark, staged.write, "failed")
         raise NoRowsKept(f"the delivery for {period} keeps no row; Silver left as it was")
-    publish_silver(spark, staged, silver, "partitions")
+    publish_silver(spark, staged)
     return LoadReport("loaded", raw_rows, staged.total, period)
 
 
+def load_new_files(spark: SparkSession, files: DataFrame, silver: str, job: str = "late") -> LoadReport:
+    """Add the delivery files that no load has taken in yet to their months, which may hold rows already.
+
+    ``files`` lists landing files in its column ``path``. Those in Silver's ledger are skipped, whichever job
+    loaded them, so each file enters once. Rows must be dated in the month of their folder.
+    """
+    writes.finish_moves(spark, silver)
+    named = files.select("path", writes.delivery_key_of("path").alias("file"))
+    new = [r["path"] for r in named.join(writes.loaded_files(spark, silver), "file", "left_anti").select("path").distinct().collect()]
+    if not new:
+        return LoadReport("skipped")
+    raw_rows, staged = _clean(with_folder_month(read_files(spark, new), pattern=MONTH_FOLDER), FolderMonth(), silver, "nothing", job)
+    publish_silver(spark, staged)
+    return LoadReport("loaded" if staged.rows else "empty", raw_rows, staged.total)
+
+
+def delivered_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``path`` of every file in a month folder of the landing zone, by a listing alone. Empty files are left out."""
+    if not landing_months(spark, landing):
+        return spark.createDataFrame([], "path string")
+    return spark.read.format("binaryFile").load(f"{landing.rstrip('/')}/*/*/").select("path")
+
+
+def recover_lake(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Find every job that stopped while writing Silver, finish it, and refresh Gold; one row per stopped job.
+
+    A job whose files were complete only has them moved in. One that stopped before is run again from its
+    deliveries. Jobs with other sources (a stream, redelivered tables) continue when they are next started;
+    they are reported as ``waiting``. Recovery can itself stop and start again; a further run finds nothing.
+    """
+    found = [(write.job, write.subject, "moved in") for write in writes.finish_moves(spark, lake.silver)]
+    again = {
+        "history": lambda w: load_history(spark, lake.history, lake.silver, YearRange(*map(int, w.subject.split(".."))), w.replace),
+        "monthly": lambda w: load_month(spark, lake.landing, lake.silver, Period.parse(w.subject)),
+        "correction": lambda w: correct_month(spark, lake.landing, lake.silver, Period.parse(w.subject)),
+        "catch_up": lambda w: catch_up_months(spark, lake.landing, lake.silver),
+        "late": lambda w: load_new_files(spark, delivered_files(spark, lake.landing), lake.silver),
+        "compaction": lambda w: compact_silver(spark, lake.silver),
+    }
+    for write in writes.stopped_writes(spark, lake.silver):
+        if write.job in again:
+            again[write.job](write)
+            writes.drop(spark, write, "failed")
+        found.append((write.job, write.subject, "run again" if write.job in again else "waiting"))
+    refresh_gold(spark, lake.silver, lake.gold)
+    return spark.createDataFrame(found, "job string, subject string, outcome string")
+
+
 def quarantine_rejected(spark: SparkSession, source: str, quarantine: str, scope=YearRange()) -> None:
     """Write every raw row under ``source`` that cleaning drops, with its first failing rule, to ``quarantine``."""
     with packed_small_files(spark):
@@ -209,69 +306,51 @@ def held_months(spark: SparkSession, silver: str, periods: list[Period]) -> set[
         (r["year"], r["month"])
         for r in read_silver(spark, silver).select("year", "month").where(in_months(periods)).distinct().collect()
     }
-    return rows - unfinished_months(spark, silver)
+    return rows - writes.half_moved_months(spark, silver)
+
 
+#: Month folders whose rows are counted exactly in one load: a thousand years of them.
+COUNTED_FOLDERS = 12_000
 
-def clean_folders(spark: SparkSession, landing: str, periods: list[Period]) -> tuple[dict[tuple[int, int], int], Staged]:
-    """Clean several months' landing folders in one pass; raw rows by month and the staged rows.
 
-    Each row must be dated inside the month of its own folder. The raw rows of each folder are counted
-    on the way, with one observed count a month; see ``_clean`` for the check.
+def clean_folders(spark: SparkSession, landing: str, periods: list[Period], silver: str, job: str = "catch_up") -> tuple[dict[tuple[int, int], int], Staged]:
+    """Clean several months' landing folders in one pass; raw rows by month and the staged files.
+
+    Each row must be dated inside the month of its own folder. The raw rows of all folders are counted
+    on the way by one observed aggregate, which is exact for that many folders; see ``_clean`` for the check.
     """
     raw = with_folder_month(read_bronze(spark, [f"{landing.rstrip('/')}/{p.folder}" for p in periods]), pattern=MONTH_FOLDER)
-    folder = F.col("folder_year") * 100 + F.col("folder_month")
+    folder = (F.col("folder_year") * 100 + F.col("folder_month")).alias("folder")
     scope, observation = FolderMonth(), Observation("folders")
-    counts = [F.count_if(folder == p.year * 100 + p.month).alias(str(p)) for p in periods]
+    counted = F.call_function("approx_top_k", folder, F.lit(COUNTED_FOLDERS), F.lit(1 << 15)).alias("folders")
     with packed_small_files(spark):
-        staged = stage_silver(to_silver(raw.observe(observation, F.count_if(keep_row(scope)).alias("kept"), *counts), scope))
-        found = observation.get
-        if found.get("kept") != staged.total:
-            found = raw.agg(*counts).first().asDict()
-    return {(p.year, p.month): int(found[str(p)]) for p in periods}, staged
+        observed = raw.observe(observation, F.count_if(keep_row(scope)).alias("kept"), counted)
+        staged = stage_silver(to_silver(observed, scope), silver, "partitions", job, "landing", writes.input_files(raw))
+        exact = staged.rows and observation.get.get("kept") == staged.total
+        rows = observation.get["folders"] if exact else raw.groupBy(folder).count().collect()
+    counts = {item: n for item, n in rows}
+    return {(p.year, p.month): int(counts.get(p.year * 100 + p.month, 0)) for p in periods}, staged
 
 
 def catch_up_months(spark: SparkSession, landing: str, silver: str) -> DataFrame:
     """Load every delivered month that Silver does not yet hold, in one job.
 
     All missing months' folders are read once; each row must be dated inside the month of its own
-    folder. The months are written together with a dynamic partition overwrite, so months already
-    loaded are never touched. Returns the raw and kept rows per delivered month that was missing.
+    folder. Months already loaded are never touched. Returns the raw and kept rows per delivered
+    month that was missing.
     """
+    writes.finish_moves(spark, silver)
     delivered = landing_months(spark, landing)
     held = held_months(spark, silver, delivered)
     missing = [p for p in delivered if (p.year, p.month) not in held]
-    raw_rows, kept = {}, {}
+    rows = []
     if missing:
-        raw_rows, staged = clean_folders(spark, landing, missing)
-        kept = staged.rows
-        if kept:
-            publish_silver(spark, staged, silver, "partitions")
-    rows = [(y, m, n, kept.get((y, m), 0)) for (y, m), n in raw_rows.items() if n]
+        raw_rows, staged = clean_folders(spark, landing, missing, silver)
+        publish_silver(spark, staged)
+        rows = [(y, m, n, staged.rows.get((y, m), 0)) for (y, m), n in raw_rows.items() if n]
     return spark.createDataFrame(rows, "year int, month int, raw_rows bigint, kept_rows bigint")
 
 
-def silver_files(spark: SparkSession, silver: str) -> DataFrame:
-    """One row per Parquet data file in Silver: its year and month partition, path and size.
-
-    Spark's ``binaryFile`` source lists the files (in parallel for large tables) and, since the
-    ``content`` column is never selected, reads none of their bytes. Hidden files and folders
-    (names starting with ``_`` or ``.``) are left out, as every Silver reader leaves them out.
-    """
-    if not any(name.startswith("year=") for name in names_in(spark, silver)):
-        return spark.createDataFrame([], "year int, month int, path string, bytes bigint")
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .load(silver)
-        .select(
-            F.col("year").cast("int").alias("year"),
-            F.col("month").cast("int").alias("month"),
-            "path",
-            F.col("length").alias("bytes"),
-        )
-    )
-
-
 def silver_file_stats(spark: SparkSession, silver: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Per Silver month: data files, their total bytes and how many are smaller than ``small_file_bytes``."""
     return (
@@ -289,11 +368,11 @@ def compact_silver(spark: SparkSession, silver: str, small_file_bytes: int = SMA
     """Rewrite every Silver month that holds more than one file and at least one small file.
 
     Candidates come from a file listing, not from reading data. Their rows are read with a
-    predicate on the partition columns, so Spark reads only those months, and written back with
-    a dynamic partition overwrite: rows are unchanged, months not compacted are
-    untouched, and each month gets as many files as its size asks for. Returns, per
+    predicate on the partition columns, so Spark reads only those months: rows are unchanged, months
+    not compacted are untouched, and each month gets as many files as its size asks for. Returns, per
     compacted month, the files before and after and the rows it holds.
     """
+    writes.finish_moves(spark, silver)
     candidates = (
         silver_file_stats(spark, silver, small_file_bytes)
         .where((F.col("files") > 1) & (F.col("small_files") > 0))
@@ -304,16 +383,10 @@ def compact_silver(spark: SparkSession, silver: str, small_file_bytes: int = SMA
     if not candidates:
         return spark.createDataFrame([], schema)
     chosen = in_months([(r["year"], r["month"]) for r in candidates])
-    write_silver(read_silver(spark, silver).where(chosen), silver, replace="partitions")
+    rows = write_silver(read_silver(spark, silver).where(chosen), silver, "partitions", "compaction")
     after = {(r["year"], r["month"]): r["files"] for r in silver_file_stats(spark, silver, small_file_bytes).where(chosen).collect()}
-    rows = {
-        (r["year"], r["month"]): r["n"]
-        for r in read_silver(spark, silver).where(chosen).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    return spark.createDataFrame(
-        [(r["year"], r["month"], r["files_before"], after.get((r["year"], r["month"]), 0), rows.get((r["year"], r["month"]), 0)) for r in candidates],
-        schema,
-    )
+    months = [(r["year"], r["month"], r["files_before"]) for r in candidates]
+    return spark.createDataFrame([(y, m, n, after.get((y, m), 0), rows.get((y, m), 0)) for y, m, n in months], schema)
 
 
 RUN_SUMMARY_SCHEMA = T.StructType(
@@ -358,7 +431,7 @@ def run_backfill(spark: SparkSession, lake: Lake, years: YearRange = YearRange()
 
 
 def run_month(spark: SparkSession, lake: Lake, period: Period, replace: bool = False) -> DataFrame:
-    """Monthly run: load (or, with ``replace``, correct) one month, then refresh Gold from all of Silver.
+    """Monthly run: load (or, with ``replace``, correct) one month, then bring Gold up to date with Silver.
 
     Gold is refreshed even when the load skipped, so a retried run still publishes. ``period``
     is validated on construction, so a month outside 1..12 is rejected before any data is read.
@@ -369,8 +442,8 @@ def run_month(spark: SparkSession, lake: Lake, period: Period, replace: bool = F
         report = correct_month(spark, lake.landing, lake.silver, period)
     else:
         report = load_month(spark, lake.landing, lake.silver, period)
-    gold_counts = refresh_gold(spark, lake.silver, lake.gold)
-    return run_summary(spark, lake, report, gold_counts)
+    update_gold(spark, lake.silver, lake.gold)
+    return run_summary(spark, lake, report, gold_row_counts(spark, lake.gold))
 
 
 def publish_month(spark: SparkSession, lake: Lake, period: Period, database: str) -> LoadReport:
@@ -379,6 +452,6 @@ def publish_month(spark: SparkSession, lake: Lake, period: Period, database: str
     ``database`` must hold the lake's registered tables. Each step can be retried on its own.
     """
     report = load_month(spark, lake.landing, lake.silver, period)
-    refresh_gold(spark, lake.silver, lake.gold)
+    update_gold(spark, lake.silver, lake.gold)
     catalog.refresh_registration(spark, database)
     return report

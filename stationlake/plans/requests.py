@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.model import SILVER_SCHEMA, Lake, Period
-from stationlake.plans.jobs import clean_folders, held_months, refresh_gold
-from stationlake.sources.silver import in_months, write_silver
-from stationlake.sources.storage import path_exists
+from stationlake.model import Lake, Period
+from stationlake.plans.jobs import clean_folders, held_months, landing_months, refresh_gold
+from stationlake.sources import writes
+from stationlake.sources.silver import publish_silver
 
 MODES = ("append", "correct")
 
@@ -76,7 +76,7 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
     change nothing. Every request for a month reads the same delivery folder, so the final lake
     follows directly: a month is rewritten with its delivery's kept rows when a valid correction
     names it, or when a valid append names it and Silver did not hold it before. All those months
-    are cleaned in one scan and written in one dynamic partition overwrite, and Gold is refreshed
+    are cleaned in one scan and moved into Silver together, and Gold is refreshed
     once, since it depends only on Silver.
 
     Returns one row per request with the status it gets in time order: 'invalid', 'loaded',
@@ -87,22 +87,16 @@ def replay_requests(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
     valid = plan.where("valid")
     wanted = [Period(r["y"], r["m"]) for r in valid.select(F.col("target_year").alias("y"), F.col("target_month").alias("m")).distinct().collect()]
 
-    delivered = [p for p in wanted if path_exists(spark, f"{lake.landing.rstrip('/')}/{p.folder}")]
+    writes.finish_moves(spark, lake.silver)
+    held = held_months(spark, lake.silver, wanted)
+    corrected = {(r["y"], r["m"]) for r in valid.where("mode = 'correct'").select(F.col("target_year").alias("y"), F.col("target_month").alias("m")).distinct().collect()}
+    delivered = set(landing_months(spark, lake.landing))
+    needed = [p for p in wanted if p in delivered and ((p.year, p.month) in corrected or (p.year, p.month) not in held)]
     counts: dict[tuple[int, int], tuple[int, int]] = {}
-    if delivered:
-        raw_rows, staged = clean_folders(spark, lake.landing, delivered)
+    if needed:
+        raw_rows, staged = clean_folders(spark, lake.landing, needed, lake.silver)
+        publish_silver(spark, staged)
         counts = {month: (n, staged.rows.get(month, 0)) for month, n in raw_rows.items()}
-
-    held = held_months(spark, lake.silver, wanted)
-    modes = {(r["y"], r["m"], r["mode"]) for r in valid.select(F.col("target_year").alias("y"), F.col("target_month").alias("m"), "mode").distinct().collect()}
-    rewrite = sorted(
-        (y, m)
-        for (y, m) in {(y, m) for y, m, _ in modes}
-        if counts.get((y, m), (0, 0))[1] > 0 and ((y, m, "correct") in modes or ((y, m, "append") in modes and (y, m) not in held))
-    )
-    if rewrite:
-        rows = spark.read.schema(SILVER_SCHEMA).parquet(staged.path)
-        write_silver(rows.where(in_months(rewrite)), lake.silver, replace="partitions")
     refresh_gold(spark, lake.silver, lake.gold)
 
     facts = spark.createDataFrame(

@@ -8,6 +8,8 @@ extra fields are ignored and an unreadable value becomes null. History file name
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,15 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read just these delivery files; characters that would make a path a pattern are taken as they are."""
+    return read_bronze(spark, [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths])
+
+
+#: What a listing of files tells; their content is never read.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def scan_deliveries(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Delivery lines with the reading typed as a 32-bit integer, or null when it is not one.
 

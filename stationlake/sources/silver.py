@@ -1,33 +1,28 @@
 """Silver and Gold storage: partitioned Parquet reads and writes.
 
 Silver lives at ``<silver>/year=Y/month=M/`` (month not zero-padded). A historical load
-replaces the whole table; a monthly load or correction replaces only the partitions it writes,
-using Spark's dynamic partition overwrite, so every other month stays as it was. Gold tables are
+replaces the whole table; a monthly load or correction replaces only the partitions it writes, and
+late files are added to theirs, so every other month stays as it was. Gold tables are
 small and always rewritten whole.
 
-A write first stages its rows outside Silver and counts them; only then does it touch the months. While
-a month is being written, a mark beside Silver says so. A write that stops leaves the mark, and a marked
-month does not count as loaded, whatever rows it shows.
+Rows are written once, as the files that Silver will hold, and moved in when all are complete; see
+``sources.writes`` for what happens when a write stops. Rows of a file are ordered by station, so that a
+query for one station reads few pages of it.
 """
 
 from __future__ import annotations
 
-import math
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stationlake.model import BRONZE_SCHEMA, GOLD_SCHEMAS, PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, Period
-from stationlake.session import scratch_folder
-from stationlake.sources.storage import file_system, names_in, path_exists, total_bytes
-
-
-class ShortWrite(RuntimeError):
-    """Raised when Silver does not hold the rows that were staged for it."""
+from stationlake.session import checkpoint_root, session_settings
+from stationlake.sources import writes
+from stationlake.sources.storage import file_system, path_exists
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -42,15 +37,20 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 
-#: Silver files are at most about this large; a month below it is one file.
-FILE_BYTES = 120 * 1024 * 1024
+#: A month whose files are smaller than this together is one file.
+FILE_BYTES = 136 * 1000 * 1000
+#: Shuffled rows take up at least so many times the space of the file they become.
+SHUFFLE_RATIO = 4
+#: Rows of a Parquet page, the least that a reader can skip.
+PAGE_ROWS = 1000
+FILE_ORDER = ("station_id", "obs_date", "element")
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Cleaned rows on their way into Silver: where they are and how many each month has."""
+    """Finished files on their way into Silver: the write they belong to, and the rows of each month."""
 
-    path: str
+    write: writes.Write
     rows: dict[tuple[int, int], int]
 
     @property
@@ -58,97 +58,96 @@ class Staged:
         return sum(self.rows.values())
 
 
-def stage_silver(df: DataFrame) -> Staged:
-    """Write Silver rows to a scratch table and count them by month. Silver is not touched."""
-    spark, path = df.sparkSession, scratch_folder(df.sparkSession, "silver")
-    df.select(*SILVER_COLUMNS).write.parquet(path)
-    return Staged(path, _rows_by_month(spark.read.schema(SILVER_SCHEMA).parquet(path)))
-
-
-def _rows_by_month(rows: DataFrame) -> dict[tuple[int, int], int]:
-    return {(r["year"], r["month"]): r["count"] for r in rows.groupBy("year", "month").count().collect()}
+def stage_silver(
+    df: DataFrame, path: str, replace: writes.Replace, job: str = "write", subject: str | None = None, files: Iterable[str] = (), file_bytes: int = FILE_BYTES
+) -> Staged:
+    """Write rows as the files that Silver will hold, and count them by month. Silver is not touched."""
+    spark = df.sparkSession
+    write = writes.begin(spark, path, job, replace, subject, files)
+    write_months(df.select(*SILVER_COLUMNS), write.data, FILE_ORDER, file_bytes)
+    return Staged(write, _rows_by_month(spark, write.data))
 
 
-def publish_silver(spark: SparkSession, staged: Staged, path: str, replace: Literal["table", "partitions"], file_bytes: int = FILE_BYTES) -> None:
-    """Move staged rows into Silver, partitioned by year and month, and check that all arrived.
+def write_months(rows: DataFrame, path: str, order: tuple[str, ...], file_bytes: int = FILE_BYTES) -> None:
+    """Write rows to month folders, each with as few files as its size allows.
 
-    ``replace="table"`` removes every month that is not staged; ``replace="partitions"`` leaves those as
-    they are. Each month gets as many files as its share of the staged bytes asks for, and all rows of a
-    file meet in one task, so a month below ``file_bytes`` is one file and a large month never has one writer.
+    One shuffle brings each month's rows together, and Spark splits those of a large month over several
+    tasks, by the sizes it measured in that shuffle. A month that shared its place with a large one is split
+    with it; where that left small files, the month is written again in the right number of parts.
     """
-    rows = spark.read.schema(SILVER_SCHEMA).parquet(staged.path)
-    row_bytes = total_bytes(spark, staged.path) / max(staged.total, 1)
-    tasks, n_tasks = _write_tasks({month: n * row_bytes for month, n in staged.rows.items()}, file_bytes, spark.sparkContext.defaultParallelism)
-    task = F.lit(0)
-    if tasks:
-        key = F.col("year") * 100 + F.col("month")
-        first, parts = (F.create_map(*(F.lit(x) for (y, m), own in tasks.items() for x in (y * 100 + m, own[i])))[key] for i in (0, 1))
-        task = (first + F.pmod(F.xxhash64("station_id", "obs_date", "element", "value"), parts)).cast("int")
-    with marked(spark, path, staged.rows):
-        (
-            rows.repartitionById(n_tasks, task)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static" if replace == "table" else "dynamic")
-            .option("compression", "snappy")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(path)
+    spark = rows.sparkSession
+    advisory = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes * SHUFFLE_RATIO)}
+    with session_settings(spark, **advisory):
+        _write(rows.hint("rebalance", *PARTITION_COLUMNS), path, order)
+    if all(len(files) < 2 for files in writes.month_files(spark, path).values()):
+        return
+    sizes = silver_files(spark, path).groupBy("year", "month").agg(
+        F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.count_if(F.col("bytes") < file_bytes / 4).alias("small")
+    )
+    split = {(r["year"], r["month"]): -(-r["bytes"] // file_bytes) for r in sizes.where(f"files > 1 and (small > 1 or bytes < {file_bytes})").collect()}
+    if not split:
+        return
+    joined = f"{path}.joined"
+    parts = F.broadcast(spark.createDataFrame([(*month, n) for month, n in split.items()], "year int, month int, parts int"))
+    again = spark.read.schema(rows.schema).parquet(path).where(in_months(split)).join(parts, [*PARTITION_COLUMNS])
+    part = F.pmod(F.xxhash64(*order), F.col("parts"))
+    _write(again.repartition(sum(split.values()), *PARTITION_COLUMNS, part).select(*rows.columns), joined, order)
+    for folder in (Period(*month).partition for month in split):
+        fs, old = file_system(spark, f"{path}/{folder}")
+        fs.delete(old, True)
+        fs.rename(file_system(spark, f"{joined}/{folder}")[1], old)
+    fs, rest = file_system(spark, joined)
+    fs.delete(rest, True)
+
+
+def silver_files(spark: SparkSession, silver: str) -> DataFrame:
+    """One row per Parquet data file in Silver: its year and month partition, path and size.
+
+    Spark's ``binaryFile`` source lists the files (in parallel for large tables) and, since the
+    ``content`` column is never selected, reads none of their bytes. Hidden files and folders
+    (names starting with ``_`` or ``.``) are left out, as every Silver reader leaves them out.
+    """
+    if not writes.month_folders(spark, silver):
+        return spark.createDataFrame([], "year int, month int, path string, bytes bigint")
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .load(silver)
+        .select(
+            F.col("year").cast("int").alias("year"),
+            F.col("month").cast("int").alias("month"),
+            "path",
+            F.col("length").alias("bytes"),
         )
-        held = _rows_by_month(read_silver(spark, path).where(in_months(staged.rows)))
-        if held != staged.rows:
-            raise ShortWrite(f"Silver holds {sum(held.values())} of {staged.total} staged rows; they are kept in {staged.path}")
-    fs, folder = file_system(spark, staged.path)
-    fs.delete(folder, True)
+    )
 
 
-def _write_tasks(sizes: dict[tuple[int, int], float], file_bytes: int, cores: int) -> tuple[dict[tuple[int, int], tuple[int, int]], int]:
-    """The first task and the number of tasks that write each month, and how many tasks there are.
+def _write(rows: DataFrame, path: str, order: tuple[str, ...]) -> None:
+    writer = rows.sortWithinPartitions(*PARTITION_COLUMNS, *order).write.option("compression", "snappy")
+    writer.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(*PARTITION_COLUMNS).parquet(path)
 
-    A month above ``file_bytes`` gets a task for each of its files; smaller ones share tasks, of that size
-    at most and enough of them to keep all cores busy.
-    """
-    tasks, n_tasks, free = {}, 0, 0.0
-    shared = min(float(file_bytes), sum(sizes.values()) / cores)
-    for month, size in sorted(sizes.items()):
-        if size > file_bytes:
-            n = math.ceil(size / file_bytes)
-            tasks[month] = (n_tasks, n)
-            n_tasks, free = n_tasks + n, 0.0
-            continue
-        if size > free:
-            n_tasks, free = n_tasks + 1, shared
-        tasks[month] = (n_tasks - 1, 1)
-        free -= size
-    return tasks, max(n_tasks, 1)
-
-
-def write_silver(df: DataFrame, path: str, replace: Literal["table", "partitions"], file_bytes: int = FILE_BYTES) -> dict[tuple[int, int], int]:
-    """Stage and publish Silver rows; the rows written by month. Without rows, only a table is replaced."""
-    staged = stage_silver(df)
-    if staged.rows or replace == "table":
-        publish_silver(df.sparkSession, staged, path, replace, file_bytes)
-    return staged.rows
 
-
-def _marks(path: str) -> str:
-    return f"{path.rstrip('/')}.loading"
+def _rows_by_month(spark: SparkSession, path: str) -> dict[tuple[int, int], int]:
+    """Rows of each month folder, from the files' footers."""
+    if not writes.month_folders(spark, path):
+        return {}
+    rows = spark.read.schema(SILVER_SCHEMA).parquet(path)
+    return {(r["year"], r["month"]): r["count"] for r in rows.groupBy("year", "month").count().collect()}
 
 
-@contextmanager
-def marked(spark: SparkSession, path: str, months):
-    """Mark months as being written; the marks go when the block succeeds."""
-    marks = [f"{_marks(path)}/{Period(*month)}" for month in months]
-    for mark in marks:
-        fs, file = file_system(spark, mark)
-        fs.create(file, True).close()
-    yield
-    for mark in marks:
-        fs, file = file_system(spark, mark)
-        fs.delete(file, False)
+def publish_silver(spark: SparkSession, staged: Staged, months: Iterable[tuple[int, int]] | None = None) -> None:
+    """Move staged months into Silver: all of them, or only ``months``."""
+    for month in set(staged.rows) - set(staged.rows if months is None else months):
+        fs, folder = file_system(spark, f"{staged.write.data}/{Period(*month).partition}")
+        fs.delete(folder, True)
+    writes.commit(spark, staged.write)
 
 
-def unfinished_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
-    """Months that a write began and did not finish."""
-    return {tuple(map(int, name.split("-"))) for name in names_in(spark, _marks(path)) if name[0] not in "._"}
+def write_silver(df: DataFrame, path: str, replace: writes.Replace, job: str = "write", file_bytes: int = FILE_BYTES) -> dict[tuple[int, int], int]:
+    """Stage and publish Silver rows; the rows written by month. Without rows, only a table is replaced."""
+    staged = stage_silver(df, path, replace, job, file_bytes=file_bytes)
+    publish_silver(df.sparkSession, staged)
+    return staged.rows
 
 
 def read_period(spark: SparkSession, path: str, period: Period) -> DataFrame:
@@ -159,6 +158,20 @@ def read_period(spark: SparkSession, path: str, period: Period) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).option("basePath", path).parquet(partition).select(*SILVER_COLUMNS)
 
 
+def station_records(spark: SparkSession, path: str, stations: list[str]) -> tuple[DataFrame, float]:
+    """All rows of a few stations, and the share of Silver's rows that was read to find them.
+
+    Files are ordered by station, so Parquet's statistics let the reader skip the pages, and mostly the files,
+    that cannot hold one. Ids must match exactly; unknown ones give no rows.
+    """
+    checkpoint_root(spark)
+    found = read_silver(spark, path).where(F.col("station_id").isin(stations))
+    records = found.checkpoint()
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    read = sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+    return records, read / max(read_silver(spark, path).count(), 1)
+
+
 def in_months(periods) -> "F.Column":
     """Rows of the given months, as a predicate on the partition columns alone.
 
@@ -170,8 +183,8 @@ def in_months(periods) -> "F.Column":
 
 
 def has_period(spark: SparkSession, path: str, period: Period) -> bool:
-    """Whether Silver holds the month: some row is readable and no write of the month was cut short."""
-    if (period.year, period.month) in unfinished_months(spark, path):
+    """Whether Silver holds the month: some row is readable and no write has yet to bring it in."""
+    if (period.year, period.month) in writes.half_moved_months(spark, path):
         return False
     return not read_period(spark, path, period).select(*PARTITION_COLUMNS).isEmpty()
 

@@ -1,53 +1,22 @@
 """Continuous ingestion of delivery files into Silver with Structured Streaming.
 
-New CSV files under ``<lake>/landing/YYYY/MM/`` are picked up as they land, read with the fixed
-positional schema, cleaned with the same rules as the batch loads (each row must be dated in
-its folder's month) and made visible in Silver's year and month partitions.
+The stream watches the names of files under ``<lake>/landing/YYYY/MM/``. Each batch of new names goes to the
+job that loads late files: those already in Silver's ledger are skipped, the others are cleaned with the
+same rules as in the batch loads (each row must be dated in its folder's month) and added to their months.
 
-Exactly once across restarts: the stream's checkpoint records which files each micro-batch read. A
-batch's kept rows are first written to ``<state>/batches/batch_id=N``, and its finished files are then
-moved one by one into the month folders, under names that carry the batch. A batch that stopped while
-moving goes on with the files that are left, so nothing is added twice, also when the month was compacted
-or corrected in between. The work depends on the batch alone: rows that a month held before are not read.
+Exactly once, across restarts and whoever loaded a file before: the ledger changes together with Silver, so a
+batch that runs again finds its files loaded, or its write half done and finishes it. The work depends on the
+batch alone: rows that a month held before are not read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.functions.rules import FolderMonth
-from stationlake.model import BRONZE_SCHEMA, PARTITION_COLUMNS, RAW_FIELDS, Lake
-from stationlake.operators.clean import to_silver
-from stationlake.sources.bronze import CSV_OPTIONS, MONTH_FOLDER, file_path, with_folder_month
-from stationlake.sources.storage import file_system, names_in, path_exists
-
-
-class _IngestBatch:
-    """The per-micro-batch writer; holds only paths, so it pickles cheaply."""
-
-    def __init__(self, lake: Lake, state: str):
-        self.silver = lake.silver
-        self.batches = f"{state}/batches"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, staged = batch.sparkSession, f"{self.batches}/batch_id={batch_id}"
-        if not path_exists(spark, f"{staged}/_SUCCESS"):
-            kept = to_silver(with_folder_month(batch, pattern=MONTH_FOLDER), FolderMonth())
-            kept.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staged)
-        for year in (name for name in names_in(spark, staged) if name.startswith("year=")):
-            for month in names_in(spark, f"{staged}/{year}"):
-                self._move(spark, f"{staged}/{year}/{month}", f"{self.silver}/{year}/{month}", batch_id)
-
-    def _move(self, spark: SparkSession, source: str, target: str, batch_id: int) -> None:
-        fs, folder = file_system(spark, target)
-        fs.mkdirs(folder)
-        for name in names_in(spark, source):
-            if name.endswith(".parquet"):
-                moved = fs.rename(file_system(spark, f"{source}/{name}")[1], file_system(spark, f"{target}/batch-{batch_id}-{name}")[1])
-                if not moved:
-                    raise OSError(f"could not move {source}/{name} to {target}")
+from stationlake.model import Lake
+from stationlake.plans.jobs import load_new_files
+from stationlake.sources.bronze import LISTING_SCHEMA
 
 
 def start_landing_ingest(
@@ -62,16 +31,16 @@ def start_landing_ingest(
     With ``available_now`` the query processes every file present and stops; otherwise it keeps
     watching the landing folders. Restarting with the same checkpoint resumes where it stopped.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMA).options(**CSV_OPTIONS).option("recursiveFileLookup", "false")
     # Copies can keep old timestamps; by default files a week older than the newest are passed over.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    source = reader.csv(f"{lake.landing.rstrip('/')}/*/*/").select(
-        file_path().alias("file_path"), *RAW_FIELDS
-    )
-    writer = source.writeStream.foreachBatch(_IngestBatch(lake, f"{checkpoint}/ingest")).option(
-        "checkpointLocation", f"{checkpoint}/stream"
-    )
+    names = reader.load(f"{lake.landing.rstrip('/')}/*/*/").select("path")
+    silver = lake.silver
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_new_files(batch.sparkSession, batch, silver, "stream")
+
+    writer = names.writeStream.foreachBatch(load).option("checkpointLocation", f"{checkpoint}/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
 
@@ -11,10 +12,13 @@ from conftest import tables
 from stationlake.__main__ import main
 from stationlake.model import Lake, Period
 from stationlake.plans import jobs
+from stationlake.plans.deliveries import loaded_file_counts
 from stationlake.plans.requests import validate_requests
 from stationlake.sources import silver as store
+from stationlake.sources import writes
 from stationlake.sources.bronze import read_bronze
 from stationlake.sources.tables import read_table
+from stationlake.streaming.ingest import start_landing_ingest
 
 
 def deliver(root: str, month: str, lines: list[str], name: str = "a.csv000") -> None:
@@ -48,41 +52,133 @@ def test_damaged_file_is_an_error_and_stays(spark, workdir):
     assert [f for f in files if os.path.exists(f)] == files
 
 
-def test_partly_written_month_is_loaded_in_full(spark, workdir):
+class Stop(Exception):
+    """A job ends here, as when its machine is lost."""
+
+
+def stop_at(monkeypatch, n: int) -> None:
+    """Let ``n`` files be renamed, then stop."""
+    move, done = writes.move, []
+
+    def counted(*args):
+        if len(done) == n:
+            raise Stop
+        done.append(args)
+        move(*args)
+
+    monkeypatch.setattr(writes, "move", counted)
+    monkeypatch.setattr(writes, "MOVERS", 1)
+
+
+def values(spark, lake) -> dict[int, list[int]]:
+    found: dict[int, list[int]] = {}
+    for r in store.read_silver(spark, lake.silver).collect():
+        found.setdefault(r["month"], []).append(r["value"])
+    return {month: sorted(v) for month, v in found.items()}
+
+
+@pytest.mark.parametrize("moves", range(7))
+def test_a_correction_stopped_anywhere_is_finished(spark, workdir, monkeypatch, moves):
+    """Old files, new files and notes are moved; the correction stops after any number of these."""
+    lake, june_2020 = Lake(workdir), Period(2020, 6)
+    deliver(lake.landing, "2020/06", june([1, 2]))
+    deliver(lake.landing, "2020/07", ["USW00000001,20200705,TMAX,7,,,W,"])
+    jobs.catch_up_months(spark, lake.landing, lake.silver)
+    deliver(lake.landing, "2020/06", june([3, 4, 5]))
+    stop_at(monkeypatch, moves)
+    try:
+        jobs.correct_month(spark, lake.landing, lake.silver, june_2020)
+        assert moves > 3
+    except Stop:
+        assert moves <= 3
+    monkeypatch.undo()
+    half = 0 < moves <= 3
+    assert store.has_period(spark, lake.silver, june_2020) is not half
+    jobs.refresh_gold(spark, lake.silver, lake.gold)  # must not publish a part of June
+    assert values(spark, lake) == {6: [1, 2] if moves == 0 else [3, 4, 5], 7: [7]}
+    report = [tuple(r) for r in jobs.recover_lake(spark, lake).collect()]
+    assert report == ([("correction", "2020-06", "run again")] if moves == 0 else [])
+    assert values(spark, lake) == {6: [3, 4, 5], 7: [7]}
+    assert jobs.recover_lake(spark, lake).count() == 0
+
+
+def test_load_and_compaction_that_stopped_run_again(spark, workdir, monkeypatch):
     lake = Lake(workdir)
     deliver(lake.landing, "2020/06", june(range(20)))
-    staged = store.stage_silver(spark.createDataFrame([], store.SILVER_SCHEMA))
-    assert staged.rows == {}
-    with pytest.raises(InterruptedError), store.marked(spark, lake.silver, [(2020, 6)]):
-        part = jobs.to_silver(read_bronze(spark, f"{lake.landing}/2020/06"), Period(2020, 6)).limit(5)
-        part.drop("year", "month").write.parquet(f"{lake.silver}/{Period(2020, 6).partition}")
-        raise InterruptedError
-    os.makedirs(f"{lake.silver}/year=2021/notes")  # the check must not look at other folders
-    assert jobs.held_months(spark, lake.silver.replace("noaa_parquet", "none"), [Period(2020, 6)]) == set()
-    assert not store.has_period(spark, lake.silver, Period(2020, 6))
-    os.rmdir(f"{lake.silver}/year=2021/notes")
-    os.rmdir(f"{lake.silver}/year=2021")
-    report = jobs.load_month(spark, lake.landing, lake.silver, Period(2020, 6))
-    assert (report.status, report.kept_rows, store.read_silver(spark, lake.silver).count()) == ("loaded", 20, 20)
+    deliver(lake.landing, "2020/07", ["USW00000001,20200705,TMAX,7,,,W,"])
+    jobs.load_month(spark, lake.landing, lake.silver, Period(2020, 7))
+    store.write_silver(store.read_silver(spark, lake.silver), lake.silver, "nothing")
+    stop_at(monkeypatch, 0)
+    for job in (lambda: jobs.load_month(spark, lake.landing, lake.silver, Period(2020, 6)), lambda: jobs.compact_silver(spark, lake.silver)):
+        with pytest.raises(Stop):
+            job()
+    monkeypatch.undo()
+    assert not store.has_period(spark, lake.silver, Period(2020, 6)) and values(spark, lake) == {7: [7, 7]}
+    assert {r["job"] for r in jobs.recover_lake(spark, lake).collect()} == {"monthly", "compaction"}
+    assert values(spark, lake) == {6: list(range(20)), 7: [7, 7]}
+    assert {r["files"] for r in jobs.silver_file_stats(spark, lake.silver).collect()} == {1}
     assert jobs.load_month(spark, lake.landing, lake.silver, Period(2020, 6)).status == "skipped"
 
 
-def test_short_write_raises_and_keeps_the_staged_rows(spark, workdir):
-    rows = read_table(spark, tables("sf0.001"), "obs_silver").where("year = 2019 and month = 1")
-    staged = store.stage_silver(rows)
-    wrong = store.Staged(staged.path, {(2019, 1): staged.total + 1})
-    with pytest.raises(store.ShortWrite):
-        store.publish_silver(spark, wrong, f"{workdir}/silver", "partitions")
-    assert spark.read.parquet(staged.path).count() == staged.total
-    assert not store.has_period(spark, f"{workdir}/silver", Period(2019, 1))
+def test_each_file_enters_once_whoever_loads_it(spark, workdir):
+    lake = Lake(workdir)
+    deliver(lake.landing, "2020/06", june([1]))
+    jobs.load_month(spark, lake.landing, lake.silver, Period(2020, 6))
+    deliver(lake.landing, "2020/06", june([2]), "late [1].csv001")
+    deliver(lake.landing, "2020/07", ["USW00000001,20200705,TMAX,7,,,W,", "USW00000001,20200605,TMAX,8,,,W,"])
+    first = jobs.load_new_files(spark, jobs.delivered_files(spark, lake.landing), lake.silver)
+    assert (first.status, first.raw_rows, first.kept_rows) == ("loaded", 3, 2)
+    assert jobs.load_new_files(spark, jobs.delivered_files(spark, lake.landing), lake.silver).status == "skipped"
+    deliver(lake.landing, "2020/08", ["USW00000001,20200805,TMAX,9,,,W,"])
+    start_landing_ingest(spark, lake, f"{lake.state}/landing").awaitTermination()
+    assert values(spark, lake) == {6: [1, 2], 7: [7], 8: [9]}
+    counts = {r["source_file"]: (r["loaded_by"], r["raw_rows"], r["kept_rows"]) for r in loaded_file_counts(spark, lake).collect()}
+    assert counts == {
+        "landing/2020/06/a.csv000": ("monthly", 1, 1), "landing/2020/06/late [1].csv001": ("monthly", 1, 1),
+        "landing/2020/07/a.csv000": ("monthly", 2, 1), "landing/2020/08/a.csv000": ("stream", 1, 1),
+    }
+
+
+def test_gold_follows_changed_months_alone(spark, workdir, monkeypatch):
+    lake = Lake(workdir)
+    rows = read_table(spark, tables("sf0.001"), "obs_silver").where("year >= 2018")
+    store.write_silver(rows, lake.silver, "table")
+    assert {r["change"] for r in jobs.update_gold(spark, lake.silver, lake.gold).collect()} == {"new"}
+    read, seen = jobs.read_silver, []
+    monkeypatch.setattr(jobs, "read_silver", lambda *args: seen.append(args) or read(*args))
+    assert {r["change"] for r in jobs.update_gold(spark, lake.silver, lake.gold).collect()} == {"same"}
+    assert not seen  # nothing changed, so no row of Silver is read
+
+    store.write_silver(rows.where("year = 2019 and month = 3").withColumn("value", store.F.col("value") + 1), lake.silver, "partitions")
+    shutil.rmtree(f"{lake.silver}/year=2018")  # a year that is taken out of the lake
+    summarized = []
+    monkeypatch.setattr(jobs, "summarize", lambda silver, make=jobs.summarize: summarized.append(silver) or make(silver))
+    changes = {(r["table_name"], r["year"], r["month"]): r["change"] for r in jobs.update_gold(spark, lake.silver, lake.gold).collect()}
+    assert {(r["year"], r["month"]) for r in summarized[0].select("year", "month").distinct().collect()} == {(2019, 3)}
+    assert changes["monthly_precipitation", 2019, 3] == "changed" and changes["monthly_precipitation", 2019, 4] == "same"
+    jobs.refresh_gold(spark, lake.silver, f"{workdir}/full")
+    for name in jobs.GOLD_TABLES:
+        updated, full = (sorted(map(str, store.read_gold(spark, f"{root}/{name}", name).collect())) for root in (lake.gold, f"{workdir}/full"))
+        assert updated == full and not any("year=2018" in row for row in updated)
+
+
+def test_station_lookup_reads_little(spark, workdir):
+    rows = spark.range(60_000).selectExpr(
+        "concat('US', lpad(id % 600, 9, '0')) as station_id", "date'2020-06-01' as obs_date", "'TMAX' as element", "int(id) as value", "string(null) as m_flag",
+        "string(null) as q_flag", "string(null) as s_flag", "string(null) as obs_time", "'US' as country_code", "2020 as year", "int(id % 2) + 6 as month",
+    )
+    store.write_silver(rows.checkpoint(), f"{workdir}/silver", "table")
+    found, share = store.station_records(spark, f"{workdir}/silver", ["US000000007", "us000000007", "none"])
+    assert found.count() == 100 and share < 0.1
 
 
 def test_files_follow_the_size_of_each_month(spark, workdir):
     rows = read_table(spark, tables("sf0.01"), "obs_silver").withColumn("obs_time", store.F.expr("cast(rand(1) as string)"))
-    large = rows.where("year = 2018")
+    large = rows.where("year = 2018").crossJoin(spark.range(6)).drop("id")
     large = large.withColumns({"year": store.F.lit(2019), "month": store.F.lit(1)})
     limit = 30_000
-    store.write_silver(rows.where("year < 2019").unionByName(large), f"{workdir}/silver", "table", file_bytes=limit)
+    rows = rows.where("year < 2019").unionByName(large).repartition(4).checkpoint()
+    store.write_silver(rows, f"{workdir}/silver", "table", file_bytes=limit)
     for folder in glob.glob(f"{workdir}/silver/year=*/month=*"):
         sizes = [os.path.getsize(f) for f in glob.glob(f"{folder}/*.parquet")]
         if folder.endswith("year=2019/month=1"):

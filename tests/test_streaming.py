@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
-from stationlake.model import RAW_FIELDS, SILVER_COLUMNS, Lake, YearRange
+from stationlake.model import SILVER_COLUMNS, Lake, YearRange
 from stationlake.operators import clean, gold
+from stationlake.sources import writes
 from stationlake.sources.silver import read_silver, write_silver
 from stationlake.sources.tables import read_table
 from stationlake.streaming.aggregates import (
@@ -18,7 +19,7 @@ from stationlake.streaming.aggregates import (
     start_drop_reason_counts,
     start_monthly_precipitation,
 )
-from stationlake.streaming.ingest import _IngestBatch, start_landing_ingest
+from stationlake.streaming.ingest import start_landing_ingest
 
 
 def rows_of(df):
@@ -95,24 +96,27 @@ def test_ingest_keeps_corrections_and_takes_old_files(spark, workdir):
     assert _silver_values(spark, lake) == [1, 9]
 
 
-def test_replayed_batch_adds_only_what_is_left(spark, workdir, monkeypatch):
-    """A batch stops after moving one of its two months; that month is compacted before the replay."""
-    lake = Lake(workdir)
-    rows = [(f"file:{workdir}/landing/2022/{m:02}/a.csv", "USW00000001", f"2022{m:02}05", "TMAX", str(m), None, None, "W", None) for m in (1, 2)]
-    batch = spark.createDataFrame(rows, "file_path string, " + ", ".join(f"{c} string" for c in RAW_FIELDS))
-    ingest, move, moved = _IngestBatch(lake, f"{workdir}/_state"), _IngestBatch._move, []
-
-    def stopping(self, *args):
-        if moved:
-            raise InterruptedError
-        moved.append(move(self, *args))
-
-    monkeypatch.setattr(_IngestBatch, "_move", stopping)
-    with pytest.raises(InterruptedError):
-        ingest(batch, 0)
+def test_stopped_batch_adds_only_what_is_left(spark, workdir, monkeypatch):
+    """A batch stops after moving one of its two months; that month is corrected before the stream goes on."""
+    lake, checkpoint = Lake(workdir), f"{workdir}/_state/ingest"
+    for m in (1, 2):
+        _write(workdir, f"landing/2022/{m:02}/a.csv", [f"USW00000001,2022{m:02}05,TMAX,{m},,,W,"])
+    move, moved = writes.move, []
+
+    def stopping(spark, source, target):
+        if source.endswith(".parquet"):
+            if moved:
+                raise InterruptedError
+            moved.append(target)
+        move(spark, source, target)
+
+    monkeypatch.setattr(writes, "move", stopping)
+    monkeypatch.setattr(writes, "MOVERS", 1)
+    with pytest.raises(Exception, match="InterruptedError"):
+        start_landing_ingest(spark, lake, checkpoint).awaitTermination()
     monkeypatch.undo()
     assert len(_silver_values(spark, lake)) == 1
     write_silver(read_silver(spark, lake.silver), lake.silver, replace="partitions")
     for _ in range(2):
-        ingest(batch, 0)
+        start_landing_ingest(spark, lake, checkpoint).awaitTermination()
         assert _silver_values(spark, lake) == [1, 2]
