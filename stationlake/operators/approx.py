@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 HLL_LG_CONFIG_K = 14
 # Rank accuracy of the percentile sketch: relative rank error 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
+# Theta sketch size: 2^13 hashes, about 1.1% relative standard error; smaller sets are held whole.
+THETA_LG_ENTRIES = 13
 
 
 def approx_active_stations(silver: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
@@ -48,3 +50,20 @@ def approx_temperature_quantiles(silver: DataFrame, accuracy: int = PERCENTILE_A
         )
         .orderBy("year", "element")
     )
+
+
+def station_sketches(silver: DataFrame) -> DataFrame:
+    """One sketch of the reporting stations per year and month, of bounded size, that can be joined and intersected."""
+    known = silver.where(F.col("station_id").isNotNull())
+    return known.groupBy("year", "month").agg(F.theta_sketch_agg("station_id", THETA_LG_ENTRIES).alias("stations"))
+
+
+def year_overlap(sketches: DataFrame) -> DataFrame:
+    """For any two years: the estimated stations with rows in both, and in at least one. Years bound the pairs."""
+    years = sketches.groupBy("year").agg(F.theta_union_agg("stations", THETA_LG_ENTRIES).alias("stations"))
+    first, second = (years.select(F.col("year").alias(f"year_{x}"), F.col("stations").alias(x)) for x in "ab")
+    return first.join(F.broadcast(second), F.col("year_a") < F.col("year_b")).select(
+        "year_a", "year_b",
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("approx_both"),
+        F.theta_sketch_estimate(F.theta_union("a", "b", THETA_LG_ENTRIES)).alias("approx_either"),
+    )

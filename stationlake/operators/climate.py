@@ -222,11 +222,11 @@ def station_temperature_trend(silver: DataFrame, min_years: int = 5) -> DataFram
     )
 
 
-def country_temperature_departure(silver: DataFrame, first_year: int = 2010, last_year: int = 2019, min_years: int = 5) -> DataFrame:
-    """How far each month was from normal per country, every station measured against its own normal.
+def station_departures(silver: DataFrame, first_year: int = 2010, last_year: int = 2019, min_years: int = 5) -> DataFrame:
+    """How far each station's monthly mean temperature was from the station's own normal, as ``departure``.
 
-    A station's normal for a calendar month is its mean over the reference years, if it has readings in at
-    least ``min_years`` of them. Each station weighs once, so a change of stations does not look like weather.
+    The normal for a calendar month is the mean over the reference years, for stations with readings in at
+    least ``min_years`` of them.
     """
     months = _temperature_sums(silver, "year", "month")
     normal = (
@@ -236,8 +236,46 @@ def country_temperature_departure(silver: DataFrame, first_year: int = 2010, las
         .where(F.col("years") >= min_years)
     )
     departure = F.col("total") / F.col("n") / 10.0 - F.col("normal_c")
+    return months.join(normal, ["station_id", "element", "month"]).withColumn("departure", departure)
+
+
+def country_temperature_departure(silver: DataFrame, first_year: int = 2010, last_year: int = 2019, min_years: int = 5) -> DataFrame:
+    """How far each month was from normal per country, every station measured against its own normal.
+
+    Each station weighs once, so a change of stations does not look like weather.
+    """
     return (
-        months.join(normal, ["station_id", "element", "month"])
+        station_departures(silver, first_year, last_year, min_years)
         .groupBy("country_code", "year", "month", "element")
-        .agg(F.count(F.lit(1)).alias("stations"), F.round(F.avg(departure), 6).alias("departure_c"))
+        .agg(F.count(F.lit(1)).alias("stations"), F.round(F.avg("departure"), 6).alias("departure_c"))
+    )
+
+
+def station_breakpoints(silver: DataFrame, min_months: int = 24) -> DataFrame:
+    """The month at which each station's temperatures most clearly jumped against its country's other stations.
+
+    A station's monthly departures, less the mean of the others', should stay level; a move or a new instrument
+    shifts them for good. Every split of the series is weighed by how far the means before and after lie from
+    the overall mean, in standard deviations (``statistic``); the strongest split wins, the earliest among
+    equals. ``shift_c`` is the mean after it less the mean before. A series has one value a month, so the windows
+    over it stay small however much a station reports.
+    """
+    country = Window.partitionBy("country_code", "element", "year", "month")
+    others = (F.sum("departure").over(country) - F.col("departure")) / (F.count("*").over(country) - 1)
+    series = Window.partitionBy("station_id", "element")
+    so_far = series.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = (
+        station_departures(silver)
+        .withColumns({"d": F.col("departure") - F.when(F.count("*").over(country) > 1, others), "at": F.make_date("year", "month", F.lit(1))})
+        .where("d is not null")
+        .withColumns({"months": F.count("*").over(series), "mean": F.avg("d").over(series), "spread": F.stddev_pop("d").over(series)})
+        .where((F.col("months") >= min_months) & (F.col("spread") > 1e-6))
+        .withColumns({"k": F.row_number().over(so_far), "before": F.avg("d").over(so_far), "break_month": F.lead("at").over(series.orderBy("at"))})
+        .where("break_month is not null")
     )
+    n, k = F.col("months"), F.col("k")
+    after = (n * F.col("mean") - k * F.col("before")) / (n - k)
+    a, b = ((x - F.col("mean")) / F.col("spread") for x in (F.col("before"), after))
+    split = F.struct((k * a * a + (n - k) * b * b).alias("statistic"), (-k).alias("order"), "break_month", (after - F.col("before")).alias("shift_c"))
+    best = levels.groupBy("station_id", "element", "country_code", "months").agg(F.max(split).alias("best"))
+    return best.select("station_id", "element", "country_code", "months", "best.break_month", "best.statistic", "best.shift_c")

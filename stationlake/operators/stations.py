@@ -219,3 +219,26 @@ def station_monthly_precipitation(silver: DataFrame) -> DataFrame:
         F.count("prcp").alias("prcp_days"),
         F.count_if(F.col("prcp_max") > 0).alias("wet_days"),
     )
+
+
+def station_id_matches(silver: DataFrame, min_readings: int = 10) -> DataFrame:
+    """Pairs of ids under which the same station seems to deliver: in some year both have exactly the same readings.
+
+    A year of readings is reduced to its size and two sums of hashes, and only ids that agree in these meet, so
+    ids are never compared all with all. ``shared_readings`` counts what both have in all years, ``conflicts`` the
+    days and elements that both report without a common value. Repeated readings count once.
+    """
+    reading = ["obs_date", "element", "value"]
+    readings = silver.where("station_id is not null").select("station_id", *reading).distinct()
+    digests = [F.sum(F.xxhash64(*reading, F.lit(seed)).cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    years = readings.groupBy("station_id", F.year("obs_date").alias("year")).agg(F.count("*").alias("n"), *digests).where(F.col("n") >= min_readings)
+    same = ["year", "n", "sum_1", "sum_2"]
+    a, b = (years.select(*same, F.col("station_id").alias(name)) for name in ("station_a", "station_b"))
+    pairs = a.join(b, same).where("station_a < station_b").groupBy("station_a", "station_b").agg(F.count("*").alias("matching_years"))
+    sides = pairs.select("*", F.explode(F.array("station_a", "station_b")).alias("station_id"))
+    days = readings.groupBy("station_id", "obs_date", "element").agg(F.collect_set("value").alias("values"))
+    values = lambda name: F.max(F.when(F.col("station_id") == F.col(name), F.col("values"))).alias(f"values_{name[-1]}")
+    compared = sides.join(days, "station_id").groupBy("station_a", "station_b", "matching_years", "obs_date", "element").agg(values("station_a"), values("station_b"))
+    shared = F.size(F.array_intersect("values_a", "values_b"))
+    both = compared.where("values_a is not null and values_b is not null")
+    return both.groupBy("station_a", "station_b", "matching_years").agg(F.sum(shared).cast("long").alias("shared_readings"), F.count_if(shared == 0).alias("conflicts"))

@@ -19,6 +19,7 @@ from stationlake.functions.rules import FolderMonth, keep_row
 from stationlake.model import GOLD_SCHEMAS, GOLD_TABLES, Lake, Period, YearRange
 from stationlake.operators.clean import reconcile, rejected_rows, to_silver
 from stationlake.operators.gold import GOLD_KEYS, gold_changes, gold_tables, summarize
+from stationlake.plans.summaries import current_summaries
 from stationlake.sources import catalog, writes
 from stationlake.sources.bronze import MONTH_FOLDER, packed_small_files, read_bronze, read_files, read_landing, with_folder_month
 from stationlake.sources.listing import SMALL_FILE_BYTES
@@ -32,7 +33,6 @@ from stationlake.sources.silver import (
     silver_files,
     stage_silver,
     write_gold,
-    write_months,
     write_quarantine,
     write_silver,
 )
@@ -125,45 +125,22 @@ def refresh_gold(spark: SparkSession, silver: str, gold_root: str) -> DataFrame:
     return gold_row_counts(spark, gold_root)
 
 
-def month_versions(spark: SparkSession, silver: str) -> DataFrame:
-    """Each month of Silver with a digest of its files' names and sizes, which any write to the month changes."""
-    file = F.concat_ws(":", F.element_at(F.split("path", "/"), -1), "bytes")
-    return silver_files(spark, silver).groupBy("year", "month").agg(F.sha2(F.array_join(F.array_sort(F.collect_list(file)), ","), 256).alias("version"))
+SUMMARY_SCHEMA = "element string, station_id string, country_code string, n bigint, total bigint, low int, high int"
 
 
 def update_gold(spark: SparkSession, silver: str, gold_root: str) -> DataFrame:
     """Bring the three Gold tables up to date, reading only the Silver months that changed since the last time.
 
-    The station-level summary that Gold is made of is kept by month beside Gold, with the version of the month
-    that it was made from. Months of another version are summarised again; a summary whose month is gone
-    is passed over. The result equals ``refresh_gold``'s. Returns Gold's rows and how each compares with before.
+    The station-level summary that Gold is made of is kept by month beside Gold; see ``plans.summaries``.
+    The result equals ``refresh_gold``'s. Returns Gold's rows and how each compares with before.
     """
-    writes.finish_moves(spark, silver)
     kept = f"{gold_root.rstrip('/')}.summaries"
-    writes.finish_moves(spark, kept)
-    now = {(r["year"], r["month"]): r["version"] for r in month_versions(spark, silver).collect()}
-    known = {(r["year"], r["month"]): r["version"] for r in _summaries(spark, kept).groupBy("year", "month").agg(F.min("version").alias("version")).collect()}
-    changed = [(*month, version) for month, version in now.items() if known.get(month) != version]
-    if changed:
-        versions = F.broadcast(spark.createDataFrame(changed, "year int, month int, version string"))
-        rows = read_silver(spark, silver).where(in_months([month[:2] for month in changed]))
-        write = writes.begin(spark, kept, "summary", "partitions")
-        write_months(summarize(rows).join(versions, ["year", "month"]), write.data, ("element", "station_id"))
-        writes.commit(spark, write)
+    summary = current_summaries(spark, silver, kept, SUMMARY_SCHEMA, summarize, ("element", "station_id"))
     before = {name: _gold_if_any(spark, gold_root, name) for name in GOLD_TABLES}
-    _write_gold_tables(gold_tables(_summaries(spark, kept).where(in_months(now))), gold_root)
+    _write_gold_tables(gold_tables(summary), gold_root)
     return gold_changes(before, {name: read_gold(spark, f"{gold_root.rstrip('/')}/{name}", name) for name in GOLD_TABLES})
 
 
-SUMMARY_SCHEMA = "element string, station_id string, country_code string, n bigint, total bigint, low int, high int, version string, year int, month int"
-
-
-def _summaries(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
-
-
 def _gold_if_any(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
     """A Gold table as it is now, held apart from its files, which are about to be replaced; it is small."""
     path = f"{gold_root.rstrip('/')}/{name}"

@@ -342,6 +342,11 @@ def country_temperature_departure(spark: SparkSession, tables: str) -> DataFrame
     return climate.country_temperature_departure(_silver(spark, tables))
 
 
+def station_breakpoints(spark: SparkSession, tables: str) -> DataFrame:
+    """The month in which each station's temperatures most clearly jumped against its country's other stations."""
+    return climate.station_breakpoints(_silver(spark, tables))
+
+
 def correction_history(spark: SparkSession, tables: str) -> DataFrame:
     """How each reading changed from one delivery of its month to the next, and when each change arrived."""
     landed = _bronze(spark, tables).where(F.col("source_file").startswith("landing/"))

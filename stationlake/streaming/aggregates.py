@@ -15,18 +15,48 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.functions.rules import Scope, drop_reason
 from stationlake.model import DROP_REASONS, KEPT, PRECIPITATION_ELEMENTS
 from stationlake.operators.gold import monthly_precipitation
+from stationlake.sources.storage import names_in, path_exists
 
 STATION_MONTH_KEYS = ("year", "month", "element", "station_id", "country_code")
+TOTALS_SCHEMA = "year int, month int, element string, station_id string, country_code string, n bigint, total bigint, batch_id bigint"
 
 
-class _UpsertLog:
-    """Appends each micro-batch's updated keys under ``batch_id=N``, rewritten whole on replay."""
+#: Batches of totals that are folded into one snapshot.
+SNAPSHOT_BATCHES = 20
 
-    def __init__(self, path: str):
-        self.path = path
+
+def _latest(totals: DataFrame) -> DataFrame:
+    """The newest running total of each key."""
+    newest = F.max_by(F.struct("n", "total", "batch_id"), "batch_id").alias("newest")
+    return totals.groupBy(*STATION_MONTH_KEYS).agg(newest).select(*STATION_MONTH_KEYS, "newest.*")
+
+
+class _TotalsLog:
+    """Keeps running totals: each micro-batch's updated keys, and from time to time a snapshot of all.
+
+    Batch N is written under ``totals/group=G``, where G numbers the groups of ``SNAPSHOT_BATCHES``. The last batch
+    of a group folds it and the snapshot before into ``snapshots/G+1``. Readers take the newest snapshot and the
+    batches after it, so their work doesn't grow with the stream's age. A batch that runs again rewrites the same.
+    """
+
+    def __init__(self, state: str):
+        self.state = state
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        group = batch_id // SNAPSHOT_BATCHES
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{self.state}/totals/group={group}/{batch_id}")
+        if (batch_id + 1) % SNAPSHOT_BATCHES == 0:
+            _latest(self.read(batch.sparkSession, group)).write.mode("overwrite").parquet(f"{self.state}/snapshots/{group + 1}")
+
+    def read(self, spark: SparkSession, group: int) -> DataFrame:
+        """The totals in the snapshot that a group starts from, and in its batches so far."""
+        places = [f"{self.state}/snapshots/{group}", f"{self.state}/totals/group={group}"]
+        found = [place for place in places if path_exists(spark, place)]
+        return spark.read.option("recursiveFileLookup", "true").schema(TOTALS_SCHEMA).parquet(*found)
+
+    def newest(self, spark: SparkSession) -> DataFrame:
+        done = [int(name) for name in names_in(spark, f"{self.state}/snapshots") if path_exists(spark, f"{self.state}/snapshots/{name}/_SUCCESS")]
+        return self.read(spark, max(done, default=0))
 
 
 def start_monthly_precipitation(
@@ -45,7 +75,7 @@ def start_monthly_precipitation(
     )
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_UpsertLog(f"{state}/totals"))
+        .foreachBatch(_TotalsLog(state))
         .option("checkpointLocation", f"{state}/stream")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -54,11 +84,7 @@ def start_monthly_precipitation(
 
 def current_monthly_precipitation(spark: SparkSession, state: str) -> DataFrame:
     """The monthly precipitation table from the latest running totals of every station-month."""
-    log = spark.read.parquet(f"{state}/totals")
-    latest = log.groupBy(*STATION_MONTH_KEYS).agg(
-        F.max_by("n", "batch_id").alias("n"), F.max_by("total", "batch_id").alias("total")
-    )
-    return monthly_precipitation(latest).orderBy("year", "month", "element")
+    return monthly_precipitation(_latest(_TotalsLog(state).newest(spark))).orderBy("year", "month", "element")
 
 
 def start_drop_reason_counts(source: DataFrame, scope: Scope, state: str, available_now: bool = True) -> StreamingQuery:

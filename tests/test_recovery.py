@@ -11,7 +11,7 @@ import pytest
 from conftest import tables
 from stationlake.__main__ import main
 from stationlake.model import Lake, Period
-from stationlake.plans import jobs
+from stationlake.plans import jobs, summaries
 from stationlake.plans.deliveries import loaded_file_counts
 from stationlake.plans.requests import validate_requests
 from stationlake.sources import silver as store
@@ -144,8 +144,8 @@ def test_gold_follows_changed_months_alone(spark, workdir, monkeypatch):
     rows = read_table(spark, tables("sf0.001"), "obs_silver").where("year >= 2018")
     store.write_silver(rows, lake.silver, "table")
     assert {r["change"] for r in jobs.update_gold(spark, lake.silver, lake.gold).collect()} == {"new"}
-    read, seen = jobs.read_silver, []
-    monkeypatch.setattr(jobs, "read_silver", lambda *args: seen.append(args) or read(*args))
+    read, seen = summaries.read_silver, []
+    monkeypatch.setattr(summaries, "read_silver", lambda *args: seen.append(args) or read(*args))
     assert {r["change"] for r in jobs.update_gold(spark, lake.silver, lake.gold).collect()} == {"same"}
     assert not seen  # nothing changed, so no row of Silver is read
 

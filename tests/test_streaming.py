@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from stationlake.operators import clean, gold
 from stationlake.sources import writes
 from stationlake.sources.silver import read_silver, write_silver
 from stationlake.sources.tables import read_table
+from stationlake.streaming import aggregates
 from stationlake.streaming.aggregates import (
     current_drop_reason_counts,
     current_monthly_precipitation,
@@ -26,7 +28,10 @@ def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_streaming_precipitation_survives_a_restart(spark, workdir):
+@pytest.mark.parametrize("batches", [2, 20])
+def test_streaming_precipitation_survives_a_restart(spark, workdir, monkeypatch, batches):
+    """With few batches to a snapshot, the table comes from the last one and what followed."""
+    monkeypatch.setattr(aggregates, "SNAPSHOT_BATCHES", batches)
     silver = read_table(spark, tables("sf0.01"), "obs_silver").select(*SILVER_COLUMNS)
     inbox, state = f"{workdir}/inbox", f"{workdir}/state"
     first, second = silver.randomSplit([0.5, 0.5], seed=5)
@@ -38,6 +43,9 @@ def test_streaming_precipitation_survives_a_restart(spark, workdir):
     start_monthly_precipitation(source, state).awaitTermination()
     expected = gold.monthly_precipitation(gold.as_observations(silver))
     assert rows_of(current_monthly_precipitation(spark, state)) == rows_of(expected)
+    if batches == 2:  # older batches are no longer read
+        shutil.rmtree(f"{state}/totals/group=0")
+        assert rows_of(current_monthly_precipitation(spark, state)) == rows_of(expected)
 
 
 def test_streaming_drop_reasons_equal_the_batch_counts(spark, workdir):
