@@ -5,8 +5,9 @@ A text's score is its mean loss a word under the target model less that under th
 lower, the more it is like the target.
 
 Texts are worked on in chunks. Each chunk sends its distinct words and pairs, as hashes, to the ranges of
-hashes where all chunks' counts are added up, and gets the sums back for its own. So no task needs the
-whole count table, and a common word costs each chunk one entry.
+hashes where all chunks' counts are added up, and gets back how often the others have its own. So no task
+needs the whole count table, and a common word costs each chunk one entry. Most words and pairs are in one
+chunk alone; the zeros that they get back take hardly any space.
 """
 
 from __future__ import annotations
@@ -53,6 +54,15 @@ def numbered(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.
     return grams, places[1 : len(vocabulary) + 1][words], places[len(vocabulary) + 1 :]
 
 
+def counted(grams: int, singles: np.ndarray, pairs: np.ndarray, in_target: np.ndarray) -> np.ndarray:
+    """How often a chunk has each word and pair: in all its texts, and in its target texts. Any word is first."""
+    counts = np.zeros((grams, 2), np.int64)
+    for k, some in enumerate((slice(None), in_target)):
+        counts[:, k] = np.bincount(np.append(singles[1:][some], pairs[some]), minlength=grams)
+        counts[0, k] = len(pairs[some])
+    return counts
+
+
 def text_bytes(docs: DataFrame, text_col: str = "text") -> int:
     return docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
 
@@ -92,10 +102,7 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
             words = np.concatenate([*texts, np.zeros(1, np.uint32)])
             vocabulary = np.array([xxhash.xxh3_64_intdigest(w) for w in numbers], np.uint64)
             grams, singles, pairs = numbered(vocabulary, words)
-            counts = np.zeros((len(grams), 2), np.uint32)
-            for k, some in enumerate((slice(None), np.repeat(targets, sizes))):
-                counts[:, k] = np.bincount(np.append(singles[1:][some], pairs[some]), minlength=len(grams))
-                counts[0, k] = len(pairs[some])
+            counts = counted(len(grams), singles, pairs, np.repeat(targets, sizes)).astype(np.uint32)
             kept = pickle.dumps((ids, targets, sizes, packed(words), packed(vocabulary)))
             yield pa.RecordBatch.from_pydict({"chunk": [chunk], "place": [-1 - chunk], "grams": [kept], "counts": [b""]})
             cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
@@ -105,23 +112,24 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
                     yield pa.RecordBatch.from_pydict({"chunk": [chunk], "place": [place], "grams": [packed(steps)], "counts": [packed(counts[a:b])]})
 
     def add_up(table: pa.Table) -> pa.Table:
-        """Each piece of a range with the sums over all chunks instead of its own counts. What a chunk keeps passes unchanged."""
+        """Each piece of a range with the counts of all other chunks instead of its own. What a chunk keeps passes unchanged."""
         if table["place"][0].as_py() < 0:
             return table
         grams = [np.cumsum(unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in table["grams"]]
-        counts = np.concatenate([unpacked(x.as_py(), np.uint32).reshape(-1, 2) for x in table["counts"]])
+        counts = np.concatenate([unpacked(x.as_py(), np.uint32).reshape(-1, 2) for x in table["counts"]]).astype(np.int64)
         cuts = np.cumsum([len(x) for x in grams])[:-1]
         _, places = np.unique(np.concatenate(grams), return_inverse=True)
         sums = np.stack([np.bincount(places, counts[:, k]) for k in (0, 1)], 1).astype(np.int64)
-        answers = [packed(x) for x in np.split(sums[places], cuts)]
+        answers = [packed(x) for x in np.split(sums[places] - counts, cuts)]
         return pa.table({"chunk": table["chunk"], "place": table["place"], "grams": pa.array([b""] * len(answers)), "counts": pa.array(answers)})
 
     def score(table: pa.Table) -> pa.Table:
         found = sorted(zip(*(table[name].to_pylist() for name in ("place", "grams", "counts"))), key=lambda x: x[0])
         ids, targets, sizes, words, vocabulary = pickle.loads(found[0][1])
         words = unpacked(words, np.uint32)
-        _, singles, pairs = numbered(unpacked(vocabulary, np.uint64), words)
-        n, t = np.concatenate([unpacked(x[2], np.int64).reshape(-1, 2) for x in found[1:]]).T
+        grams, singles, pairs = numbered(unpacked(vocabulary, np.uint64), words)
+        elsewhere = np.concatenate([unpacked(x[2], np.int64).reshape(-1, 2) for x in found[1:]])
+        n, t = (elsewhere + counted(len(grams), singles, pairs, np.repeat(targets, sizes))).T
         doc = np.repeat(np.arange(len(sizes)), sizes)
 
         # A target text's own counts, taken from the target's: of each word, of the word before it, and of the pair.

@@ -24,6 +24,8 @@ GOOD_QUALITY = 0.3
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 2
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
+#: Labelled ids that are sent to every executor at most, about 100 MB there; more are joined by a shuffle.
+BROADCAST_IDS = 4_000_000
 SHARDS = 40
 #: Of 100 texts, so many are rearranged for filling in their middle; and of 100 of those, with the suffix first.
 REARRANGED, SUFFIX_FIRST = 50, 80
@@ -115,6 +117,8 @@ def domain_resemblance(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document resembles those labelled good, against all documents."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     good = read(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    if good.count() <= BROADCAST_IDS:  # spares shuffling the texts to meet their labels
+        good = F.broadcast(good)
     return domain_scores.cross_entropy_difference(docs.join(good, "doc_id", "left"), F.col("good"), n_bytes=domain_scores.text_bytes(docs))
 
 
