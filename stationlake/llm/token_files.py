@@ -43,6 +43,8 @@ CACHED_WORDS = 1_000_000
 CACHED_CHARS = 48
 #: Bytes of ids handed to Spark at a time when files are read.
 BATCH_BYTES = 8 << 20
+#: Stands for a null text id in a file.
+NO_ID = -(1 << 63)
 
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 #: White space to str.split() that Unicode does not count as such.
@@ -74,7 +76,8 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(PUNCTUATION)
-        if stem != word and stem[-1:].isalpha():
+        # Normalising can split a last letter into a letter and a mark, which belongs to the punctuation after it.
+        if stem != word and (last := stem[-1:]).isalpha() and (last.isascii() or self.tokenizer.normalizer.normalize_str(stem)[-1:].isalpha()):
             packed = self[stem] + self[word[len(stem) :]]
         elif word.isascii() and word.isalpha():
             packed = self.merged(word.lower())
@@ -159,7 +162,7 @@ def write_token_files(
     """Encode all texts and write them under ``folder``: ``path, start, n_ids, n_texts`` per file.
 
     ``tokenizer`` is the tokenizer's JSON definition. Each text's ids are followed by ``end_id``; a
-    null text has only that. ``start`` counts the ids in all files before. Texts with equal ids keep
+    null text has only that. Texts with a null id come first. ``start`` counts the ids in all files before. Texts with equal ids keep
     together, in any order. An empty table writes no file.
     """
     checkpoint_root(docs.sparkSession)
@@ -180,7 +183,7 @@ def write_token_files(
             writer.close()
             yield pa.RecordBatch.from_pylist([{"path": path, "first_id": first, "n_ids": n, "n_texts": len(writer.texts)}])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id")
     files = ordered.mapInArrow(write, "path string, first_id long, n_ids long, n_texts long").checkpoint()
     before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -199,7 +202,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
             rows, size, start = [], 0, row["start"]
             with store.open_input_file(inner) as source:
                 for text_id, ids in read_planes(source):
-                    rows.append((text_id, start, ids))
+                    rows.append((None if text_id == NO_ID else text_id, start, ids))
                     start, size = start + len(ids) // 4, size + len(ids)
                     if size >= BATCH_BYTES:
                         yield packed(rows)
@@ -208,9 +211,10 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 yield packed(rows)
 
     def packed(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["doc_id", "start", "ids"])
+        kinds = (pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=["doc_id", "start", "ids"])
 
-    each = files.select("path", "start").repartition("path")
+    each = files.select("path", "start").repartition(max(files.count(), 1))  # a file a task, however short the list
     return each.mapInArrow(read, "doc_id long, start long, ids binary")
 
 

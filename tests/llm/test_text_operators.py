@@ -283,6 +283,27 @@ def test_quality_without_labels_and_on_odd_rows(spark):
     assert {r[0] for r in docs.select(quality.quality_score("text", model)).collect()} == {0.5}
 
 
+def test_words_that_normalising_splits_get_the_tokenizers_ids():
+    """A split last letter leaves a mark, which stays with the punctuation after it."""
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as f:
+        words = token_files.WordIds(f.read())
+    normal = words.tokenizer.normalizer.normalize_str
+    split = [c for c in map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x30000))) if c.isalpha() and not normal(c).isalpha()]
+    texts = [f"{before}{c}{mark}{after}" for c in split[::7] for mark in ".,!)'" for before, after in (("", ""), ("a", "b"))]
+    texts += [f"{c}{mark}" for c in "\u095f\ufb3b" for mark in token_files.PUNCTUATION]
+    wrong = [t for t in texts if words.encode(t) != words.whole(t)]
+    assert len(split) > 50 and not wrong, wrong[:5]
+
+
+def test_token_files_keep_null_ids(spark, workdir):
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as f:
+        definition = f.read()
+    docs = spark.createDataFrame([(None, "one"), (None, None), (-5, "two words"), (3, "")], "doc_id long, text string")
+    found = token_files.read_token_files(token_files.write_token_files(docs, f"file://{workdir}/ids", definition, 2)).collect()
+    assert sorted((r.doc_id is not None, r.doc_id or 0) for r in found) == [(False, 0), (False, 0), (True, -5), (True, 3)]
+    assert sorted(r.start for r in found)[0] == 0 and max((r.start, r.doc_id) for r in found)[1] == 3
+
+
 def test_domain_scores_tell_target_texts_apart(spark):
     rng = random.Random(12)
     rows = [some_text(rng, 40) if i % 2 else "".join(rng.choices("qxzjk ", k=200)) for i in range(60)] + ODD_TEXTS
