@@ -187,7 +187,9 @@ def repair(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
         kind = pa.struct([("cost", pa.int64()), ("illegal", pa.int64()), ("edits", pa.list_(struct))])
         return pa.array([_edited(x.as_py()) for x in conversations], kind)
 
-    searched = parts.groupBy("conv_id").agg(in_order(F.struct("first", "messages")).alias("parts")).withColumn("found", edited("parts")).checkpoint()
+    # A number of its own keeps Spark from merging these few bytes, and the whole search, into one task.
+    spread = parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "conv_id")
+    searched = spread.groupBy("conv_id").agg(in_order(F.struct("first", "messages")).alias("parts")).withColumn("found", edited("parts")).checkpoint()
     coded_all = F.array_join("parts.messages", "")
     count = lambda letter: (F.length(coded_all) - F.length(F.replace(coded_all, F.lit(letter), F.lit("")))).cast("long")
     turns_held = rows.groupBy(F.col("conv_id").alias("id")).agg((F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"))
