@@ -23,8 +23,8 @@ from stationlake.llm.char_ngrams import SYMBOLS, losses, ngrams
 from stationlake.session import checkpoint_root
 
 ORDER = 3
-#: N-grams overlap, so a text counts as at most this many independent characters.
-TEXT_CHARACTERS = 40
+#: A text's first characters count in full. Of those that follow, one in ``ORDER`` does, as n-grams overlap.
+FULL_CHARACTERS = 40
 #: Pages that a wider group's shares are worth in a narrower one.
 SMOOTHING = 4.0
 
@@ -67,7 +67,8 @@ def text_evidence(page: str | Column, models: np.ndarray) -> Column:
             for grams in ngrams(visible_text(page.as_py()), ORDER):
                 total += models[:, grams].sum(1, dtype=np.float64)
                 size += len(grams)
-            rows.append((-total / max(size, 1) * min(size, TEXT_CHARACTERS)).tolist())
+            weight = min(size, FULL_CHARACTERS) + max(size - FULL_CHARACTERS, 0) / ORDER
+            rows.append((-total / max(size, 1) * weight).tolist())
         return pa.array(rows, pa.list_(pa.float64()))
 
     return weigh(page)

@@ -351,6 +351,18 @@ def test_domain_scores_equal_their_definition_in_any_chunks(spark, monkeypatch):
     assert np.allclose([(r.target_loss, r.background_loss) for r in found], expected)
 
 
+def test_a_long_page_keeps_its_language_on_a_host_of_a_similar_one(spark):
+    """Two made-up languages that differ in how common two letters are, so it takes many characters to tell."""
+    rng = random.Random(15)
+    shares = {"aa": (6, 4, 4, 4, 4, 4), "bb": (4, 6, 4, 4, 4, 4)}
+    written = lambda lang, n: "".join(rng.choices("abcde ", shares[lang], k=n))
+    docs = spark.createDataFrame([(written(lang, 20_000), lang) for lang in shares for _ in range(3)], "text string, lang string")
+    rows = [(i, "https://one.example.com/", written("aa", 3000)) for i in range(60)] + [(60, "https://one.example.com/", written("bb", 3000))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.language for r in page_language.page_languages(pages, *page_language.fit_languages(docs)).collect()}
+    assert found == {i: "aa" for i in range(60)} | {60: "bb"}
+
+
 def test_page_language_uses_markup_and_host_where_text_is_short(spark):
     english, german = "the house and the river were there with them ", "der Fluss und das Haus waren nicht weit von ihnen "
     docs = spark.createDataFrame([(english * 9, "en"), (german * 9, "de"), ("x", None)], "text string, lang string")
