@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.model import Lake, Period, YearRange
 from stationlake.plans import jobs
+from stationlake.plans.deliveries import apply_corrections
 from stationlake.plans.requests import replay_requests
 from stationlake.sources import catalog
 from stationlake.streaming.ingest import start_landing_ingest
 
 MONTH_JOBS = ("month", "correct", "load")
-JOBS = ("backfill", *MONTH_JOBS, "catch-up", "replay", "refresh", "compact", "quarantine", "ingest", "register")
+JOBS = ("backfill", *MONTH_JOBS, "catch-up", "replay", "refresh", "compact", "quarantine", "ingest", "late", "redeliver", "recover", "register")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--year", type=int)
     p.add_argument("--month", type=int)
     p.add_argument("--requests", help="Parquet table of load requests")
+    p.add_argument("--redelivered", help="Parquet table of months delivered again, with delivered_at")
     p.add_argument("--database", help="SQL database to register the tables in")
     return p
 
@@ -53,7 +55,8 @@ def _parser() -> argparse.ArgumentParser:
 def _refreshed(spark: SparkSession, lake: Lake, report: jobs.LoadReport | None) -> DataFrame:
     if report:
         print(report)
-    return jobs.run_summary(spark, lake, report, jobs.refresh_gold(spark, lake.silver, lake.gold))
+    jobs.update_gold(spark, lake.silver, lake.gold)
+    return jobs.run_summary(spark, lake, report, jobs.gold_row_counts(spark, lake.gold))
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -82,6 +85,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     elif args.job == "ingest":
         start_landing_ingest(spark, lake, f"{lake.state}/landing").awaitTermination()
         return _refreshed(spark, lake, None)
+    elif args.job == "late":
+        return _refreshed(spark, lake, jobs.load_new_files(spark, jobs.delivered_files(spark, lake.landing), lake.silver))
+    elif args.job == "redeliver":
+        apply_corrections(spark, spark.read.parquet(args.redelivered), lake.silver).orderBy("delivered_at").show(1000, truncate=False)
+        return _refreshed(spark, lake, None)
+    elif args.job == "recover":
+        return jobs.recover_lake(spark, lake)
     return None
 
 
@@ -91,6 +101,8 @@ def main(argv: list[str] | None = None) -> int:
         raise SystemExit("--year and --month are required")
     if args.job == "replay" and not args.requests:
         raise SystemExit("--requests is required")
+    if args.job == "redeliver" and not args.redelivered:
+        raise SystemExit("--redelivered is required")
     if args.job == "register" and not args.database:
         args.database = "weather"
     spark = SparkSession.builder.appName(f"stationlake-{args.job}").getOrCreate()

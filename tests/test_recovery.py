@@ -220,3 +220,20 @@ def test_command_line_with_separate_places_and_catalog(spark, workdir, capsys):
     assert main(["refresh", *places, "--database", name]) == 0
     assert main(["month", *places, "--year", "2020", "--month", "7", "--database", name]) == 0
     assert spark.sql(f"SELECT count(*) FROM {name}.silver_noaa_observations").first()[0] == 3
+
+
+def test_command_line_applies_redeliveries_and_late_files(spark, workdir, capsys):
+    deliver(f"{workdir}/landing", "2020/06", june([1, 2]))
+    assert main(["month", "--lake", workdir, "--year", "2020", "--month", "6"]) == 0
+    rows = [("redelivery/2020/06/a.csv000", "USW00000001", "20200605", "TMAX", v, None, None, "W", None, day) for v, day in (("7", 1), ("x", 2))]
+    columns = "source_file string, station_id string, obs_date string, element string, value string, m_flag string, q_flag string, s_flag string, obs_time string, day int"
+    again = spark.createDataFrame(rows, columns).selectExpr("* except (day)", "timestamp'2020-08-01' + make_interval(0, 0, 0, day) as delivered_at")
+    again.write.parquet(f"{workdir}/again")
+    assert main(["redeliver", "--lake", workdir, "--redelivered", f"{workdir}/again"]) == 0
+    printed = capsys.readouterr().out
+    assert "applied" in printed and "rejected" in printed
+    deliver(f"{workdir}/landing", "2020/06", june([9]), "b.csv001")
+    assert main(["late", "--lake", workdir]) == 0 and values(spark, Lake(workdir)) == {6: [7, 9]}
+    assert main(["recover", "--lake", workdir]) == 0
+    with pytest.raises(SystemExit, match="redelivered"):
+        main(["redeliver", "--lake", workdir])
