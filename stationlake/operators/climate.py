@@ -7,6 +7,8 @@ day, bounding every window partition by the days of a station's span.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -279,3 +281,32 @@ def station_breakpoints(silver: DataFrame, min_months: int = 24) -> DataFrame:
     split = F.struct((k * a * a + (n - k) * b * b).alias("statistic"), (-k).alias("order"), "break_month", (after - F.col("before")).alias("shift_c"))
     best = levels.groupBy("station_id", "element", "country_code", "months").agg(F.max(split).alias("best"))
     return best.select("station_id", "element", "country_code", "months", "best.break_month", "best.statistic", "best.shift_c")
+
+
+#: Euler's constant, the mean of the standard Gumbel distribution.
+GUMBEL_MEAN = 0.5772156649
+RETURN_YEARS = (10, 50, 100)
+
+
+def rain_return_levels(silver: DataFrame, min_years: int = 5) -> DataFrame:
+    """The daily rainfall that each station exceeds once in 10, 50 and 100 years on average.
+
+    A Gumbel distribution is fitted by its moments to the largest plausible day of each year. Years without
+    readings in all four quarters are left out, since their wettest day may be missing, and so are stations
+    with fewer than ``min_years`` years or the same maximum in all. Repeated rows change nothing.
+    """
+    year = (
+        silver.where((F.col("element") == "PRCP") & F.col("station_id").isNotNull() & is_plausible())
+        .groupBy("station_id", "year")
+        .agg(F.max("value").alias("highest"), *(F.max(F.ceil(F.col("month") / 3) == q).alias(f"q{q}") for q in range(1, 5)))
+        .where("q1 and q2 and q3 and q4")
+    )
+    highest = F.col("highest") / 10.0
+    fitted = (
+        year.groupBy("station_id")
+        .agg(F.count("*").alias("years"), F.max(highest).alias("highest_mm"), F.min(highest).alias("lowest"), F.avg(highest).alias("mean"), F.stddev_samp(highest).alias("spread"))
+        .where((F.col("years") >= min_years) & (F.col("lowest") < F.col("highest_mm")))
+    )
+    scale = F.col("spread") * math.sqrt(6) / math.pi
+    levels = [(F.col("mean") - scale * (GUMBEL_MEAN + math.log(-math.log(1 - 1 / t)))).alias(f"level_{t}y_mm") for t in RETURN_YEARS]
+    return fitted.select("station_id", "years", "highest_mm", *levels)

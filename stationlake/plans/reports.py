@@ -347,6 +347,11 @@ def station_breakpoints(spark: SparkSession, tables: str) -> DataFrame:
     return climate.station_breakpoints(_silver(spark, tables))
 
 
+def rain_return_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily rainfall that each station exceeds once in 10, 50 and 100 years."""
+    return climate.rain_return_levels(_silver(spark, tables))
+
+
 def correction_history(spark: SparkSession, tables: str) -> DataFrame:
     """How each reading changed from one delivery of its month to the next, and when each change arrived."""
     landed = _bronze(spark, tables).where(F.col("source_file").startswith("landing/"))
