@@ -263,6 +263,29 @@ def test_largest_inner_products_equal_brute_force(spark, monkeypatch):
     assert metric_tree.top_inner_products(vectors.where("false"), F.lit(True)).count() == 0
 
 
+def test_clustered_vectors_are_found_without_opening_every_node(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = rng.integers(-900, 900, (12, 8))
+    points = (centres[rng.integers(0, 12, 3000)] + rng.integers(-9, 9, (3000, 8))).astype(float)
+    extended = np.column_stack([points, np.sqrt((points**2).sum(1).max() - (points**2).sum(1))])
+    ids, asked = np.arange(3000), np.column_stack([points[:40], np.zeros(40)])
+    multiplied = []
+    take = metric_tree.Search.take
+    monkeypatch.setattr(metric_tree, "LEAF_ENTRIES", 50)
+    monkeypatch.setattr(metric_tree.Search, "take", lambda self, *args: (multiplied.append(args[2].size), take(self, *args)))
+    root = metric_tree.build(ids, extended, extended.mean(0), rng)
+    found = metric_tree.Search(root, ids[:40], asked, np.full(40, -np.inf), 5)
+    products = asked @ extended.T
+    products[ids[:40], ids[:40]] = -np.inf
+    assert found.ids.reshape(40, 5).tolist() == [np.lexsort((ids, -row))[:5].tolist() for row in products]
+    assert sum(multiplied) < 0.5 * products.size
+
+    rows = [(int(i), x.astype(int).tolist()) for i, x in zip(ids, points)] + [(None, [9999] * 8), (5000, [9999, None])]
+    monkeypatch.setattr(metric_tree, "TREE_ROWS", 300)
+    everywhere = metric_tree.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") < 40, 5)
+    assert [r.vec_id for r in everywhere.orderBy("query_id", "rank").collect()] == found.ids.tolist()
+
+
 def test_repeated_rows_take_part_in_a_search_once(spark):
     vectors = spark.createDataFrame([(i, [i, 1]) for i in range(40)], "vec_id long, vector array<long>")
     repeated = vectors.unionByName(vectors.where("vec_id in (3, 39)"))
