@@ -7,12 +7,13 @@ rejected and changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import blank_to_null, parse_date, parse_int
-from stationlake.functions.rules import FolderMonth, keep_row
-from stationlake.model import Lake, YearRange
+from stationlake.functions.rules import FolderMonth, is_element, keep_row
+from stationlake.functions.units import tenths_of_mm
+from stationlake.model import PRECIPITATION_ELEMENTS, Lake, Period, YearRange
 from stationlake.operators.clean import to_silver
 from stationlake.session import checkpoint_root
 from stationlake.sources import writes
@@ -24,16 +25,20 @@ FOLDER = ("folder_year", "folder_month")
 READING = ("station_id", "obs_date", "element")
 
 
+def load_time(year="folder_year", month="folder_month") -> Column:
+    """When a month's scheduled load runs and reports are made: 06:00 UTC on the 2nd of the next month."""
+    return F.concat(F.add_months(F.make_date(year, month, F.lit(2)), 1).cast("string"), F.lit(" 06:00:00+00:00")).cast("timestamp")
+
+
 def late_files(files: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each ``source_file`` with its folder's month and whether it missed the scheduled load.
 
-    A month is loaded at 06:00 UTC on the 2nd of the next one, with the files there by then. A file
-    counts from its first arrival; one without a recorded arrival is late.
+    A month is loaded at its ``load_time``, with the files there by then. A file counts from its first
+    arrival; one without a recorded arrival is late.
     """
     first = arrivals.groupBy("source_file").agg(F.min("arrived_at").alias("arrived_at"))
-    loaded = F.concat(F.add_months(F.make_date(*FOLDER, F.lit(2)), 1).cast("string"), F.lit(" 06:00:00+00:00")).cast("timestamp")
     known = with_folder_month(files.select("source_file").distinct(), "source_file", MONTH_FOLDER).join(first, "source_file", "left")
-    return known.select("source_file", *FOLDER, F.coalesce(F.col("arrived_at") > loaded, F.lit(True)).alias("late"))
+    return known.select("source_file", *FOLDER, F.coalesce(F.col("arrived_at") > load_time(), F.lit(True)).alias("late"))
 
 
 def loaded_file_counts(spark: SparkSession, lake: Lake, years: YearRange = YearRange()) -> DataFrame:
@@ -83,11 +88,14 @@ def apply_corrections(spark: SparkSession, redelivered: DataFrame, silver: str)
     return report
 
 
-def _kept_readings(raw: DataFrame, *more: str) -> DataFrame:
+def _kept_rows(raw: DataFrame, *more: str) -> DataFrame:
     kept = with_folder_month(raw, "source_file", MONTH_FOLDER).where(keep_row(FolderMonth()))
     value = parse_int(F.col("value").cast("string"))
-    rows = kept.select(blank_to_null(F.col("station_id")).alias("station_id"), parse_date("obs_date").alias("obs_date"), "element", value.alias("value"), *FOLDER, *more)
-    return rows.where("station_id is not null")
+    return kept.select(blank_to_null(F.col("station_id")).alias("station_id"), parse_date("obs_date").alias("obs_date"), "element", value.alias("value"), *FOLDER, *more)
+
+
+def _kept_readings(raw: DataFrame, *more: str) -> DataFrame:
+    return _kept_rows(raw, *more).where("station_id is not null")
 
 
 def reading_changes(first: DataFrame, redelivered: DataFrame) -> DataFrame:
@@ -120,3 +128,55 @@ def reading_changes(first: DataFrame, redelivered: DataFrame) -> DataFrame:
     )
     change = F.when(F.col("values_before").isNull(), "added").when(F.col("values_after").isNull(), "withdrawn").otherwise("changed")
     return compared.join(versions, [*FOLDER, "version"]).select(*READING, "delivered_at", change.alias("change"), "values_before", "values_after")
+
+
+def precipitation_vintages(first: DataFrame, arrivals: DataFrame, redelivered: DataFrame, months: tuple[Period, Period]) -> DataFrame:
+    """Each month's rain and snow totals as they stood at every monthly report.
+
+    Reports are made at the ``load_time`` of each month from the first to the last of ``months``, and cover
+    the months that had ended. Until a usable redelivery arrives, a month is known by the rows of its first
+    deliveries' files that had arrived; files without a recorded arrival never count. From then on it is
+    known by its newest usable redelivery alone.
+
+    Rows are summed once, by the report that first knew them, and only those sums are added up over the
+    reports. A station counts from the first report that knew a row of it.
+    """
+    spark = first.sparkSession
+    start, end = (F.make_date(F.lit(m.year), F.lit(m.month), F.lit(1)) for m in months)
+    day = spark.range(1).select(F.explode(F.sequence(start, end, F.expr("interval 1 month"))).alias("day"))
+    reports = F.broadcast(day.select(load_time(F.year("day"), F.month("day")).alias("reported_at")))
+    rain, month = is_element(*PRECIPITATION_ELEMENTS), [*FOLDER, "element"]
+    sums = [F.sum(tenths_of_mm("element", "value")).alias("tenths"), F.count("*").alias("record_count")]
+
+    arrived = arrivals.groupBy("source_file").agg(F.min("arrived_at").alias("arrived_at"))
+    by_file = _kept_rows(first, "source_file").where(rain).groupBy(*month, "station_id", "source_file").agg(*sums)
+    known = by_file.join(arrived, "source_file").withColumn("since", F.greatest("arrived_at", load_time()))
+    debut = F.row_number().over(Window.partitionBy(*month, "station_id").orderBy("since")) == 1
+    steps = (
+        known.groupBy(*month, "station_id", "since")
+        .agg(F.sum("tenths").alias("tenths"), F.sum("record_count").alias("record_count"))
+        .withColumn("debut", debut & F.col("station_id").isNotNull())
+        .groupBy(*month, "since")
+        .agg(F.sum("tenths").alias("tenths"), F.count_if("debut").alias("station_count"), F.sum("record_count").alias("record_count"))
+    )
+    figures = ("tenths", "station_count", "record_count")
+    from_files = steps.join(reports, F.col("since") <= F.col("reported_at")).groupBy("reported_at", *month).agg(*(F.sum(x).alias(x) for x in figures))
+
+    usable = redeliveries(redelivered).where("kept_rows > 0").select(*FOLDER, "delivered_at")
+    newest = (
+        usable.join(reports, F.greatest("delivered_at", load_time()) <= F.col("reported_at"))
+        .groupBy("reported_at", *FOLDER)
+        .agg(F.max("delivered_at").alias("delivered_at"))
+    )
+    versions = (
+        _kept_rows(redelivered, "delivered_at").where(rain)
+        .groupBy(*month, "delivered_at", "station_id").agg(*sums)
+        .groupBy(*month, "delivered_at")
+        .agg(F.sum("tenths").alias("tenths"), F.count("station_id").alias("station_count"), F.sum("record_count").alias("record_count"))
+    )
+    from_versions = versions.join(newest, [*FOLDER, "delivered_at"]).select("reported_at", *month, *figures)
+    stands = from_files.join(newest, ["reported_at", *FOLDER], "left_anti").unionByName(from_versions)
+    return stands.select(
+        "reported_at", F.col("folder_year").alias("year"), F.col("folder_month").alias("month"), "element",
+        (F.col("tenths").cast("double") / 10).alias("total_mm"), "station_count", "record_count",
+    )

@@ -2,7 +2,7 @@
 
 Each function takes a session and a folder holding the lake's tables as Parquet
 (``obs_bronze``: raw delivered rows with their source file; ``obs_silver``: cleaned Silver;
-``obs_redelivered``: corrected months; ``lake_objects``: an object listing; ``load_requests``: the workflow's trigger log) and returns
+``obs_redelivered``: corrected months; ``file_arrivals``: when files landed; ``lake_objects``: an object listing; ``load_requests``: the workflow's trigger log) and returns
 the report as a DataFrame. Gold reports also publish their table, as the refresh job does.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationlake.model import Period, YearRange
 from stationlake.operators import approx, clean, climate, gold, models, profile, quality, stations
-from stationlake.plans.deliveries import reading_changes
+from stationlake.plans import deliveries
 from stationlake.plans.requests import validate_requests
 from stationlake.session import checkpoint_root, scratch_folder
 from stationlake.sources import listing
@@ -21,6 +21,8 @@ from stationlake.sources.silver import read_gold, read_quarantine, write_gold, w
 from stationlake.sources.tables import read_table
 
 HISTORY_YEARS = YearRange(2010, 2019)
+#: The first and last month whose load is followed by a report on revisions.
+REPORTED_MONTHS = (Period(2020, 1), Period(2022, 2))
 
 
 def _bronze(spark: SparkSession, tables: str) -> DataFrame:
@@ -355,4 +357,11 @@ def rain_return_levels(spark: SparkSession, tables: str) -> DataFrame:
 def correction_history(spark: SparkSession, tables: str) -> DataFrame:
     """How each reading changed from one delivery of its month to the next, and when each change arrived."""
     landed = _bronze(spark, tables).where(F.col("source_file").startswith("landing/"))
-    return reading_changes(landed, read_table(spark, tables, "obs_redelivered"))
+    return deliveries.reading_changes(landed, read_table(spark, tables, "obs_redelivered"))
+
+
+def precipitation_vintages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's precipitation as it stood at every monthly report, to see how late files and corrections revised it."""
+    landed = _bronze(spark, tables).where(F.col("source_file").startswith("landing/"))
+    arrivals, redelivered = (read_table(spark, tables, name) for name in ("file_arrivals", "obs_redelivered"))
+    return deliveries.precipitation_vintages(landed, arrivals, redelivered, REPORTED_MONTHS)

@@ -21,7 +21,8 @@ def test_report_matches_reference_sql(spark, name):
 @pytest.mark.parametrize(
     "name",
     ["silver_clean", "drop_reason_counts", "monthly_precipitation", "station_coverage", "duplicate_observations",
-     "silver_dedup", "station_activity_span", "request_validation", "misrouted_rows", "flag_frequencies", "correction_history"],
+     "silver_dedup", "station_activity_span", "request_validation", "misrouted_rows", "flag_frequencies", "correction_history",
+     "precipitation_vintages"],
 )
 def test_report_matches_reference_sql_on_odd_rows(spark, name):
     folder = tables("odd")
