@@ -41,18 +41,28 @@ class QualityModel:
     prior: float  # for texts that resemble no labelled one
 
 
+def repeated_words(text: bytes) -> int:
+    """How many words equal the word before."""
+    repeats, at, last = 0, 0, []
+    while at < len(text):
+        end = text.find(b" ", at + BLOCK_BYTES)
+        end = len(text) if end < 0 else end
+        words = last + text[at:end].split()
+        repeats += sum(map(eq, words, words[1:]))
+        at, last = end, words[-1:]
+    return repeats
+
+
 def text_weights(text: str | None) -> np.ndarray:
     """Damped counts of hashed byte trigrams and of repeated words over the whole text."""
     text = (text or "").encode()
     data = np.frombuffer(text, np.uint8).astype(np.uint32)
-    counts, repeats = np.zeros(TRIGRAMS, np.int64), 0
+    counts = np.zeros(TRIGRAMS, np.int64)
     for at in range(0, max(len(data) - 2, 0), BLOCK_BYTES):
         part = data[at : at + BLOCK_BYTES + 2]
         trigrams = part[:-2] << 16 | part[1:-1] << 8 | part[2:]
         counts += np.bincount(trigrams * np.uint32(2654435761) >> np.uint32(20), minlength=TRIGRAMS)
-        words = text[at : at + BLOCK_BYTES].split()
-        repeats += sum(map(eq, words, words[1:]))
-    return np.log1p(np.append(counts, repeats)).astype(np.float32) * FEATURE_WEIGHTS
+    return np.log1p(np.append(counts, repeated_words(text))).astype(np.float32) * FEATURE_WEIGHTS
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

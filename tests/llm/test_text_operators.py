@@ -300,6 +300,15 @@ def test_quality_of_held_out_documents(spark):
     assert (found.predicted == found.quality).mean() > 0.97 and (found.predicted[found.quality == 0] == 0).mean() > 0.9
 
 
+@pytest.mark.parametrize("block", [1, 7, 1 << 20])
+def test_words_repeated_across_blocks_count(monkeypatch, block):
+    monkeypatch.setattr(quality, "BLOCK_BYTES", block)
+    text = "so so  it it it\tgoes \n goes on and on and and é é "
+    words = text.split()
+    assert quality.repeated_words(text.encode()) == sum(a == b for a, b in zip(words, words[1:])) == 6
+    assert quality.repeated_words(b"") == quality.repeated_words(b"  ") == 0
+
+
 def test_quality_without_labels_and_on_odd_rows(spark):
     docs = texts(spark, ODD_TEXTS)
     model = quality.fit_quality(docs.select("text", F.lit(None).cast("int").alias("quality")))
