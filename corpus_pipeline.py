@@ -20,9 +20,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, queries.NEAR_DUPLICATE_SHINGLE)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id come after all others. Where ids are equal, a hash of the row decides, and of
+    repeated rows one stays.
+    """
+    missing = F.col("doc_id").isNull()
+    key = F.struct(missing.alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("row"))
+    rows = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(rows, queries.NEAR_DUPLICATE_SHINGLE, id_col="_key")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
+    return rows.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
