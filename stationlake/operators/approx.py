@@ -9,23 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HLL sketch size: 2^14 buckets, about 0.8% relative standard error. Below a few thousand
-# distinct values the sketch keeps a list of 26-bit hashes instead of buckets, so small counts
-# are exact unless two station ids share a hash.
-HLL_LG_CONFIG_K = 14
 # Rank accuracy of the percentile sketch: relative rank error 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
-# Theta sketch size: 2^13 hashes, about 1.1% relative standard error; smaller sets are held whole.
+# Theta sketch size: 2^13 hashes of 63 bits, about 1.1% relative standard error; smaller sets are held
+# whole, so their counts are exact.
 THETA_LG_ENTRIES = 13
 
 
-def approx_active_stations(silver: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
-    """Estimated distinct reporting stations per year and month, with the exact row count."""
+def approx_active_stations(silver: DataFrame) -> DataFrame:
+    """Estimated distinct reporting stations per year and month, exact for up to some thousands, with the exact row count."""
     return (
         silver.where(F.col("station_id").isNotNull())
         .groupBy("year", "month")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("station_id", lg_config_k)).alias("approx_stations"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("station_id", THETA_LG_ENTRIES)).alias("approx_stations"),
             F.count(F.lit(1)).alias("rows"),
         )
         .orderBy("year", "month")

@@ -187,6 +187,38 @@ def dry_spell_lengths(silver: DataFrame) -> DataFrame:
     )
 
 
+def heat_waves(silver: DataFrame, min_days: int = 3, min_known_days: int = 30) -> DataFrame:
+    """Runs of at least ``min_days`` days in a row that were hot for their station and time of year.
+
+    A day's temperature is its highest plausible TMAX reading. A day is hot above its station's 90th
+    percentile for the calendar month: the lowest temperature that nine in ten of that month's days, over
+    all years, do not exceed. Calendar months with fewer than ``min_known_days`` days have none. A missing
+    day ends a run. ``excess_degree_days`` adds up how far the days were above their percentile.
+    """
+    days = (
+        silver.where((F.col("element") == "TMAX") & F.col("station_id").isNotNull() & is_plausible())
+        .groupBy("station_id", "month", "obs_date")
+        .agg(F.max("value").alias("high"))
+    )
+    like = Window.partitionBy("station_id", "month")
+    usual = F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY high) OVER (PARTITION BY station_id, month)").cast("int")
+    hot = days.withColumn("known", F.count("*").over(like)).withColumn("usual", usual).where((F.col("known") >= min_known_days) & (F.col("high") > F.col("usual")))
+    position = F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
+    return (
+        hot.withColumn("run", F.unix_date("obs_date") - position)
+        .groupBy("station_id", "run")
+        .agg(
+            F.min("obs_date").alias("first_day"),
+            F.max("obs_date").alias("last_day"),
+            F.count("*").cast("int").alias("days"),
+            (F.max("high") / 10.0).alias("peak_c"),
+            (F.sum(F.col("high") - F.col("usual")) / 10.0).alias("excess_degree_days"),
+        )
+        .where(F.col("days") >= min_days)
+        .drop("run")
+    )
+
+
 def _temperature_sums(silver: DataFrame, *keys: str) -> DataFrame:
     """Plausible TMAX and TMIN readings of named stations: ``total`` (tenths of a degree) and ``n`` per station and ``keys``.
 

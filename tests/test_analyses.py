@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import random
+import shutil
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from compare import assert_same
 from conftest import tables
 from stationlake.model import SILVER_SCHEMA
-from stationlake.operators import approx, models, quality
+from stationlake.operators import approx, climate, models, quality
 from stationlake.plans import reports
 from stationlake.sources.tables import read_table
 
@@ -140,3 +143,33 @@ def test_anomaly_join_has_one_row_per_day_and_reading(spark):
     rows = [("AAX00000001", dt.date(2019, 1, d), "TMAX", 500 if d == 31 else d % 3) for d in range(1, 32)] * 100
     out = quality.temperature_anomalies(silver_rows(spark, rows))
     assert out.count() == 100 and out.distinct().count() == 1
+
+
+def test_heat_waves_end_at_a_missing_day(spark):
+    first = dt.date(2020, 7, 1)
+    usual = [("XX1", dt.date(year, 7, day), "TMAX", 200) for year in range(2010, 2016) for day in range(1, 32)]
+    hot = [("XX1", first + dt.timedelta(i), "TMAX", 300 + i) for i in (0, 1, 2, 4, 5, 10, 11, 12, 13)]
+    rare = [("XX2", first + dt.timedelta(i), "TMAX", 100 + i) for i in range(20)]
+    odd = [(None, first, "TMAX", 400), ("XX1", first + dt.timedelta(3), "TMAX", -9999), ("XX1", first, "TMAX", 250)]
+    found = climate.heat_waves(silver_rows(spark, usual + hot + rare + odd)).orderBy("first_day").collect()
+    assert [tuple(r) for r in found] == [
+        ("XX1", first, dt.date(2020, 7, 3), 3, 30.2, 30.3),
+        ("XX1", dt.date(2020, 7, 11), dt.date(2020, 7, 14), 4, 31.3, 44.6),
+    ]
+
+
+def test_heat_waves_match_reference_sql(spark, workdir):
+    # Made-up daily readings that drift from day to day, so that hot days follow each other.
+    rng, rows = random.Random(4), []
+    for station in ("XX1", "XX2", "XX3"):
+        high = 200
+        for i in range(1500):
+            high = round(200 + 0.8 * (high - 200) + rng.gauss(0, 30))
+            if rng.random() > 0.03:
+                rows += [(station, dt.date(2015, 1, 1) + dt.timedelta(i), "TMAX", high - rng.choice((0, 0, 5)))] * rng.choice((1, 1, 2))
+    silver_rows(spark, rows).coalesce(1).write.parquet(f"{workdir}/lake")
+    (part,) = pathlib.Path(workdir, "lake").glob("*.parquet")
+    shutil.copy(part, f"{workdir}/obs_silver.parquet")
+    found = climate.heat_waves(read_table(spark, workdir, "obs_silver"))
+    assert found.count() > 20
+    assert_same(found, workdir, "heat_waves")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,14 @@ def test_backfill_with_no_kept_rows_fails_and_keeps_silver(spark, lake):
     assert month_counts(spark, lake) == {(2010, 1): 1, (2019, 1): 8, (2019, 12): 1}
 
 
+def test_failed_backfill_leaves_gold_alone(spark, lake):
+    jobs.refresh_gold(spark, lake.silver, lake.gold)
+    files = sorted(str(f) for f in pathlib.Path(lake.gold).rglob("*.parquet"))
+    with pytest.raises(jobs.NoRowsKept):
+        jobs.run_backfill(spark, lake, YearRange(2000, 2001))
+    assert files and sorted(str(f) for f in pathlib.Path(lake.gold).rglob("*.parquet")) == files
+
+
 def test_monthly_load_adds_only_its_month(spark, lake):
     report = jobs.load_month(spark, lake.landing, lake.silver, Period(2020, 2))
     assert (report.status, report.raw_rows, report.kept_rows) == ("loaded", 3, 2)
