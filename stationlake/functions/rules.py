@@ -75,13 +75,15 @@ def keep_row(scope: Scope, raw_date="obs_date") -> Column:
     return F.coalesce(rule, F.lit(False))
 
 
-def drop_reason(scope: Scope, raw_date="obs_date") -> Column:
+def drop_reason(scope: Scope, raw_date="obs_date", date: Column | None = None) -> Column:
     """The first cleaning rule a raw row fails, or ``'kept'`` when it fails none.
 
+    ``date`` is the parsed date where a column holds it already, which saves parsing it for each rule.
+
     The rules are read in a fixed order: quality, missing_value, bad_date, out_of_range
     (outside the year range, or outside the month for a monthly load) and other_element.
     """
-    date = parse_date(raw_date)
+    date = parse_date(raw_date) if date is None else date
     return (
         F.when(~passed_qc(), F.lit("quality"))
         .when(~has_value(), F.lit("missing_value"))

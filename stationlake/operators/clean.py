@@ -64,13 +64,19 @@ def reconcile(raw: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
+def rows_by_reason(raw: DataFrame, scope: Scope) -> DataFrame:
+    """Raw rows per first failing rule that some row fails, plus the kept rows; for tables and streams."""
+    dated = raw.withColumn("day", parse_date("obs_date"))
+    return dated.groupBy(drop_reason(scope, date=F.col("day")).alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def drop_reason_counts(raw: DataFrame, scope: Scope) -> DataFrame:
     """Raw rows per first failing rule, plus the kept rows; every reason appears, with 0 allowed.
 
     Counting is a map-side partial aggregate over six keys, so the shuffle is tiny whatever the
     input size; the six-row list of reasons is then joined on as a literal table.
     """
-    counted = raw.groupBy(drop_reason(scope).alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+    counted = rows_by_reason(raw, scope)
     spark = raw.sparkSession
     reasons = spark.createDataFrame([(r, i) for i, r in enumerate((*DROP_REASONS, KEPT))], "reason string, ord int")
     return (

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.functions.rules import Scope, drop_reason
+from stationlake.functions.rules import Scope
 from stationlake.model import DROP_REASONS, KEPT, PRECIPITATION_ELEMENTS
+from stationlake.operators.clean import rows_by_reason
 from stationlake.operators.gold import monthly_precipitation
 from stationlake.sources.storage import names_in, path_exists
 
@@ -89,7 +90,7 @@ def current_monthly_precipitation(spark: SparkSession, state: str) -> DataFrame:
 
 def start_drop_reason_counts(source: DataFrame, scope: Scope, state: str, available_now: bool = True) -> StreamingQuery:
     """Running counts of why incoming raw rows are dropped, rewritten as a six-row table each batch."""
-    counts = source.groupBy(drop_reason(scope).alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = rows_by_reason(source, scope)
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{state}/counts"))

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import tables
 from stationlake.model import YearRange
-from stationlake.operators import clean, climate, gold
+from stationlake.operators import clean, climate, gold, quality, stations
 from stationlake.plans import reports
 from stationlake.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def test_month_selection_prunes_partitions(spark, workdir):
     filters = [line for line in text.splitlines() if line.startswith("PartitionFilters:")]
     assert filters and "IN (201906,202001)" in filters[0]
     assert "ReadSchema: struct<>" in text
+
+
+def test_each_date_is_parsed_once_to_count_drop_reasons(spark):
+    raw = read_table(spark, tables("sf0.01"), "obs_bronze")
+    text = clean.rows_by_reason(raw, YearRange(2010, 2019))._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("[0-9]{8}") == 1
