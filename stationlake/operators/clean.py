@@ -15,6 +15,7 @@ from stationlake.functions.rules import (
     Scope,
     drop_reason,
     has_value,
+    in_scope,
     is_element,
     keep_row,
     passed_qc,
@@ -23,22 +24,27 @@ from stationlake.functions.units import country_code
 from stationlake.model import ANALYSED_ELEMENTS, DROP_REASONS, KEPT, SILVER_COLUMNS, YearRange
 
 
-def to_silver(raw: DataFrame, scope: Scope) -> DataFrame:
-    """Clean raw observation rows into Silver rows.
+def typed(raw: DataFrame, scope: Scope) -> DataFrame:
+    """Raw rows with their ``reading`` and ``day``, each parsed once, and whether they are ``kept``.
 
-    ``raw`` holds the eight text fields (``value`` may already be an integer). A row is kept when
-    its quality flag is empty, its value a readable integer, its date a real ``yyyyMMdd`` date in
-    ``scope`` and its element TMAX, TMIN, PRCP or SNOW. Empty text counts as null. Repeated rows
-    stay repeated: the lake keeps what was delivered.
+    The cheapest tests come first: rows that fail them are never parsed, so both columns are only filled
+    where the row passed all tests before.
     """
+    sound = passed_qc() & is_element(*ANALYSED_ELEMENTS)
+    read = raw.withColumn("reading", F.when(sound, parse_int(F.col("value").cast("string"))))
+    dated = read.withColumn("day", F.when(F.col("reading").isNotNull(), parse_date("obs_date")))
+    return dated.withColumn("kept", F.coalesce(in_scope(scope, F.col("day")), F.lit(False)))
+
+
+def kept_as_silver(rows: DataFrame) -> DataFrame:
+    """The kept rows of ``typed`` as Silver rows."""
     text = {name: blank_to_null(F.col(name).cast("string")) for name in ("station_id", "m_flag", "s_flag", "obs_time")}
-    date = parse_date("obs_date")
-    station = text["station_id"]
-    return raw.where(keep_row(scope)).select(
+    station, date = text["station_id"], F.col("day")
+    return rows.where("kept").select(
         station.alias("station_id"),
         date.alias("obs_date"),
         F.col("element"),
-        parse_int(F.col("value").cast("string")).alias("value"),
+        F.col("reading").alias("value"),
         text["m_flag"].alias("m_flag"),
         F.lit(None).cast("string").alias("q_flag"),
         text["s_flag"].alias("s_flag"),
@@ -49,6 +55,17 @@ def to_silver(raw: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
+def to_silver(raw: DataFrame, scope: Scope) -> DataFrame:
+    """Clean raw observation rows into Silver rows.
+
+    ``raw`` holds the eight text fields (``value`` may already be an integer). A row is kept when
+    its quality flag is empty, its value a readable integer, its date a real ``yyyyMMdd`` date in
+    ``scope`` and its element TMAX, TMIN, PRCP or SNOW. Empty text counts as null. Repeated rows
+    stay repeated: the lake keeps what was delivered.
+    """
+    return kept_as_silver(typed(raw, scope))
+
+
 def reconcile(raw: DataFrame, scope: Scope) -> DataFrame:
     """Raw, kept and dropped rows and the dropped percentage, in one aggregate over the raw rows."""
     return raw.agg(

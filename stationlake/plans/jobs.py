@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlake.functions.rules import FolderMonth, keep_row
+from stationlake.functions.rules import FolderMonth
 from stationlake.model import GOLD_SCHEMAS, GOLD_TABLES, Lake, Period, YearRange
-from stationlake.operators.clean import reconcile, rejected_rows, to_silver
+from stationlake.operators.clean import kept_as_silver, reconcile, rejected_rows, typed
 from stationlake.operators.gold import GOLD_KEYS, gold_changes, gold_tables, summarize
 from stationlake.plans.summaries import current_summaries
 from stationlake.sources import catalog, writes
@@ -78,13 +78,9 @@ def _clean(raw: DataFrame, scope, silver: str, replace: writes.Replace, job: str
     staged rows and the input is counted again. So it is when no row is kept, as Spark then drops the counts.
     """
     observation = Observation("load")
-    observed = raw.observe(
-        observation,
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(keep_row(scope)).alias("kept_rows"),
-    )
+    observed = typed(raw, scope).observe(observation, F.count(F.lit(1)).alias("raw_rows"), F.count_if("kept").alias("kept_rows"))
     with packed_small_files(raw.sparkSession):
-        staged = stage_silver(to_silver(observed, scope), silver, replace, job, str(scope), writes.input_files(raw))
+        staged = stage_silver(kept_as_silver(observed), silver, replace, job, str(scope), writes.input_files(raw))
         if staged.rows and observation.get.get("kept_rows") == staged.total:
             return int(observation.get["raw_rows"]), staged
         return _counts(raw, scope)[0], staged
@@ -301,8 +297,8 @@ def clean_folders(spark: SparkSession, landing: str, periods: list[Period], silv
     scope, observation = FolderMonth(), Observation("folders")
     counted = F.call_function("approx_top_k", folder, F.lit(COUNTED_FOLDERS), F.lit(1 << 15)).alias("folders")
     with packed_small_files(spark):
-        observed = raw.observe(observation, F.count_if(keep_row(scope)).alias("kept"), counted)
-        staged = stage_silver(to_silver(observed, scope), silver, "partitions", job, "landing", writes.input_files(raw))
+        observed = typed(raw, scope).observe(observation, F.count_if("kept").alias("kept"), counted)
+        staged = stage_silver(kept_as_silver(observed), silver, "partitions", job, "landing", writes.input_files(raw))
         exact = staged.rows and observation.get.get("kept") == staged.total
         rows = observation.get["folders"] if exact else raw.groupBy(folder).count().collect()
     counts = {item: n for item, n in rows}
