@@ -94,10 +94,15 @@ def station_completeness(silver: DataFrame) -> DataFrame:
 
 
 def station_month_completeness(silver: DataFrame) -> DataFrame:
-    """Share of a month's days on which each station reported each element; repeats add nothing."""
+    """Share of a month's days on which each station reported each element; repeats add nothing.
+
+    Rows are dealt out by station and month first: nearly all differ in their day, so scan tasks that looked
+    for repeats would hold all of theirs in memory.
+    """
     days = (
         _stations(silver)
         .select("station_id", "element", "year", "month", "obs_date")
+        .repartition("station_id", "element", "year", "month")
         .distinct()
         .groupBy("station_id", "element", "year", "month")
         .agg(F.count(F.lit(1)).alias("days"))

@@ -84,6 +84,16 @@ def test_month_selection_prunes_partitions(spark, workdir):
     assert "ReadSchema: struct<>" in text
 
 
+@pytest.mark.parametrize(
+    "report", [stations.station_month_completeness]
+)
+def test_nearly_distinct_rows_are_dealt_out_before_they_are_grouped(silver, report):
+    """Otherwise a scan task holds all of its rows in memory."""
+    steps = re.findall(r"^\(\d+\) (\w+)", plan(report(silver)), flags=re.MULTILINE)
+    assert steps.index("Exchange") < steps.index("HashAggregate")
+    assert steps.count("Exchange") == 1
+
+
 def test_each_date_is_parsed_once_to_count_drop_reasons(spark):
     raw = read_table(spark, tables("sf0.01"), "obs_bronze")
     text = clean.rows_by_reason(raw, YearRange(2010, 2019))._jdf.queryExecution().optimizedPlan().toString()
