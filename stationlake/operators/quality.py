@@ -37,13 +37,14 @@ def duplicate_observations(silver: DataFrame) -> DataFrame:
 
     Whole rows are first grouped with their copy counts (a hash aggregate over all columns,
     nulls grouping together); a combination is an exact repeat when it has a single distinct
-    whole row. Both steps combine map-side, and the per-combination value set holds only the
-    few readings of one station-day.
+    whole row. The per-combination value set holds only the few readings of one station-day.
+
+    Rows are dealt out by combination before they are grouped, once for both steps. Few rows are copies, so
+    grouping them where they are read would save nothing and hold a whole scan task's rows in memory.
     """
-    variants = silver.groupBy(*SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    variants = silver.where("station_id is not null").repartition("station_id", "obs_date", "element").groupBy(*SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
-        variants.where(F.col("station_id").isNotNull())
-        .groupBy("station_id", "obs_date", "element")
+        variants.groupBy("station_id", "obs_date", "element")
         .agg(
             F.sum("n").alias("rows"),
             F.size(F.collect_set("value")).cast("long").alias("distinct_values"),
