@@ -174,10 +174,12 @@ def station_reporting_gaps(silver: DataFrame, min_gap_days: int = 30) -> DataFra
 def station_monthly_summary(silver: DataFrame) -> DataFrame:
     """Per station, month and element: readings, reporting days and mean, lowest and highest value in C or mm.
 
-    The mean is the exact integer sum divided once, so it is the correctly rounded mean.
+    The mean is the exact integer sum divided once, so it is the correctly rounded mean. Rows are dealt out by
+    station and month first, as in ``station_month_completeness``.
     """
     divisor = F.when(F.col("element") == "SNOW", F.lit(1.0)).otherwise(F.lit(10.0))
-    per_day = _stations(silver).groupBy("station_id", "year", "month", "element", "obs_date").agg(
+    readings = _stations(silver).select("station_id", "year", "month", "element", "obs_date", "value")
+    per_day = readings.repartition("station_id", "year", "month", "element").groupBy("station_id", "year", "month", "element", "obs_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("value").cast("long")).alias("total"),
         F.min("value").alias("low"),
