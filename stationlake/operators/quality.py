@@ -63,8 +63,11 @@ def duplicate_observations(silver: DataFrame) -> DataFrame:
 
 
 def silver_dedup(silver: DataFrame) -> DataFrame:
-    """Silver with each distinct row once; nulls match nulls and rows differing in any column stay."""
-    return silver.select(*SILVER_COLUMNS).distinct()
+    """Silver with each distinct row once; nulls match nulls and rows differing in any column stay.
+
+    Rows are dealt out before they are compared: few are copies, so scan tasks would hold all of theirs in memory.
+    """
+    return silver.select(*SILVER_COLUMNS).repartition("station_id", "obs_date", "element").distinct()
 
 
 def temperature_anomalies(silver: DataFrame, z_limit: float = 4.0, min_rows: int = 30) -> DataFrame:

@@ -85,7 +85,7 @@ def test_month_selection_prunes_partitions(spark, workdir):
 
 
 @pytest.mark.parametrize(
-    "report", [stations.station_month_completeness, quality.duplicate_observations, stations.station_monthly_summary]
+    "report", [stations.station_month_completeness, quality.duplicate_observations, stations.station_monthly_summary, quality.silver_dedup]
 )
 def test_nearly_distinct_rows_are_dealt_out_before_they_are_grouped(silver, report):
     """Otherwise a scan task holds all of its rows in memory."""
