@@ -54,3 +54,12 @@ def session_settings(spark: SparkSession, **settings: str):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def many_tasks(least: int, places: int = 1000) -> dict[str, str]:
+    """Settings under which a shuffle deals keys to many places and Spark joins only small ones, into ``least`` tasks or more.
+
+    By default it joins them until there are as many tasks as cores, whose sizes then grow with the input.
+    """
+    adaptive = "spark.sql.adaptive.coalescePartitions"
+    return {f"{adaptive}.initialPartitionNum": str(places), f"{adaptive}.minPartitionNum": str(least)}

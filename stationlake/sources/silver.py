@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stationlake.model import BRONZE_SCHEMA, GOLD_SCHEMAS, PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, Period
-from stationlake.session import checkpoint_root, session_settings
+from stationlake.session import checkpoint_root, many_tasks, session_settings
 from stationlake.sources import writes
 from stationlake.sources.storage import file_system, path_exists
 
@@ -41,6 +41,8 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 FILE_BYTES = 136 * 1000 * 1000
 #: Shuffled rows take up at least so many times the space of the file they become.
 SHUFFLE_RATIO = 4
+#: Tasks that a write is divided into, as far as they don't get tiny.
+WRITE_TASKS = 1000
 #: Rows of a Parquet page, the least that a reader can skip.
 PAGE_ROWS = 1000
 FILE_ORDER = ("station_id", "obs_date", "element")
@@ -72,12 +74,13 @@ def write_months(rows: DataFrame, path: str, order: tuple[str, ...], file_bytes:
     """Write rows to month folders, each with as few files as its size allows.
 
     One shuffle brings each month's rows together, and Spark splits those of a large month over several
-    tasks, by the sizes it measured in that shuffle. A month that shared its place with a large one is split
+    tasks, by the sizes it measured in that shuffle. Only tiny months share a task, so a task sorts about one
+    month however many there are. A month that shared its place with a large one is split
     with it; where that left small files, the month is written again in the right number of parts.
     """
     spark = rows.sparkSession
     advisory = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes * SHUFFLE_RATIO)}
-    with session_settings(spark, **advisory):
+    with session_settings(spark, **advisory, **many_tasks(WRITE_TASKS)):
         _write(rows.hint("rebalance", *PARTITION_COLUMNS), path, order)
     if all(len(files) < 2 for files in writes.month_files(spark, path).values()):
         return

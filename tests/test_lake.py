@@ -8,10 +8,11 @@ import pathlib
 import pytest
 from pyspark.sql import functions as F
 
-from stationlake.model import Lake, Period, YearRange
+from stationlake.model import SILVER_SCHEMA, Lake, Period, YearRange
 from stationlake.plans import jobs
 from stationlake.sources import catalog
-from stationlake.sources.silver import has_period, read_silver
+from stationlake.sources.silver import FILE_ORDER, has_period, read_silver, write_months
+from stationlake.sources.writes import month_files
 
 # Made-up history deliveries, one headerless CSV file per year (names end in .csvNNN).
 HISTORY = {
@@ -249,3 +250,20 @@ def test_held_months_ignore_debris_only_months(spark, lake):
     open(os.path.join(month, "part-00000-empty.snappy.parquet"), "wb").close()
     held = jobs.held_months(spark, lake.silver, [Period(2019, 1), Period(2019, 12), Period(2020, 2), Period(2021, 1)])
     assert held == {(2019, 1), (2019, 12)}
+
+
+def test_a_write_gets_more_tasks_with_more_months(spark, workdir):
+    # Made-up readings: 40 months whose ids don't compress, so that no month is tiny.
+    row = F.col("id")
+    values = {"station_id": F.sha2(row.cast("string"), 512), "obs_date": F.lit(None), "element": F.lit("TMAX"), "value": row}
+    values |= {"year": 2000 + row % 40, "month": F.lit(1)}
+    rows = spark.range(0, 640_000, 1, 8).select(*(F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA))
+    spark.sparkContext.setJobGroup(workdir, "write")
+    write_months(rows, f"{workdir}/silver", FILE_ORDER)
+    spark.sparkContext.setJobGroup("other", "other")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(workdir) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 20
+    files = month_files(spark, f"{workdir}/silver")
+    assert len(files) == 40 and all(len(names) == 1 for names in files.values())
+    assert spark.read.parquet(f"{workdir}/silver").count() == 640_000
