@@ -1,6 +1,6 @@
 """Scans of delivered headerless CSV files.
 
-Files are read with Spark's CSV reader and a fixed positional schema of eight text fields;
+Files are read as lines and split into a fixed positional schema of eight text fields;
 nothing is inferred. Malformed lines never fail the scan: short lines are padded with nulls,
 extra fields are ignored and an unreadable value becomes null. History file names end in
 ``.csvNNN``, so whole prefixes are read rather than a ``*.csv`` glob.
@@ -13,23 +13,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.parsing import parse_int
-from stationlake.model import BRONZE_SCHEMA, RAW_FIELDS, Period
+from stationlake.functions.parsing import blank_to_null, parse_int
+from stationlake.model import RAW_FIELDS, Period
 from stationlake.session import session_settings
 from stationlake.sources.storage import path_exists
 
-# Reader options: RFC 4180 quoting (a doubled quote inside quotes is a quote), no header,
-# no inference, and never abort on a bad line.
-CSV_OPTIONS = {
-    "header": "false",
-    "inferSchema": "false",
-    "mode": "PERMISSIVE",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "false",
-    "encoding": "UTF-8",
-    "recursiveFileLookup": "true",
-}
+# Options for lines with quotes: RFC 4180 quoting (a doubled quote inside quotes is a quote), and never abort on a bad line.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
 
 # Small delivery files (a few hundred KB each) are packed into one read task up to
 # maxPartitionBytes; a low open cost lets Spark put more of them in one task. Spark reads this
@@ -43,18 +33,27 @@ def packed_small_files(spark: SparkSession):
 
 
 def file_path() -> Column:
-    """The path of a row's file as it is written on disk; Spark reports it with URL escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    """The path of a row's file as it is written on disk; Spark reports it with URL escapes, which few paths need."""
+    path = F.col("_metadata.file_path")
+    return F.when(F.contains(path, F.lit("%")), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Read every delivery file under ``path`` as text fields, plus the file each line came from."""
-    return (
-        spark.read.schema(BRONZE_SCHEMA)
-        .options(**CSV_OPTIONS)
-        .csv(path)
-        .select(file_path().alias("file_path"), *RAW_FIELDS)
+    """Read every delivery file under ``path`` as text fields, plus the file each line came from.
+
+    Lines without a quote, nearly all, are split at their commas, in a fraction of the CSV parser's time; the
+    others go through that parser. Both give the same fields: empty ones are null, and blank lines are no rows.
+    """
+    line = F.col("value")
+    lines = (
+        spark.read.option("recursiveFileLookup", "true").text(path)
+        .where(line.rlike(r"[^\x00-\x20]"))
+        .select(file_path().alias("file_path"), line.alias("line"), F.split(line, ",", len(RAW_FIELDS) + 1).alias("parts"))
     )
+    split = F.struct(*(blank_to_null(F.get("parts", F.lit(i))).alias(name) for i, name in enumerate(RAW_FIELDS)))
+    parsed = F.from_csv("line", ", ".join(f"{name} string" for name in RAW_FIELDS), CSV_OPTIONS)
+    fields = F.when(F.contains("line", F.lit('"')), parsed).otherwise(split)
+    return lines.select("file_path", fields.alias("fields")).select("file_path", *(F.col(f"fields.{name}").alias(name) for name in RAW_FIELDS))
 
 
 def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from stationlake.model import Period
+from stationlake.model import BRONZE_SCHEMA, RAW_FIELDS, Period
 from stationlake.plans.requests import validate_requests
 from stationlake.sources import listing
-from stationlake.sources.bronze import read_landing, scan_deliveries
+from stationlake.sources.bronze import read_bronze, read_landing, scan_deliveries
 from stationlake.sources.silver import read_silver
 
 
@@ -53,6 +53,21 @@ def test_scan_tolerates_every_kind_of_malformed_line(spark, workdir):
     )
 
 
+def test_split_lines_have_the_fields_that_a_csv_parser_finds(spark, workdir):
+    # Made-up lines, most of them damaged on purpose: blank, short, long, quoted, cut inside a quote or a character.
+    data = (
+        b'A,20200101,TMAX,1,,,S,0700\n\n  \t \nB,1\n"Q,""x""",20200101,TMAX,"1",,"",S,\nC,a"b,c,d,e\n D , x ,,,,,,,,extra\n,,,,,,,\n'
+        b'"open,20200101\nE\xff\xc3,\xe2\x82,\xe2\x82\xac\r\nF,1,2,3,4,5,6,7\rG\n#H,\x00\n\x00,1\nlast,"a" b,c'
+    )
+    _write_bytes(workdir, "landing/2022/03/a b+c%.csv000", data)
+    folder = f"{workdir}/landing/2022/03"
+    parsed = spark.read.schema(BRONZE_SCHEMA).options(mode="PERMISSIVE", quote='"', escape='"').csv(folder)
+    read = read_bronze(spark, folder)
+    assert sorted(map(repr, read.select(*RAW_FIELDS).collect())) == sorted(map(repr, parsed.collect()))
+    assert read.first()["file_path"].endswith("/a b+c%.csv000")
+    assert "Scan csv" not in read._jdf.queryExecution().executedPlan().toString()  # only quoted lines need the slow parser
+
+
 def test_landing_scan_reads_only_its_month(spark, workdir):
     _write_bytes(workdir, "landing/2022/03/a.csv000", b"USX00000001,20220228,PRCP,3,,,T,\n")
     _write_bytes(workdir, "landing/2022/04/a.csv000", b"USX00000001,20220401,PRCP,3,,,T,\n")
