@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.parsing import blank_to_null, parse_date, parse_int
-from stationlake.functions.rules import FolderMonth, is_element, keep_row
+from stationlake.functions.rules import FolderMonth, in_scope, is_element, keep_row
 from stationlake.functions.units import tenths_of_mm
 from stationlake.model import PRECIPITATION_ELEMENTS, Lake, Period, YearRange
-from stationlake.operators.clean import to_silver
+from stationlake.operators.clean import to_silver, typed
 from stationlake.session import checkpoint_root
 from stationlake.sources import writes
 from stationlake.sources.bronze import MONTH_FOLDER, read_bronze, with_folder_month
@@ -46,14 +46,17 @@ def loaded_file_counts(spark: SparkSession, lake: Lake, years: YearRange = YearR
 
     ``loaded_by`` comes from the ledger: ``history``, ``stream`` or ``monthly``, late files included. Rows are
     counted from the files, in one pass: those of a landing folder must be dated in its month, others in
-    ``years``. Names are relative to the lake; files without a line are left out.
+    ``years``. They are first counted by file and month, so that a folder is compared with months, not with
+    every row. Names are relative to the lake; files without a line are left out.
     """
     history, landing = ([path] if path_exists(spark, path) else [] for path in (lake.history, lake.landing))
     if not history + landing:
         return spark.createDataFrame([], "source_file string, loaded_by string, raw_rows bigint, kept_rows bigint")
-    raw = with_folder_month(read_bronze(spark, history + landing), pattern=MONTH_FOLDER)
-    kept = F.when(F.col("folder_year").isNull(), keep_row(years)).otherwise(keep_row(FolderMonth()))
-    counts = raw.groupBy("file_path").agg(F.count("*").alias("raw_rows"), F.count_if(kept).alias("kept_rows"))
+    month = F.trunc("day", "month").alias("month")  # null for rows that fail another rule than the scope
+    months = typed(read_bronze(spark, history + landing), years).groupBy("file_path", month).agg(F.count("*").alias("rows"))
+    in_folder = F.when(F.col("folder_year").isNull(), in_scope(years, F.col("month"))).otherwise(in_scope(FolderMonth(), F.col("month")))
+    kept = F.when(in_folder, F.col("rows")).otherwise(0)
+    counts = with_folder_month(months, pattern=MONTH_FOLDER).groupBy("file_path").agg(F.sum("rows").alias("raw_rows"), F.sum(kept).alias("kept_rows"))
     ledger = writes.loaded_files(spark, lake.silver)
     job = F.when(F.col("job").isin("history", "stream"), F.col("job")).otherwise("monthly")
     root = writes.delivery_key(lake.root).rstrip("/") + "/"

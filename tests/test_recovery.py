@@ -10,7 +10,7 @@ import pytest
 
 from conftest import tables
 from stationlake.__main__ import main
-from stationlake.model import Lake, Period
+from stationlake.model import Lake, Period, YearRange
 from stationlake.plans import jobs, summaries
 from stationlake.plans.deliveries import loaded_file_counts
 from stationlake.plans.requests import validate_requests
@@ -139,6 +139,20 @@ def test_each_file_enters_once_whoever_loads_it(spark, workdir):
     }
 
 
+def test_files_are_counted_by_month_before_their_folders_are_looked_at(spark, workdir):
+    lake = Lake(workdir)
+    # Made-up lines: a date in the range, one before it, an impossible one and a failed reading.
+    days = [("20190630", ""), ("20091231", ""), ("20190631", ""), ("20190701", "X")]
+    deliver(lake.history, "2019", [f"USW00000001,{day},TMAX,1,,{flag},W," for day, flag in days])
+    deliver(lake.landing, "2020/06", [*june([1, 2]), "USW00000001,20190605,TMAX,8,,,W,", "USW00000001,20200631,TMAX,8,,,W,"])
+    jobs.load_history(spark, lake.history, lake.silver, YearRange(2010, 2019))
+    jobs.load_month(spark, lake.landing, lake.silver, Period(2020, 6))
+    counts = loaded_file_counts(spark, lake, YearRange(2010, 2019))
+    assert {tuple(r) for r in counts.collect()} == {("history/2019/a.csv000", "history", 4, 1), ("landing/2020/06/a.csv000", "monthly", 4, 2)}
+    below = counts._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [file_path")[-1].partition("\n")[2]
+    assert "Relation" in below and "regexp_extract" not in below  # no row's path is searched for its folder
+
+
 def test_gold_follows_changed_months_alone(spark, workdir, monkeypatch):
     lake = Lake(workdir)
     rows = read_table(spark, tables("sf0.001"), "obs_silver").where("year >= 2018")
