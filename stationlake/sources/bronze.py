@@ -94,10 +94,11 @@ def with_folder_month(raw: DataFrame, path_col: str = "file_path", pattern: str
 
     Rows read from a landing folder itself pass ``MONTH_FOLDER``, so that its name does not matter.
     """
+    end = F.substring_index(path_col, "/", -4)  # all that a pattern looks at; a search of the whole path takes longer
     return raw.withColumns(
         {
-            "folder_year": F.regexp_extract(path_col, pattern, 2).try_cast("int"),
-            "folder_month": F.regexp_extract(path_col, pattern, 3).try_cast("int"),
+            "folder_year": F.regexp_extract(end, pattern, 2).try_cast("int"),
+            "folder_month": F.regexp_extract(end, pattern, 3).try_cast("int"),
         }
     )
 
